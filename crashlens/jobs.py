@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import report
+from crashlens.plans import own_vehicle, report, summaries
 from crashlens.sources.tables import read_table
 
 
@@ -78,3 +78,112 @@ def chart_series(spark: SparkSession, base: str) -> DataFrame:
     return report.chart_series(
         _t(spark, base, "charges"), _t(spark, base, "primary_persons"), _t(spark, base, "units")
     )
+
+
+def fatal_no_airbag_makes_own_driver(spark: SparkSession, base: str) -> DataFrame:
+    return own_vehicle.fatal_no_airbag_makes_own_driver(_t(spark, base, "primary_persons"), _t(spark, base, "units"))
+
+
+def licensed_hit_and_run_vehicles(spark: SparkSession, base: str) -> DataFrame:
+    return own_vehicle.licensed_hit_and_run_vehicles(_t(spark, base, "units"), _t(spark, base, "primary_persons"))
+
+
+def top_state_crashes_without_female(spark: SparkSession, base: str) -> DataFrame:
+    return own_vehicle.top_state_crashes_without_female(_t(spark, base, "primary_persons"))
+
+
+def top_ethnicity_by_body_style_own_vehicle(spark: SparkSession, base: str) -> DataFrame:
+    return own_vehicle.top_ethnicity_by_body_style_own_vehicle(
+        _t(spark, base, "primary_persons"), _t(spark, base, "units")
+    )
+
+
+def alcohol_crash_zips_distinct_crashes(spark: SparkSession, base: str) -> DataFrame:
+    return own_vehicle.alcohol_crash_zips_distinct_crashes(_t(spark, base, "primary_persons"), _t(spark, base, "units"))
+
+
+def speeding_makes_charged_driver(spark: SparkSession, base: str) -> DataFrame:
+    return own_vehicle.speeding_makes_charged_driver(
+        _t(spark, base, "charges"), _t(spark, base, "primary_persons"), _t(spark, base, "units")
+    )
+
+
+def insured_high_damage_crashes_by_level(spark: SparkSession, base: str) -> DataFrame:
+    return own_vehicle.insured_high_damage_crashes_by_level(_t(spark, base, "damages"), _t(spark, base, "units"))
+
+
+def crash_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.crash_rollup(
+        _t(spark, base, "units"), _t(spark, base, "primary_persons"), _t(spark, base, "charges"),
+        _t(spark, base, "damages"),
+    )
+
+
+def crash_severity_classes(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.crash_severity_classes(_t(spark, base, "units"), _t(spark, base, "primary_persons"))
+
+
+def fatal_crashes_by_factor(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.fatal_crashes_by_factor(_t(spark, base, "units"), _t(spark, base, "primary_persons"))
+
+
+def hit_and_run_fatal_crashes(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.hit_and_run_fatal_crashes(_t(spark, base, "units"), _t(spark, base, "primary_persons"))
+
+
+def multi_vehicle_crashes(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.multi_vehicle_crashes(_t(spark, base, "units"))
+
+
+def casualties_by_body_style(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.casualties_by_body_style(_t(spark, base, "units"))
+
+
+def hit_and_run_share_by_plate_state(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.hit_and_run_share_by_plate_state(_t(spark, base, "units"))
+
+
+def unlicensed_driver_share_by_state(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.unlicensed_driver_share_by_state(_t(spark, base, "primary_persons"))
+
+
+def damaged_property_frequency(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.damaged_property_frequency(_t(spark, base, "damages"))
+
+
+def injury_severity_by_gender(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.injury_severity_by_gender(_t(spark, base, "primary_persons"))
+
+
+def casualty_rollup_state_make(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.casualty_rollup_state_make(_t(spark, base, "units"))
+
+
+def airbag_outcome_by_make(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.airbag_outcome_by_make(_t(spark, base, "primary_persons"), _t(spark, base, "units"))
+
+
+def make_counts_normalized(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.make_counts_normalized(_t(spark, base, "units"))
+
+
+def top_charges(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.top_charges(_t(spark, base, "charges"))
+
+
+def top_makes_per_body_style(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.top_makes_per_body_style(_t(spark, base, "units"))
+
+
+def licence_profile(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.licence_profile(_t(spark, base, "endorsements"), _t(spark, base, "restrictions"))
+
+
+def hazmat_drivers_in_fatal_crashes(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.hazmat_drivers_in_fatal_crashes(
+        _t(spark, base, "primary_persons"), _t(spark, base, "endorsements"), _t(spark, base, "units")
+    )
+
+
+def alcohol_positive_fatal_drivers_by_age(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.alcohol_positive_fatal_drivers_by_age(_t(spark, base, "primary_persons"))

@@ -7,9 +7,12 @@ the lazy result DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crashlens.plans import own_vehicle, report, summaries
-from crashlens.sources.tables import read_table
+from crashlens.plans import own_vehicle, quality, report, summaries
+from crashlens.session import work_dir
+from crashlens.sources import versioned
+from crashlens.sources.tables import read_table, read_tables
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -187,3 +190,57 @@ def hazmat_drivers_in_fatal_crashes(spark: SparkSession, base: str) -> DataFrame
 
 def alcohol_positive_fatal_drivers_by_age(spark: SparkSession, base: str) -> DataFrame:
     return summaries.alcohol_positive_fatal_drivers_by_age(_t(spark, base, "primary_persons"))
+
+
+def _all_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return read_tables(spark, base)
+
+
+def duplicate_rows_by_table(spark: SparkSession, base: str) -> DataFrame:
+    return quality.duplicate_rows_by_table(_all_tables(spark, base))
+
+
+def orphan_crash_ids(spark: SparkSession, base: str) -> DataFrame:
+    return quality.orphan_crash_ids(_all_tables(spark, base))
+
+
+def null_profile(spark: SparkSession, base: str) -> DataFrame:
+    return quality.null_profile(_all_tables(spark, base))
+
+
+def label_variants(spark: SparkSession, base: str) -> DataFrame:
+    return quality.label_variants(_t(spark, base, "units"), _t(spark, base, "primary_persons"))
+
+
+def units_without_person(spark: SparkSession, base: str) -> DataFrame:
+    return quality.units_without_person(_t(spark, base, "units"), _t(spark, base, "primary_persons"))
+
+
+def persons_without_vehicle(spark: SparkSession, base: str) -> DataFrame:
+    return quality.persons_without_vehicle(_t(spark, base, "primary_persons"), _t(spark, base, "units"))
+
+
+def repeat_vehicles(spark: SparkSession, base: str) -> DataFrame:
+    return quality.repeat_vehicles(_t(spark, base, "units"))
+
+
+def _validate_and_quarantine(spark: SparkSession, checked: DataFrame, table: str, out: str | None) -> DataFrame:
+    """Write valid rows to ``<out>/clean`` and failing rows to ``<out>/quarantine`` (each a new version) and
+    return what was written, valid rows with empty reasons."""
+    out = out or work_dir(spark, f"validated/{table}")
+    run = versioned.run_name()
+    valid, quarantined = quality.split_valid(checked)
+    valid_path = versioned.write_version(valid, f"{out}/clean", run=run)
+    quarantine_path = versioned.write_version(quarantined, f"{out}/quarantine", run=run)
+    written_valid = spark.read.parquet(valid_path).withColumn("reasons", F.array().cast("array<string>"))
+    return written_valid.unionByName(spark.read.parquet(quarantine_path))
+
+
+def validate_and_quarantine_persons(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    checked = quality.validate_persons(_t(spark, base, "primary_persons"))
+    return _validate_and_quarantine(spark, checked, "primary_persons", out)
+
+
+def validate_and_quarantine_units(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    checked = quality.validate_units(_t(spark, base, "units"))
+    return _validate_and_quarantine(spark, checked, "units", out)

@@ -25,7 +25,3 @@ def distinct_rows(df: DataFrame, keys: Iterable[str] = ("CRASH_ID",), where: Col
         kept = kept.where(where)
     return kept.distinct()
 
-
-def all_columns_equal(left: DataFrame, right: DataFrame, columns: Iterable[str]) -> Column:
-    """Null-safe equality of the named columns of two DataFrames, for joining a row to its group."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])

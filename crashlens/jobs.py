@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.plans import own_vehicle, quality, report, summaries
+from crashlens.plans import batch, own_vehicle, quality, report, summaries
 from crashlens.session import work_dir
 from crashlens.sources import versioned
 from crashlens.sources.tables import read_table, read_tables
@@ -244,3 +244,12 @@ def validate_and_quarantine_persons(spark: SparkSession, base: str, out: str | N
 def validate_and_quarantine_units(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     checked = quality.validate_units(_t(spark, base, "units"))
     return _validate_and_quarantine(spark, checked, "units", out)
+
+
+def load_and_clean_tables(spark: SparkSession, base: str, stage_root: str | None = None) -> DataFrame:
+    return batch.load_and_clean_tables(spark, base, stage_root or work_dir(spark, "staged"))
+
+
+def crash_report_batch(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
+    config = batch.ReportConfig(input_base=base, output_root=output_root or work_dir(spark, "report"))
+    return batch.run_report(spark, config)

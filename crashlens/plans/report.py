@@ -406,3 +406,14 @@ def chart_series(charges: DataFrame, persons: DataFrame, units: DataFrame, clean
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+CHART_SERIES_SQL = f"""
+SELECT 'fatal_no_airbag_makes' AS analysis, VEH_MAKE_ID AS x, count AS y, CAST(NULL AS VARCHAR) AS series
+FROM ({FATAL_NO_AIRBAG_MAKES_SQL}) a
+UNION ALL SELECT 'casualty_makes_3_to_5', VEH_MAKE_ID, TOTAL_COUNT, NULL FROM ({CASUALTY_MAKES_3_TO_5_SQL}) b
+UNION ALL SELECT 'top_ethnicity_by_body_style', VEH_BODY_STYL_ID, count, PRSN_ETHNICITY_ID
+FROM ({TOP_ETHNICITY_BY_BODY_STYLE_SQL}) c
+UNION ALL SELECT 'alcohol_crash_zips', DRVR_ZIP, count, NULL FROM ({ALCOHOL_CRASH_ZIPS_SQL}) d
+UNION ALL SELECT 'speeding_makes', VEH_MAKE_ID, count, NULL FROM ({SPEEDING_MAKES_SQL}) e
+"""

@@ -20,6 +20,7 @@ from crashlens import schema
 from crashlens.operators.cleaning import clean, not_all_null
 from crashlens.plans import report
 from crashlens.sources import versioned
+from crashlens.sources.sinks import CSV_WRITE_OPTIONS
 from crashlens.sources.tables import read_tables
 
 
@@ -103,8 +104,8 @@ def run_report(spark: SparkSession, config: ReportConfig) -> DataFrame:
     counts = []
     for name, analysis in ANALYSES.items():
         path = versioned.write_version(
-            analysis(staged), f"{config.output_root.rstrip('/')}/{name}", fmt="csv", run=run, header="true",
-            **config.csv_options,
+            analysis(staged), f"{config.output_root.rstrip('/')}/{name}", fmt="csv", run=run,
+            **{**CSV_WRITE_OPTIONS, **config.csv_options},
         )
         written = spark.read.option("header", True).csv(path)
         counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), "rows"))

@@ -1,18 +1,22 @@
-"""Writers for results and staged tables."""
+"""Writers for results and staged tables.
+
+Writers never replace an existing folder; tables that are rewritten use new versions
+(:mod:`crashlens.sources.versioned`).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Header row, and values written as they are: Spark trims surrounding spaces unless told not to.
+CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def write_csv(df: DataFrame, path: str, **options) -> None:
-    """Write a folder of CSV parts with a header row, replacing whatever the folder held."""
-    writer = df.write.mode("overwrite").option("header", True)
-    for key, value in options.items():
-        writer = writer.option(key, value)
-    writer.csv(path)
+    """Write a new folder of CSV parts with a header row, keeping the spaces around values."""
+    df.write.mode("errorifexists").options(**{**CSV_WRITE_OPTIONS, **options}).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Write a Parquet folder, replacing whatever it held."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a new Parquet folder."""
+    df.write.mode("errorifexists").parquet(path)

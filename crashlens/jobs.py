@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.plans import batch, own_vehicle, quality, report, summaries
+from crashlens.plans import batch, charges, estimates, models, own_vehicle, quality, report, summaries
 from crashlens.session import work_dir
 from crashlens.sources import versioned
 from crashlens.sources.tables import read_table, read_tables
@@ -253,3 +253,35 @@ def load_and_clean_tables(spark: SparkSession, base: str, stage_root: str | None
 def crash_report_batch(spark: SparkSession, base: str, output_root: str | None = None) -> DataFrame:
     config = batch.ReportConfig(input_base=base, output_root=output_root or work_dir(spark, "report"))
     return batch.run_report(spark, config)
+
+
+def vin_crash_components(spark: SparkSession, base: str) -> DataFrame:
+    return quality.vin_crash_components(_t(spark, base, "units"))
+
+
+def approx_distinct_crashes_by_make(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.approx_distinct_crashes_by_make(_t(spark, base, "units"))
+
+
+def approx_frequent_makes(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.approx_frequent_makes(_t(spark, base, "units"))
+
+
+def approx_age_quantiles_by_person_type(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.approx_age_quantiles_by_person_type(_t(spark, base, "primary_persons"))
+
+
+def sampled_casualty_totals(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.sampled_casualty_totals(_t(spark, base, "units"))
+
+
+def charge_text_categories(spark: SparkSession, base: str) -> DataFrame:
+    return charges.charge_text_categories(_t(spark, base, "charges"))
+
+
+def fatality_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.fatality_risk_model(_t(spark, base, "units"), _t(spark, base, "primary_persons"))
+
+
+def injury_severity_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.injury_severity_model(_t(spark, base, "primary_persons"), _t(spark, base, "units"))

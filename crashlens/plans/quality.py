@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from crashlens import schema
 from crashlens.functions.labels import folded, is_blank
+from crashlens.operators.components import min_label_components
 from crashlens.operators.dedup import keys_present
 
 CRASH = "CRASH_ID"
@@ -310,3 +311,18 @@ VALIDATE_UNITS_SQL = _validation_sql("units", [
     ("bad_vin", "VIN IS NOT NULL AND NOT regexp_full_match(VIN, '[0-9A-HJ-NPR-Z]{17}')"),
     ("negative_count", _NEGATIVE),
 ])
+
+
+def vin_crash_components(units: DataFrame) -> DataFrame:
+    """Clusters of crashes linked by shared VINs, following chains of links.
+
+    Only VINs found in two or more crashes link anything, so the graph keeps just those; every crash left in
+    it belongs to a cluster of at least two. Columns: CRASH_ID, component (smallest crash id of the
+    cluster) and crashes (the cluster's size).
+    """
+    pairs = units.where(F.col("VIN").isNotNull() & F.col(CRASH).isNotNull()).select("VIN", CRASH).distinct()
+    shared = pairs.groupBy("VIN").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("VIN")
+    edges = pairs.join(shared, on="VIN", how="left_semi")
+    components = min_label_components(edges, node=CRASH, item="VIN")
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("crashes"))
+    return components.join(sizes, on="component").select(CRASH, "component", "crashes")

@@ -65,7 +65,9 @@ VEHICLE_CATEGORICAL = [
     "UNIT_DESC_ID", "VEH_BODY_STYL_ID", "VEH_MAKE_ID", "VEH_DMAG_AREA_1_ID", "VEH_DMAG_SCL_1_ID",
     "VEH_DMAG_SCL_2_ID", "CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "VEH_TRVL_DIR_ID",
 ]
-DRIVER_CATEGORICAL = ["PRSN_GNDR_ID", "PRSN_REST_ID", "PRSN_AIRBAG_ID", "PRSN_ALC_RSLT_ID", "DRVR_LIC_TYPE_ID"]
+DRIVER_CATEGORICAL = [
+    "PRSN_GNDR_ID", "PRSN_REST_ID", "PRSN_AIRBAG_ID", "PRSN_EJCT_ID", "PRSN_ALC_RSLT_ID", "DRVR_LIC_TYPE_ID",
+]
 
 
 def _drivers_by_vehicle(persons: DataFrame) -> DataFrame:

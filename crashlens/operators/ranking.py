@@ -75,8 +75,11 @@ def top_values(df: DataFrame, column: str, n: int, exclude: Iterable[str] = ())
 
 
 def keep_top_values(df: DataFrame, column: str, top: DataFrame) -> DataFrame:
-    """Keep rows of ``df`` whose ``column`` is among the values of ``top`` (a semi join).
+    """Keep rows of ``df`` whose ``column`` is among the values of ``top``.
 
-    ``top`` must be bounded by construction (for instance by :func:`top_values`), so it is broadcast.
+    ``top`` must hold each value once and be bounded by construction (for instance by :func:`top_values`),
+    so it is broadcast. The filter is an inner join with it, which equals a semi join for unique values; unlike
+    a semi join, Catalyst does not push it below an aggregate of ``df``, so an aggregate that several rankings
+    share stays one shuffle that they all reuse.
     """
-    return df.join(F.broadcast(top.select(column)), on=column, how="left_semi")
+    return df.join(F.broadcast(top.select(column)), on=column, how="inner")

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import schema
@@ -30,10 +30,20 @@ from crashlens.plans.sqltext import with_clean
 CRASH = "CRASH_ID"
 
 
-def _prepared(df: DataFrame, columns: Sequence[str], filled_row_can_match: bool, clean_input: bool) -> DataFrame:
+def _prepared(df: DataFrame, columns: Sequence[str], filled_row_can_match: bool, clean_input: bool,
+              where: Column | None = None) -> DataFrame:
+    """The cleaned ``columns`` of a table, restricted by ``where``.
+
+    ``where`` must reject every row in which one of the columns it reads holds its fill value, and a null
+    there makes it null (comparisons with non-empty literals do both). It then gives the same rows on the
+    raw columns as on the filled ones, so it is applied before the fill, where Spark pushes it into the scan.
+    """
     if clean_input:
+        if where is not None:
+            df = df.where(where)
         return cleaned_columns(df, columns, filled_row_can_match)
-    return df.select(*columns)
+    selected = df.select(*columns)
+    return selected if where is None else selected.where(where)
 
 
 # --- male fatalities ---------------------------------------------------------------------------------
@@ -45,10 +55,10 @@ def male_fatality_crash_list(persons: DataFrame, clean_input: bool = True) -> Da
     Columns: CRASH_ID, male_deaths. Repeated person rows count again.
     """
     # A filled row has gender '' and never matches 'MALE'.
-    p = _prepared(persons, [CRASH, "PRSN_GNDR_ID", "DEATH_CNT"], False, clean_input)
+    p = _prepared(persons, [CRASH, "PRSN_GNDR_ID", "DEATH_CNT"], False, clean_input,
+                  where=F.col("PRSN_GNDR_ID") == "MALE")
     per_crash = (
-        p.where(F.col("PRSN_GNDR_ID") == "MALE")
-        .groupBy(CRASH)
+        p.groupBy(CRASH)
         .agg(F.sum("DEATH_CNT").alias("male_deaths"))
     )
     return per_crash.where(F.col("male_deaths") > 2)
@@ -77,8 +87,8 @@ SELECT count(*) AS crash_count FROM (
 
 def _motorcycle_rows(units: DataFrame, clean_input: bool) -> DataFrame:
     # A filled row has style '' and never mentions a motorcycle.
-    u = _prepared(units, ["VEH_BODY_STYL_ID"], False, clean_input)
-    return u.where(contains_any_case("VEH_BODY_STYL_ID", "MOTORCYCLE"))
+    return _prepared(units, ["VEH_BODY_STYL_ID"], False, clean_input,
+                     where=contains_any_case("VEH_BODY_STYL_ID", "MOTORCYCLE"))
 
 
 def two_wheeler_count(units: DataFrame, clean_input: bool = True) -> DataFrame:
@@ -110,13 +120,13 @@ def fatal_no_airbag_makes(persons: DataFrame, units: DataFrame, clean_input: boo
     surviving driver counts when another vehicle of the crash had a death."""
     # Filled rows fail the driver test (persons) and the make test (units).
     p = (
-        _prepared(persons, [CRASH, "PRSN_TYPE_ID", "PRSN_AIRBAG_ID", "DEATH_CNT"], False, clean_input)
-        .where((F.col("PRSN_TYPE_ID") == "DRIVER") & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED"))
+        _prepared(persons, [CRASH, "PRSN_TYPE_ID", "PRSN_AIRBAG_ID", "DEATH_CNT"], False, clean_input,
+                  where=(F.col("PRSN_TYPE_ID") == "DRIVER") & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED"))
         .select(CRASH, F.col("DEATH_CNT").alias("person_deaths"))
     )
     u = (
-        _prepared(units, [CRASH, "VEH_MAKE_ID", "DEATH_CNT"], False, clean_input)
-        .where(~F.col("VEH_MAKE_ID").isin(*schema.MAKE_SENTINELS))
+        _prepared(units, [CRASH, "VEH_MAKE_ID", "DEATH_CNT"], False, clean_input,
+                  where=~F.col("VEH_MAKE_ID").isin(*schema.MAKE_SENTINELS))
         .select(CRASH, "VEH_MAKE_ID", F.col("DEATH_CNT").alias("unit_deaths"))
     )
     counts = pair_counts(
@@ -142,10 +152,9 @@ GROUP BY VEH_MAKE_ID ORDER BY count(*) DESC, VEH_MAKE_ID LIMIT 5
 def licensed_hit_and_run(units: DataFrame, persons: DataFrame, clean_input: bool = True) -> DataFrame:
     """Number of (hit-and-run vehicle, licensed person) pairs sharing a crash; the person may belong to any
     vehicle of the crash. Flag 'Y' exactly; licence 'DRIVER LICENSE' or 'COMMERCIAL DRIVER LIC.'."""
-    u = _prepared(units, [CRASH, "VEH_HNR_FL"], False, clean_input).where(F.col("VEH_HNR_FL") == "Y")
-    p = _prepared(persons, [CRASH, "DRVR_LIC_TYPE_ID"], False, clean_input).where(
-        F.col("DRVR_LIC_TYPE_ID").isin(*schema.VALID_LICENCE_TYPES)
-    )
+    u = _prepared(units, [CRASH, "VEH_HNR_FL"], False, clean_input, where=F.col("VEH_HNR_FL") == "Y")
+    p = _prepared(persons, [CRASH, "DRVR_LIC_TYPE_ID"], False, clean_input,
+                  where=F.col("DRVR_LIC_TYPE_ID").isin(*schema.VALID_LICENCE_TYPES))
     return pair_counts([Side(u.select(CRASH)), Side(p.select(CRASH))])
 
 
@@ -219,9 +228,8 @@ def top_ethnicity_by_body_style(persons: DataFrame, units: DataFrame, clean_inpu
     """For each valid body style, the ethnicity with the most (person, vehicle) pairs of one crash, ties by
     the smaller ethnicity. Ethnicity is not filtered, so '' can win."""
     # A filled vehicle row has style '', which is excluded; filled person rows can pair, so they are dropped.
-    u = _prepared(units, [CRASH, "VEH_BODY_STYL_ID"], False, clean_input).where(
-        ~F.col("VEH_BODY_STYL_ID").isin(*schema.BODY_STYLE_SENTINELS)
-    )
+    u = _prepared(units, [CRASH, "VEH_BODY_STYL_ID"], False, clean_input,
+                  where=~F.col("VEH_BODY_STYL_ID").isin(*schema.BODY_STYLE_SENTINELS))
     p = _prepared(persons, [CRASH, "PRSN_ETHNICITY_ID"], True, clean_input)
     counts = pair_counts(
         [Side(p, ["PRSN_ETHNICITY_ID"]), Side(u, ["VEH_BODY_STYL_ID"])],
@@ -248,11 +256,10 @@ WHERE pos = 1
 def alcohol_crash_zips(persons: DataFrame, units: DataFrame, clean_input: bool = True, k: int = 5) -> DataFrame:
     """Top driver ZIP codes by (person, vehicle) pairs of one crash where the vehicle is a car or SUV with
     upper-case ALCOHOL in one of three factor columns and the ZIP is not ''."""
-    u = _prepared(units, [CRASH, "VEH_BODY_STYL_ID", *schema.ALCOHOL_FACTOR_COLUMNS], False, clean_input).where(
-        F.col("VEH_BODY_STYL_ID").isin(*schema.CAR_BODY_STYLES)
-        & any_contains(schema.ALCOHOL_FACTOR_COLUMNS, "ALCOHOL")
-    )
-    p = _prepared(persons, [CRASH, "DRVR_ZIP"], False, clean_input).where(F.col("DRVR_ZIP") != "")
+    u = _prepared(units, [CRASH, "VEH_BODY_STYL_ID", *schema.ALCOHOL_FACTOR_COLUMNS], False, clean_input,
+                  where=F.col("VEH_BODY_STYL_ID").isin(*schema.CAR_BODY_STYLES)
+                  & any_contains(schema.ALCOHOL_FACTOR_COLUMNS, "ALCOHOL"))
+    p = _prepared(persons, [CRASH, "DRVR_ZIP"], False, clean_input, where=F.col("DRVR_ZIP") != "")
     counts = pair_counts([Side(p, ["DRVR_ZIP"]), Side(u.select(CRASH))], by=["DRVR_ZIP"])
     return top_k(counts, "count", k, "DRVR_ZIP")
 
@@ -274,16 +281,16 @@ def insured_high_damage_crashes(damages: DataFrame, units: DataFrame, clean_inpu
     """Distinct crashes with a damaged-property row 'NONE' or 'NONE1' and an insured vehicle whose damage
     scale sorts above 'DAMAGED 4' as text (sentinels excluded). Crashes without a damages row don't count."""
     d = (
-        _prepared(damages, [CRASH, "DAMAGED_PROPERTY"], False, clean_input)
-        .where(F.col("DAMAGED_PROPERTY").isin(*schema.NO_PROPERTY_DAMAGE))
+        _prepared(damages, [CRASH, "DAMAGED_PROPERTY"], False, clean_input,
+                  where=F.col("DAMAGED_PROPERTY").isin(*schema.NO_PROPERTY_DAMAGE))
         .select(CRASH)
         .distinct()
     )
     scales = ["VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID"]
     u = (
-        _prepared(units, [CRASH, "FIN_RESP_TYPE_ID", *scales], False, clean_input)
-        .where((F.col("FIN_RESP_TYPE_ID") == schema.INSURANCE_PROOF)
-               & above_label(scales, "DAMAGED 4", schema.DAMAGE_SCALE_SENTINELS))
+        _prepared(units, [CRASH, "FIN_RESP_TYPE_ID", *scales], False, clean_input,
+                  where=(F.col("FIN_RESP_TYPE_ID") == schema.INSURANCE_PROOF)
+                  & above_label(scales, "DAMAGED 4", schema.DAMAGE_SCALE_SENTINELS))
         .select(CRASH)
         .distinct()
     )
@@ -342,10 +349,9 @@ def speeding_makes(charges: DataFrame, persons: DataFrame, units: DataFrame, cle
     colours = _ranked_values(reduced, "VEH_COLOR_ID", COMMON_COLOR_COUNT, ["NA"])
     states = _ranked_values(reduced, "VEH_LIC_STATE_ID", COMMON_STATE_COUNT, [])
     u = keep_top_values(keep_top_values(reduced, "VEH_COLOR_ID", colours), "VEH_LIC_STATE_ID", states)
-    c = _prepared(charges, [CRASH, "CHARGE"], False, clean_input).where(contains_text("CHARGE", "SPEED"))
-    p = _prepared(persons, [CRASH, "DRVR_LIC_TYPE_ID"], False, clean_input).where(
-        F.col("DRVR_LIC_TYPE_ID").isin(*schema.VALID_LICENCE_TYPES)
-    )
+    c = _prepared(charges, [CRASH, "CHARGE"], False, clean_input, where=contains_text("CHARGE", "SPEED"))
+    p = _prepared(persons, [CRASH, "DRVR_LIC_TYPE_ID"], False, clean_input,
+                  where=F.col("DRVR_LIC_TYPE_ID").isin(*schema.VALID_LICENCE_TYPES))
     counts = pair_counts(
         [Side(c.select(CRASH)), Side(p.select(CRASH)), Side(u, ["VEH_MAKE_ID"], weight="n")],
         by=["VEH_MAKE_ID"],

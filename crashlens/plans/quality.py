@@ -13,11 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from crashlens import schema
 from crashlens.functions.labels import folded, is_blank
 from crashlens.operators.components import min_label_components
 from crashlens.operators.dedup import keys_present
+from crashlens.session import checkpoint_dir
 
 CRASH = "CRASH_ID"
 VEHICLE = ["CRASH_ID", "UNIT_NBR"]
@@ -227,20 +229,35 @@ def _negative_count() -> Column:
     return reduce(lambda a, b: a | b, [F.coalesce(F.col(c) < 0, F.lit(False)) for c in schema.COUNT_COLUMNS])
 
 
+def _with_row_identity(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``df`` with columns that identify each row stably, and their names.
+
+    A table read from files is identified by file and row index, which recomputation reproduces exactly. Any
+    other DataFrame gets generated ids and is checkpointed, so that the ids cannot change if a task reruns.
+    """
+    try:
+        tagged = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        tagged.schema  # resolves the metadata columns now, or raises
+        return tagged, ["_file", "_row"]
+    except AnalysisException:
+        checkpoint_dir(df.sparkSession)
+        return df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True), ["_row"]
+
+
 def _with_repeat_flag(df: DataFrame) -> DataFrame:
     """Mark every copy of a row but one as a repeat (``_repeat``).
 
-    Each row gets an id, the table is checkpointed so that ids survive recomputation, and the smallest id of
-    each group of equal rows is joined back. A hot group of equal rows is a skewed join key on one side only,
-    which adaptive execution splits.
+    The smallest row identity of each group of equal rows is found by an aggregation (partial, so a hot group
+    of copies is combined before the shuffle) and joined back on the identity, which is unique: no join key
+    can be skewed, however many copies a row has.
     """
     cols = df.columns
-    tagged = df.withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
-    keys = [f"_k{i}" for i in range(len(cols))]
-    firsts = tagged.groupBy(*cols).agg(F.min("_row_id").alias("_first_id")).toDF(*keys, "_first_id")
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(cols, keys)])
-    joined = tagged.join(firsts, on=same, how="inner")
-    return joined.select(*cols, (F.col("_row_id") != F.col("_first_id")).alias("_repeat"))
+    tagged, ids = _with_row_identity(df)
+    firsts = tagged.groupBy(*cols).agg(F.min(F.struct(*ids)).alias("_first")).select(
+        *[F.col(f"_first.{i}").alias(i) for i in ids], F.lit(False).alias("_repeat")
+    )
+    joined = tagged.join(firsts, on=ids, how="left")
+    return joined.select(*cols, F.coalesce(F.col("_repeat"), F.lit(True)).alias("_repeat"))
 
 
 def _with_reasons(df: DataFrame, checks: list[Column]) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from crashlens.plans import batch, charges, estimates, models, own_vehicle, quality, report, summaries
 from crashlens.session import work_dir
-from crashlens.sources import versioned
 from crashlens.sources.tables import read_table, read_tables
 
 
@@ -225,15 +224,11 @@ def repeat_vehicles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _validate_and_quarantine(spark: SparkSession, checked: DataFrame, table: str, out: str | None) -> DataFrame:
-    """Write valid rows to ``<out>/clean`` and failing rows to ``<out>/quarantine`` (each a new version) and
-    return what was written, valid rows with empty reasons."""
-    out = out or work_dir(spark, f"validated/{table}")
-    run = versioned.run_name()
-    valid, quarantined = quality.split_valid(checked)
-    valid_path = versioned.write_version(valid, f"{out}/clean", run=run)
-    quarantine_path = versioned.write_version(quarantined, f"{out}/quarantine", run=run)
-    written_valid = spark.read.parquet(valid_path).withColumn("reasons", F.array().cast("array<string>"))
-    return written_valid.unionByName(spark.read.parquet(quarantine_path))
+    """Write the validated rows (clean and quarantined partitions) and return what was written, valid rows with
+    empty reasons."""
+    path = quality.write_validated(checked, out or work_dir(spark, f"validated/{table}"))
+    clean = quality.read_validated(spark, path, "clean").withColumn("reasons", F.array().cast("array<string>"))
+    return clean.unionByName(quality.read_validated(spark, path, "quarantine"))
 
 
 def validate_and_quarantine_persons(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -20,6 +20,7 @@ from crashlens.functions.labels import folded, is_blank
 from crashlens.operators.components import min_label_components
 from crashlens.operators.dedup import keys_present
 from crashlens.session import checkpoint_dir
+from crashlens.sources import versioned
 
 CRASH = "CRASH_ID"
 VEHICLE = ["CRASH_ID", "UNIT_NBR"]
@@ -229,34 +230,39 @@ def _negative_count() -> Column:
     return reduce(lambda a, b: a | b, [F.coalesce(F.col(c) < 0, F.lit(False)) for c in schema.COUNT_COLUMNS])
 
 
-def _with_row_identity(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """``df`` with columns that identify each row stably, and their names.
-
-    A table read from files is identified by file and row index, which recomputation reproduces exactly. Any
-    other DataFrame gets generated ids and is checkpointed, so that the ids cannot change if a task reruns.
-    """
+def _reads_files_only(df: DataFrame) -> bool:
+    """True when ``df`` is a plain scan of files, whose split into partitions and row order are fixed."""
     try:
-        tagged = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-        tagged.schema  # resolves the metadata columns now, or raises
-        return tagged, ["_file", "_row"]
+        df.select(F.col("_metadata.row_index")).schema
+        return True
     except AnalysisException:
-        checkpoint_dir(df.sparkSession)
-        return df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True), ["_row"]
+        return False
+
+
+def _with_row_id(df: DataFrame) -> DataFrame:
+    """``df`` with a unique ``_row_id`` that stays the same if a task is recomputed.
+
+    The id encodes the partition and the position in it. A scan of files reproduces both exactly, so its ids
+    are stable as they are; any other DataFrame is checkpointed after its ids are drawn.
+    """
+    tagged = df.withColumn("_row_id", F.monotonically_increasing_id())
+    if _reads_files_only(df):
+        return tagged
+    checkpoint_dir(df.sparkSession)
+    return tagged.checkpoint(eager=True)
 
 
 def _with_repeat_flag(df: DataFrame) -> DataFrame:
     """Mark every copy of a row but one as a repeat (``_repeat``).
 
-    The smallest row identity of each group of equal rows is found by an aggregation (partial, so a hot group
-    of copies is combined before the shuffle) and joined back on the identity, which is unique: no join key
-    can be skewed, however many copies a row has.
+    The smallest id of each group of equal rows is found by a hash aggregation (partial, so a hot group of
+    copies is combined before the shuffle) and joined back on the id, which is unique: no join key can be
+    skewed, however many copies a row has.
     """
     cols = df.columns
-    tagged, ids = _with_row_identity(df)
-    firsts = tagged.groupBy(*cols).agg(F.min(F.struct(*ids)).alias("_first")).select(
-        *[F.col(f"_first.{i}").alias(i) for i in ids], F.lit(False).alias("_repeat")
-    )
-    joined = tagged.join(firsts, on=ids, how="left")
+    tagged = _with_row_id(df)
+    firsts = tagged.groupBy(*cols).agg(F.min("_row_id").alias("_row_id")).select("_row_id", F.lit(False).alias("_repeat"))
+    joined = tagged.join(firsts, on="_row_id", how="left")
     return joined.select(*cols, F.coalesce(F.col("_repeat"), F.lit(True)).alias("_repeat"))
 
 
@@ -303,6 +309,23 @@ def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantined
 
 
+def write_validated(checked: DataFrame, out: str) -> str:
+    """Write checked rows as a new version of the validated table under ``out`` and return its path.
+
+    The version holds two partitions, ``status=clean`` (valid rows; their ``reasons`` are empty) and
+    ``status=quarantine`` (failing rows with their reasons), written by one job, so the checks and the repeat
+    tagging run once. Readers take one side with :func:`read_validated`, which prunes the other partition.
+    """
+    status = F.when(F.size("reasons") == 0, "clean").otherwise("quarantine").alias("status")
+    return versioned.write_version(checked.select("*", status), out, partition_by=["status"])
+
+
+def read_validated(spark: SparkSession, path: str, status: str) -> DataFrame:
+    """The clean or the quarantined rows of a written validation (``status`` 'clean' or 'quarantine')."""
+    rows = spark.read.parquet(path).where(F.col("status") == status).drop("status")
+    return rows.drop("reasons") if status == "clean" else rows
+
+
 def _validation_sql(table: str, checks: list[tuple[str, str]]) -> str:
     cols = _all_columns(table)
     cases = ", ".join(f"CASE WHEN coalesce({cond}, false) THEN '{name}' END" for name, cond in checks)

@@ -48,10 +48,13 @@ def latest(spark: SparkSession, root: str) -> str | None:
     return runs[-1] if runs else None
 
 
-def write_version(df: DataFrame, root: str, fmt: str = "parquet", run: str | None = None, **options) -> str:
+def write_version(df: DataFrame, root: str, fmt: str = "parquet", run: str | None = None,
+                  partition_by: list[str] | None = None, **options) -> str:
     """Write ``df`` as a new version under ``root`` and return its path."""
     path = f"{root.rstrip('/')}/{run or run_name()}"
     writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.save(path)

@@ -323,9 +323,16 @@ def _units_by_colour_and_state(units: DataFrame, clean_input: bool) -> DataFrame
     return u.groupBy(CRASH, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _ranked_values(reduced: DataFrame, column: str, n: int, exclude: Sequence[str]) -> DataFrame:
-    rows = reduced.where(~F.col(column).isin(*exclude)) if exclude else reduced
-    counts = rows.groupBy(column).agg(F.sum("n").alias("rows"))
+def _colour_state_counts(reduced: DataFrame) -> DataFrame:
+    """Vehicle rows per (colour, plate state): a small table both rankings are read from."""
+    return reduced.groupBy("VEH_COLOR_ID", "VEH_LIC_STATE_ID").agg(F.sum("n").alias("n"))
+
+
+def _ranked_values(pairs: DataFrame, column: str, n: int, exclude: Sequence[str]) -> DataFrame:
+    # Excluded values are dropped inside the aggregate rather than by a filter, which Catalyst would push
+    # down to the scan; that would give each ranking its own scan instead of sharing one.
+    keep = ~F.col(column).isin(*exclude) if exclude else F.lit(True)
+    counts = pairs.groupBy(column).agg(F.sum(F.when(keep, F.col("n"))).alias("rows")).where(F.col("rows").isNotNull())
     return numbered(top_k(counts, "rows", n, column), "rows", column)
 
 
@@ -333,8 +340,9 @@ def common_colors_and_plate_states(units: DataFrame, clean_input: bool = True) -
     """The ten most frequent colours (except 'NA') and the 25 most frequent plate states over all vehicle
     rows, with their row counts and positions; ties by the smaller value."""
     reduced = _units_by_colour_and_state(units, clean_input)
-    colours = _ranked_values(reduced, "VEH_COLOR_ID", COMMON_COLOR_COUNT, ["NA"])
-    states = _ranked_values(reduced, "VEH_LIC_STATE_ID", COMMON_STATE_COUNT, [])
+    pairs = _colour_state_counts(reduced)
+    colours = _ranked_values(pairs, "VEH_COLOR_ID", COMMON_COLOR_COUNT, ["NA"])
+    states = _ranked_values(pairs, "VEH_LIC_STATE_ID", COMMON_STATE_COUNT, [])
     return colours.select(F.lit("color").alias("kind"), F.col("VEH_COLOR_ID").alias("value"), "rows", "position") \
         .unionByName(states.select(F.lit("state").alias("kind"), F.col("VEH_LIC_STATE_ID").alias("value"),
                                    "rows", "position"))
@@ -346,8 +354,9 @@ def speeding_makes(charges: DataFrame, persons: DataFrame, units: DataFrame, cle
     SPEED, the person is licensed and the vehicle has a common colour and plate state. The common lists are
     ranked over all vehicle rows, not over offences; makes are not filtered."""
     reduced = _units_by_colour_and_state(units, clean_input)
-    colours = _ranked_values(reduced, "VEH_COLOR_ID", COMMON_COLOR_COUNT, ["NA"])
-    states = _ranked_values(reduced, "VEH_LIC_STATE_ID", COMMON_STATE_COUNT, [])
+    pairs = _colour_state_counts(reduced)
+    colours = _ranked_values(pairs, "VEH_COLOR_ID", COMMON_COLOR_COUNT, ["NA"])
+    states = _ranked_values(pairs, "VEH_LIC_STATE_ID", COMMON_STATE_COUNT, [])
     u = keep_top_values(keep_top_values(reduced, "VEH_COLOR_ID", colours), "VEH_LIC_STATE_ID", states)
     c = _prepared(charges, [CRASH, "CHARGE"], False, clean_input, where=contains_text("CHARGE", "SPEED"))
     p = _prepared(persons, [CRASH, "DRVR_LIC_TYPE_ID"], False, clean_input,

@@ -38,6 +38,11 @@ def not_all_null(columns: Iterable[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in columns])
 
 
+def all_null(columns: Iterable[str]) -> Column:
+    """True when none of the columns holds a value."""
+    return reduce(lambda a, b: a & b, [F.col(c).isNull() for c in columns])
+
+
 def drop_empty_rows(df: DataFrame) -> DataFrame:
     """Drop rows in which every column is null."""
     return df.where(not_all_null(df.columns))
@@ -72,9 +77,18 @@ def cleaned_columns(df: DataFrame, columns: Iterable[str], filled_row_can_match:
 
     Pass ``filled_row_can_match=False`` only when the caller's filter rejects a row whose ``columns`` hold
     nothing but fill values. Then all-null rows cannot reach the result, the all-null test is skipped and the
-    scan reads only ``columns``. Otherwise every column is read to find the all-null rows.
+    scan reads only ``columns``. Otherwise the other columns are read only for the rows whose ``columns`` are
+    all null.
     """
     columns = list(columns)
-    if filled_row_can_match:
-        df = drop_empty_rows(df)
-    return fill_missing(df, columns)
+    if not filled_row_can_match:
+        return fill_missing(df, columns)
+    others = [c for c in df.columns if c not in set(columns)]
+    if not others:
+        return fill_missing(drop_empty_rows(df), columns)
+    # A row is all-null only if its selected columns are all null, so rows with a value there are kept on
+    # the selected columns alone; the other columns are read just for rows whose selected columns are all
+    # null, which the pushed-down IsNull filters let Parquet skip wherever a selected column has no nulls.
+    with_value = df.where(not_all_null(columns)).select(*columns)
+    only_elsewhere = df.where(all_null(columns) & not_all_null(others)).select(*columns)
+    return fill_missing(with_value.unionByName(only_elsewhere))

@@ -274,6 +274,10 @@ def charge_text_categories(spark: SparkSession, base: str) -> DataFrame:
     return charges.charge_text_categories(_t(spark, base, "charges"))
 
 
+def charge_category_counts(spark: SparkSession, base: str) -> DataFrame:
+    return charges.category_counts(_t(spark, base, "charges"))
+
+
 def fatality_risk_model(spark: SparkSession, base: str) -> DataFrame:
     return models.fatality_risk_model(_t(spark, base, "units"), _t(spark, base, "primary_persons"))
 

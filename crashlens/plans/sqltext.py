@@ -22,9 +22,3 @@ def with_clean(*tables: str) -> str:
     """A WITH clause defining ``clean_<table>`` for each named table."""
     return "WITH " + ",\n".join(f"clean_{t} AS ({clean_view(t)})" for t in tables) + "\n"
 
-
-def with_distinct(*tables: str) -> str:
-    """A WITH clause defining ``distinct_<table>``: the table's distinct rows with a non-null CRASH_ID."""
-    return "WITH " + ",\n".join(
-        f"distinct_{t} AS (SELECT DISTINCT * FROM {t} WHERE CRASH_ID IS NOT NULL)" for t in tables
-    ) + "\n"

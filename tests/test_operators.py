@@ -106,3 +106,13 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "node bigint, item string")
     got = {r["node"]: r["component"] for r in min_label_components(df, "node", "item").collect()}
     assert got == _union_find_components(edges)
+
+
+def test_top_values_and_keep_top_values(spark):
+    from crashlens.operators.ranking import keep_top_values, top_values
+
+    df = spark.createDataFrame([(c,) for c in "aaabbbccd" + "x"], "v string")
+    top = top_values(df, "v", 2, exclude=["x"])
+    assert [tuple(r) for r in top.orderBy("position").collect()] == [("a", 3, 1), ("b", 3, 2)]
+    kept = sorted(r[0] for r in keep_top_values(df, "v", top).collect())
+    assert kept == ["a", "a", "a", "b", "b", "b"]

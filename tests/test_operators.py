@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crashlens.operators.cleaning import clean, cleaned_columns
 from crashlens.operators.components import min_label_components
 from crashlens.operators.pairs import Side, pair_counts
-from crashlens.operators.ranking import rank_slice, top_k, top_per_group
+from crashlens.operators.ranking import keep_top_values, rank_slice, top_k, top_per_group, top_values
 
 PAIR_SCHEMA = "k bigint, a string"
 
@@ -109,8 +109,6 @@ def test_components_match_union_find(spark):
 
 
 def test_top_values_and_keep_top_values(spark):
-    from crashlens.operators.ranking import keep_top_values, top_values
-
     df = spark.createDataFrame([(c,) for c in "aaabbbccd" + "x"], "v string")
     top = top_values(df, "v", 2, exclude=["x"])
     assert [tuple(r) for r in top.orderBy("position").collect()] == [("a", 3, 1), ("b", 3, 2)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crashlens import jobs
 from crashlens.plans import batch, report
 from crashlens.sources import versioned
+from crashlens.sources.sinks import write_csv
 from crashlens.sources.tables import read_tables
 
 
@@ -81,3 +82,16 @@ def test_report_counts_match_direct_results(spark, sf0001, tmp_path):
     assert got["male_fatality_crashes"] == 1 and got["two_wheeler_count"] == 1
     assert got["fatal_no_airbag_makes"] == jobs.fatal_no_airbag_makes(spark, sf0001).count()
     assert os.path.isdir(tmp_path / "r" / "speeding_makes")
+
+
+def test_report_from_csv_input_equals_parquet_input(spark, sf0001, tmp_path):
+    csv_base = str(tmp_path / "csv")
+    for name, df in read_tables(spark, sf0001).items():
+        write_csv(df, f"{csv_base}/{name}.csv")
+    from_csv = batch.run_report(spark, batch.ReportConfig(csv_base, str(tmp_path / "a"), input_format="csv"))
+    from_parquet = batch.run_report(spark, batch.ReportConfig(sf0001, str(tmp_path / "b")))
+    assert sorted(map(tuple, from_csv.collect())) == sorted(map(tuple, from_parquet.collect()))
+    for name in batch.ANALYSES:
+        a = batch.read_report_result(spark, str(tmp_path / "a"), name).collect()
+        b = batch.read_report_result(spark, str(tmp_path / "b"), name).collect()
+        assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr), name

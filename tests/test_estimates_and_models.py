@@ -116,6 +116,13 @@ def test_charge_categories(spark):
     assert got[99] is None
 
 
+def test_category_counts_add_up_to_every_charge(spark, sf001):
+    counts = {r["category"]: r["charges"] for r in jobs.charge_category_counts(spark, sf001).collect()}
+    per_row = jobs.charge_text_categories(spark, sf001).groupBy("category").count().collect()
+    assert counts == {r["category"]: r["count"] for r in per_row}
+    assert sum(counts.values()) == spark.read.parquet(f"{sf001}/charges.parquet").count()
+
+
 def test_charge_categories_cover_every_row(spark, sf001):
     out = jobs.charge_text_categories(spark, sf001)
     assert out.count() == spark.read.parquet(f"{sf001}/charges.parquet").count()

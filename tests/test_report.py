@@ -54,6 +54,7 @@ QUERIES_WITH_SQL = [
     "insured_high_damage_crashes",
     "common_colors_and_plate_states",
     "speeding_makes",
+    "chart_series",
 ]
 
 

@@ -9,7 +9,8 @@ leaves the previous results readable and a rerun rewrites all outputs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -39,10 +40,24 @@ def clean_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# Independent write jobs submitted at once: Spark runs them side by side, which fills the slots that each
+# job's narrow final stages leave idle.
+PARALLEL_JOBS = 4
+
+
+def _run_all(tasks: Iterable[Callable[[], str]], workers: int = PARALLEL_JOBS) -> list[str]:
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(task) for task in tasks]]
+
+
 def stage_clean_tables(tables: Mapping[str, DataFrame], root: str, run: str | None = None) -> dict[str, str]:
     """Write the cleaned copy of every table as a new version under ``<root>/<table>``; returns the paths."""
     run = run or versioned.run_name()
-    return {name: versioned.write_version(clean(df), f"{root}/{name}", run=run) for name, df in tables.items()}
+    names = list(tables)
+    paths = _run_all(
+        [lambda name=name: versioned.write_version(clean(tables[name]), f"{root}/{name}", run=run) for name in names]
+    )
+    return dict(zip(names, paths))
 
 
 def read_staged(spark: SparkSession, root: str, names=schema.TABLE_NAMES) -> dict[str, DataFrame]:
@@ -101,14 +116,19 @@ def run_report(spark: SparkSession, config: ReportConfig) -> DataFrame:
     raw = read_tables(spark, config.input_base, fmt=config.input_format)
     stage_clean_tables(raw, stage_root, run=run)
     staged = read_staged(spark, stage_root)
-    counts = []
-    for name, analysis in ANALYSES.items():
-        path = versioned.write_version(
-            analysis(staged), f"{config.output_root.rstrip('/')}/{name}", fmt="csv", run=run,
-            **{**CSV_WRITE_OPTIONS, **config.csv_options},
-        )
-        written = spark.read.option("header", True).csv(path)
-        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), "rows"))
+    options = {**CSV_WRITE_OPTIONS, **config.csv_options}
+
+    def write(name: str) -> str:
+        target = f"{config.output_root.rstrip('/')}/{name}"
+        return versioned.write_version(ANALYSES[name](staged), target, fmt="csv", run=run, **options)
+
+    names = list(ANALYSES)
+    paths = _run_all([lambda name=name: write(name) for name in names])
+    counts = [
+        spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("analysis"), "rows")
+        for name, path in zip(names, paths)
+    ]
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -138,7 +138,8 @@ def injury_severity_model(persons: DataFrame, units: DataFrame, max_iter: int =
         .withColumn("split", split_of())
     )
     filled, stages = _features(rows, PERSON_CATEGORICAL + OWN_VEHICLE_CATEGORICAL, ["age"])
-    label_indexer = StringIndexer(inputCol="PRSN_INJRY_SEV_ID", outputCol="label")
+    # A severity seen only among held-out rows gets its own index instead of failing the scoring.
+    label_indexer = StringIndexer(inputCol="PRSN_INJRY_SEV_ID", outputCol="label", handleInvalid="keep")
     stages = [label_indexer] + stages
     stages.append(LogisticRegression(maxIter=max_iter, regParam=0.001, family="multinomial", labelCol="label"))
     model = _fit(filled, stages)

@@ -11,7 +11,8 @@ Two kinds of output:
 * Running aggregates run in update mode: each micro-batch emits only the keys it changed, and those rows are
   appended to an update log tagged with the batch id. The current value of a key is its row from the latest
   batch (:func:`latest_values`). A batch that is replayed after a failure writes the same rows again, which
-  leaves the latest value unchanged.
+  leaves the latest value unchanged. :func:`compact_updates` folds the log into a base version so that
+  readers need not read every batch since the stream began.
 
 The default trigger processes everything that has arrived and stops (``availableNow``), which suits
 scheduled runs; pass ``{"processingTime": "1 minute"}`` to keep a job running.
@@ -33,6 +34,8 @@ from crashlens.sources import versioned
 
 AVAILABLE_NOW = {"availableNow": True}
 BATCH_COLUMN = "_batch"
+_BATCH_DIGITS = 12
+_BASE = "base"
 
 
 def arriving(spark: SparkSession, landing: str, table: str, fmt: str = "parquet",
@@ -56,7 +59,7 @@ def _append_rows(rows: DataFrame, sink: str, checkpoint: str, trigger: dict, nam
 
 def _log_updates(updates: DataFrame, sink: str, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        run = f"run=b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        run = f"run=b{batch_id:0{_BATCH_DIGITS}d}-{uuid.uuid4().hex[:8]}"
         versioned.write_version(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), sink, run=run)
 
     return (
@@ -70,18 +73,47 @@ def read_appended(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
+def _batch_of(run_path: str) -> int:
+    name = run_path.rstrip("/").rsplit("/", 1)[-1]
+    return int(name[len("run=b"):len("run=b") + _BATCH_DIGITS])
+
+
+def live_runs(spark: SparkSession, sink: str) -> list[str]:
+    """The committed runs a reader needs: the newest compacted base and the batches after it."""
+    runs = versioned.committed_runs(spark, sink)
+    bases = [r for r in runs if r.endswith(f"-{_BASE}")]
+    if not bases:
+        return runs
+    base = max(bases, key=_batch_of)
+    return [base] + [r for r in runs if _batch_of(r) > _batch_of(base)]
+
+
 def latest_values(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame | None:
     """The current value of every key of an update log: its row from the latest committed batch.
 
     Returns None while nothing has been committed.
     """
-    runs = versioned.committed_runs(spark, sink)
+    runs = live_runs(spark, sink)
     if not runs:
         return None
     log = spark.read.parquet(*runs)
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN)).alias("_v")
+    latest = F.max_by(F.struct(*[F.col(v) for v in values], F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("_v")
     grouped = log.groupBy(*keys).agg(latest) if keys else log.agg(latest)
-    return grouped.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return grouped.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [*values, BATCH_COLUMN]])
+
+
+def compact_updates(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str]) -> str | None:
+    """Fold an update log into a base version holding the current value of every key.
+
+    Readers then start from the newest base and read only the batches committed after it, instead of every
+    batch since the stream began. Each key keeps the batch id of its value, so later updates still win.
+    Older runs stay where they are. Safe to run while the stream is running.
+    """
+    current = latest_values(spark, sink, keys, values)
+    if current is None:
+        return None
+    last = current.agg(F.max(BATCH_COLUMN)).first()[0]
+    return versioned.write_version(current, sink, run=f"run=b{last:0{_BATCH_DIGITS}d}-{_BASE}")
 
 
 # --- row streams --------------------------------------------------------------------------------------
@@ -189,7 +221,7 @@ def current_casualties_by_make(spark: SparkSession, sink: str) -> DataFrame:
         return spark.createDataFrame(
             [], "VEH_MAKE_ID string, total_injuries bigint, total_deaths bigint, TOTAL_COUNT bigint"
         )
-    return latest.withColumn("TOTAL_COUNT", F.col("total_injuries") + F.col("total_deaths"))
+    return latest.drop(BATCH_COLUMN).withColumn("TOTAL_COUNT", F.col("total_injuries") + F.col("total_deaths"))
 
 
 def current_hit_and_run_pairs(spark: SparkSession, sink: str) -> DataFrame:
@@ -204,4 +236,4 @@ def current_male_fatality_crashes(spark: SparkSession, sink: str, min_deaths: in
     latest = latest_values(spark, sink, ["CRASH_ID"], ["male_deaths"])
     if latest is None:
         return spark.createDataFrame([], "CRASH_ID bigint, male_deaths bigint")
-    return latest.where(F.col("male_deaths") > min_deaths)
+    return latest.drop(BATCH_COLUMN).where(F.col("male_deaths") > min_deaths)

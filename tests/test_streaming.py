@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from crashlens import schema
+from crashlens.sources import versioned
 from crashlens.streaming import jobs
 
 
@@ -70,3 +71,18 @@ def test_speed_feed_forwards_only_upper_case_speed(spark, tmp_path):
     jobs.speeding_charge_feed(spark, landing, sink, ckpt).awaitTermination()
     got = sorted(r["CHARGE"] for r in jobs.read_appended(spark, sink).collect())
     assert got == ["SPEEDING 74/60", "UNSAFE SPEED", "UNSAFE SPEED"]
+
+
+def test_compaction_keeps_current_values_and_later_updates_win(spark, tmp_path):
+    landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    _land(_units(spark, FIRST), landing)
+    jobs.running_casualties_by_make(spark, landing, sink, ckpt).awaitTermination()
+    keys, values = ["VEH_MAKE_ID"], ["total_injuries", "total_deaths"]
+    base = jobs.compact_updates(spark, sink, keys, values)
+    assert base is not None and base.endswith("-base")
+    _land(_units(spark, SECOND), landing)
+    jobs.running_casualties_by_make(spark, landing, sink, ckpt).awaitTermination()
+    live = jobs.live_runs(spark, sink)
+    assert live[0] == base and len(live) < len(versioned.committed_runs(spark, sink))
+    got = {r["VEH_MAKE_ID"]: tuple(r)[1:] for r in jobs.current_casualties_by_make(spark, sink).collect()}
+    assert got == {"HONDA": (6, 1, 7), "FORD": (1, 0, 1)}

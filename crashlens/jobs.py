@@ -284,3 +284,11 @@ def fatality_risk_model(spark: SparkSession, base: str) -> DataFrame:
 
 def injury_severity_model(spark: SparkSession, base: str) -> DataFrame:
     return models.injury_severity_model(_t(spark, base, "primary_persons"), _t(spark, base, "units"))
+
+
+def restraint_death_rates(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.restraint_death_rates(_t(spark, base, "primary_persons"))
+
+
+def motorcycle_helmet_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return summaries.motorcycle_helmet_outcomes(_t(spark, base, "primary_persons"), _t(spark, base, "units"))

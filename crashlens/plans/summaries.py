@@ -484,3 +484,45 @@ FROM (SELECT DISTINCT * FROM primary_persons WHERE CRASH_ID IS NOT NULL
       AND PRSN_TYPE_ID IN ('DRIVER', 'DRIVER OF MOTORCYCLE TYPE VEHICLE') AND PRSN_AGE BETWEEN 1 AND 120) t
 GROUP BY 1
 """
+
+
+# --- safety equipment ---------------------------------------------------------------------------------
+
+
+def restraint_death_rates(persons: DataFrame) -> DataFrame:
+    """Per restraint label (null a value of its own): distinct persons, those killed and the death rate."""
+    p = distinct_rows(persons)
+    per_label = p.groupBy("PRSN_REST_ID").agg(
+        F.count(F.lit(1)).alias("persons"), _count_if(F.col("DEATH_CNT") > 0).alias("killed")
+    )
+    return per_label.withColumn("death_rate", F.col("killed").cast("double") / F.col("persons"))
+
+
+RESTRAINT_DEATH_RATES_SQL = """
+SELECT PRSN_REST_ID, count(*) AS persons, count(*) FILTER (WHERE DEATH_CNT > 0) AS killed,
+  CAST(count(*) FILTER (WHERE DEATH_CNT > 0) AS DOUBLE) / count(*) AS death_rate
+FROM (SELECT DISTINCT * FROM primary_persons WHERE CRASH_ID IS NOT NULL) t GROUP BY PRSN_REST_ID
+"""
+
+
+def motorcycle_helmet_outcomes(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Per helmet label (null a value of its own), over distinct persons whose own vehicle is a motorcycle
+    style (any case): riders, those killed and the death rate."""
+    motorcycles = units.where(
+        F.col(CRASH).isNotNull() & F.col("UNIT_NBR").isNotNull() & F.lower("VEH_BODY_STYL_ID").contains("motorcycle")
+    ).select(*VEHICLE).distinct()
+    riders = distinct_rows(persons, VEHICLE).join(motorcycles, on=VEHICLE, how="left_semi")
+    per_label = riders.groupBy("PRSN_HELMET_ID").agg(
+        F.count(F.lit(1)).alias("riders"), _count_if(F.col("DEATH_CNT") > 0).alias("killed")
+    )
+    return per_label.withColumn("death_rate", F.col("killed").cast("double") / F.col("riders"))
+
+
+MOTORCYCLE_HELMET_OUTCOMES_SQL = """
+WITH p AS (SELECT DISTINCT * FROM primary_persons WHERE CRASH_ID IS NOT NULL AND UNIT_NBR IS NOT NULL),
+m AS (SELECT DISTINCT CRASH_ID, UNIT_NBR FROM units WHERE lower(VEH_BODY_STYL_ID) LIKE '%motorcycle%')
+SELECT PRSN_HELMET_ID, count(*) AS riders, count(*) FILTER (WHERE DEATH_CNT > 0) AS killed,
+  CAST(count(*) FILTER (WHERE DEATH_CNT > 0) AS DOUBLE) / count(*) AS death_rate
+FROM p WHERE EXISTS (SELECT 1 FROM m WHERE m.CRASH_ID = p.CRASH_ID AND m.UNIT_NBR = p.UNIT_NBR)
+GROUP BY PRSN_HELMET_ID
+"""

@@ -38,6 +38,8 @@ CASES = [
     (summaries, "licence_profile", None),
     (summaries, "hazmat_drivers_in_fatal_crashes", None),
     (summaries, "alcohol_positive_fatal_drivers_by_age", None),
+    (summaries, "restraint_death_rates", None),
+    (summaries, "motorcycle_helmet_outcomes", None),
     (quality, "duplicate_rows_by_table", None),
     (quality, "orphan_crash_ids", None),
     (quality, "null_profile", None),

@@ -1,27 +1,50 @@
 """Distinct rows and key filters for the analyses that count each distinct row once.
 
 Two rows are the same when they are equal in every column, nulls equal to nulls, which is how Spark's
-``distinct`` groups. The dedup is a shuffle of whole rows; filters on single rows are applied first so that
-they reach the scan, and Catalyst keeps them below the aggregate.
+``distinct`` groups. Filters on single rows are applied first so that they reach the scan.
+
+A plain DISTINCT shuffles whole rows. When the caller needs only a few columns afterwards, the rows are instead
+deduplicated on those columns plus a 32-byte digest of the whole row, so the shuffle carries the needed
+columns and the digest rather than every column. The digest is SHA-256 of a canonical serialisation of the
+row (named fields, nulls left out, -0.0 written as 0.0 as Spark's own grouping does), so two different rows
+share it only by a SHA-256 collision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def keys_present(keys: Iterable[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def distinct_rows(df: DataFrame, keys: Iterable[str] = ("CRASH_ID",), where: Column | None = None) -> DataFrame:
-    """Distinct rows whose ``keys`` are all non-null, optionally restricted by a row filter first."""
+def row_digest(df: DataFrame) -> Column:
+    """A 32-byte digest of all columns of a row: equal rows (nulls equal) give equal digests."""
+    fields = []
+    for field in df.schema.fields:
+        col = F.col(field.name)
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            col = F.when(col == 0, F.lit(0).cast(field.dataType)).otherwise(col)
+        fields.append(col.alias(field.name))
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+
+
+def distinct_rows(df: DataFrame, keys: Iterable[str] = ("CRASH_ID",), where: Column | None = None,
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct rows whose ``keys`` are all non-null, optionally restricted by a row filter first.
+
+    With ``columns``, one row per distinct whole row is returned holding just those columns, and the shuffle
+    moves only them and the row digest.
+    """
     kept = df.where(keys_present(keys))
     if where is not None:
         kept = kept.where(where)
-    return kept.distinct()
-
+    if columns is None:
+        return kept.distinct()
+    return kept.select(*columns, row_digest(kept).alias("_row")).distinct().drop("_row")

@@ -32,9 +32,11 @@ def fatal_no_airbag_makes_own_driver(persons: DataFrame, units: DataFrame, k: in
     drivers = distinct_rows(
         persons, VEHICLE,
         (F.col("PRSN_TYPE_ID") == "DRIVER") & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED") & (F.col("DEATH_CNT") > 0),
+        columns=VEHICLE,
     )
     vehicles = distinct_rows(
-        units, VEHICLE, F.col("VEH_MAKE_ID").isNotNull() & ~F.col("VEH_MAKE_ID").isin(*schema.MAKE_SENTINELS)
+        units, VEHICLE, F.col("VEH_MAKE_ID").isNotNull() & ~F.col("VEH_MAKE_ID").isin(*schema.MAKE_SENTINELS),
+        columns=[*VEHICLE, "VEH_MAKE_ID"],
     )
     counts = pair_counts(
         [Side(drivers.select(*VEHICLE)), Side(vehicles.select(*VEHICLE, "VEH_MAKE_ID"), ["VEH_MAKE_ID"])],
@@ -55,7 +57,7 @@ GROUP BY u.VEH_MAKE_ID ORDER BY count(*) DESC, u.VEH_MAKE_ID LIMIT 5
 
 def licensed_hit_and_run_vehicles(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Distinct hit-and-run vehicle rows (flag exactly 'Y') with at least one licensed person of their own."""
-    hit_and_run = distinct_rows(units, VEHICLE, F.col("VEH_HNR_FL") == "Y")
+    hit_and_run = distinct_rows(units, VEHICLE, F.col("VEH_HNR_FL") == "Y", columns=VEHICLE)
     licensed = persons.where(keys_present(VEHICLE) & F.col("DRVR_LIC_TYPE_ID").isin(*schema.VALID_LICENCE_TYPES))
     matched = hit_and_run.join(licensed.select(*VEHICLE).distinct(), on=VEHICLE, how="left_semi")
     return matched.agg(F.count(F.lit(1)).alias("vehicles"))
@@ -100,10 +102,12 @@ GROUP BY DRVR_LIC_STATE_ID ORDER BY crashes DESC, DRVR_LIC_STATE_ID LIMIT 1
 
 def top_ethnicity_by_body_style_own_vehicle(persons: DataFrame, units: DataFrame) -> DataFrame:
     """For each valid body style, the ethnicity most common among persons of vehicles of that style."""
-    p = distinct_rows(persons, VEHICLE, F.col("PRSN_ETHNICITY_ID").isNotNull())
+    p = distinct_rows(persons, VEHICLE, F.col("PRSN_ETHNICITY_ID").isNotNull(),
+                      columns=[*VEHICLE, "PRSN_ETHNICITY_ID"])
     u = distinct_rows(
         units, VEHICLE,
         F.col("VEH_BODY_STYL_ID").isNotNull() & ~F.col("VEH_BODY_STYL_ID").isin(*schema.BODY_STYLE_SENTINELS),
+        columns=[*VEHICLE, "VEH_BODY_STYL_ID"],
     )
     counts = pair_counts(
         [Side(p.select(*VEHICLE, "PRSN_ETHNICITY_ID"), ["PRSN_ETHNICITY_ID"]),
@@ -163,9 +167,10 @@ def speeding_makes_charged_driver(charges: DataFrame, persons: DataFrame, units:
     lists = report.common_colors_and_plate_states(units)
     colours = lists.where(F.col("kind") == "color").select(F.col("value").alias("VEH_COLOR_ID"))
     states = lists.where(F.col("kind") == "state").select(F.col("value").alias("VEH_LIC_STATE_ID"))
-    c = distinct_rows(charges, PERSON, contains_text("CHARGE", "SPEED"))
-    p = distinct_rows(persons, PERSON, F.col("DRVR_LIC_TYPE_ID").isin(*schema.VALID_LICENCE_TYPES))
-    u = distinct_rows(units, VEHICLE, F.col("VEH_MAKE_ID").isNotNull())
+    c = distinct_rows(charges, PERSON, contains_text("CHARGE", "SPEED"), columns=PERSON)
+    p = distinct_rows(persons, PERSON, F.col("DRVR_LIC_TYPE_ID").isin(*schema.VALID_LICENCE_TYPES), columns=PERSON)
+    u = distinct_rows(units, VEHICLE, F.col("VEH_MAKE_ID").isNotNull(),
+                      columns=[*VEHICLE, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID"])
     u = keep_top_values(keep_top_values(u, "VEH_COLOR_ID", colours), "VEH_LIC_STATE_ID", states)
     # Charge-person matches, reduced to a multiplicity per vehicle key before meeting the vehicles.
     per_vehicle = pair_counts([Side(c.select(*PERSON)), Side(p.select(*PERSON))], key=PERSON, by=VEHICLE, name="n")

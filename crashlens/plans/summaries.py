@@ -56,10 +56,11 @@ def crash_rollup(units: DataFrame, persons: DataFrame, charges: DataFrame, damag
     stacked = reduce(
         DataFrame.unionByName,
         [
-            part(distinct_rows(units), units=one, unit_injuries=_sum0("TOT_INJRY_CNT"), unit_deaths=_sum0("DEATH_CNT")),
-            part(distinct_rows(persons), persons=one, person_deaths=_sum0("DEATH_CNT")),
-            part(distinct_rows(charges), charges=one),
-            part(distinct_rows(damages), damages=one),
+            part(distinct_rows(units, columns=[CRASH, "TOT_INJRY_CNT", "DEATH_CNT"]),
+                 units=one, unit_injuries=_sum0("TOT_INJRY_CNT"), unit_deaths=_sum0("DEATH_CNT")),
+            part(distinct_rows(persons, columns=[CRASH, "DEATH_CNT"]), persons=one, person_deaths=_sum0("DEATH_CNT")),
+            part(distinct_rows(charges, columns=[CRASH]), charges=one),
+            part(distinct_rows(damages, columns=[CRASH]), damages=one),
         ],
     )
     return stacked.groupBy(CRASH).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
@@ -145,12 +146,12 @@ GROUP BY factor
 def hit_and_run_fatal_crashes(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Crashes with a vehicle flagged exactly 'Y' and a death, with their hit-and-run vehicle count and the
     vehicle and person death totals over distinct rows."""
-    u = distinct_rows(units).groupBy(CRASH).agg(
+    u = distinct_rows(units, columns=[CRASH, "VEH_HNR_FL", "DEATH_CNT"]).groupBy(CRASH).agg(
         _count_if(F.col("VEH_HNR_FL") == "Y").alias("hit_and_run_units"),
         _sum0("DEATH_CNT").alias("unit_deaths"),
         F.max(F.coalesce(F.col("DEATH_CNT") > 0, F.lit(False))).alias("unit_fatal"),
     )
-    p = distinct_rows(persons).groupBy(CRASH).agg(
+    p = distinct_rows(persons, columns=[CRASH, "DEATH_CNT"]).groupBy(CRASH).agg(
         _sum0("DEATH_CNT").alias("person_deaths"),
         F.max(F.coalesce(F.col("DEATH_CNT") > 0, F.lit(False))).alias("person_fatal"),
     )
@@ -176,7 +177,7 @@ FROM u LEFT JOIN p ON u.CRASH_ID = p.CRASH_ID WHERE u.hr > 0 AND (u.f OR coalesc
 
 def multi_vehicle_crashes(units: DataFrame, min_vehicles: int = 3) -> DataFrame:
     """Crashes with at least ``min_vehicles`` distinct unit numbers, with injury and death totals."""
-    per_crash = distinct_rows(units).groupBy(CRASH).agg(
+    per_crash = distinct_rows(units, columns=[CRASH, "UNIT_NBR", "TOT_INJRY_CNT", "DEATH_CNT"]).groupBy(CRASH).agg(
         F.count_distinct("UNIT_NBR").alias("vehicles"),
         _sum0("TOT_INJRY_CNT").alias("injuries"),
         _sum0("DEATH_CNT").alias("deaths"),
@@ -216,7 +217,7 @@ FROM clean_units GROUP BY VEH_BODY_STYL_ID
 def hit_and_run_share_by_plate_state(units: DataFrame) -> DataFrame:
     """Per plate state: distinct vehicle rows with a hit-and-run flag, those flagged 'Y' in any case, and
     the share (null when no vehicle has a flag)."""
-    u = distinct_rows(units, where=F.col("VEH_LIC_STATE_ID").isNotNull())
+    u = distinct_rows(units, where=F.col("VEH_LIC_STATE_ID").isNotNull(), columns=["VEH_LIC_STATE_ID", "VEH_HNR_FL"])
     per_state = u.groupBy("VEH_LIC_STATE_ID").agg(
         F.count("VEH_HNR_FL").alias("vehicles"),
         _count_if(F.upper("VEH_HNR_FL") == "Y").alias("hit_and_run"),
@@ -236,7 +237,8 @@ GROUP BY VEH_LIC_STATE_ID
 def unlicensed_driver_share_by_state(persons: DataFrame) -> DataFrame:
     """Per licence state: drivers with a licence type, those without a valid licence, and the share."""
     drivers = distinct_rows(
-        persons, where=F.col("PRSN_TYPE_ID").isin(*schema.DRIVER_TYPES) & F.col("DRVR_LIC_STATE_ID").isNotNull()
+        persons, where=F.col("PRSN_TYPE_ID").isin(*schema.DRIVER_TYPES) & F.col("DRVR_LIC_STATE_ID").isNotNull(),
+        columns=["DRVR_LIC_STATE_ID", "DRVR_LIC_TYPE_ID"],
     )
     per_state = drivers.groupBy("DRVR_LIC_STATE_ID").agg(
         F.count("DRVR_LIC_TYPE_ID").alias("drivers"),
@@ -258,7 +260,9 @@ GROUP BY DRVR_LIC_STATE_ID
 
 def damaged_property_frequency(damages: DataFrame) -> DataFrame:
     """Per damaged property (trimmed, upper case; empty left out): distinct crashes and distinct rows."""
-    d = distinct_rows(damages).select(CRASH, trimmed_upper("DAMAGED_PROPERTY").alias("property"))
+    d = distinct_rows(damages, columns=[CRASH, "DAMAGED_PROPERTY"]).select(
+        CRASH, trimmed_upper("DAMAGED_PROPERTY").alias("property")
+    )
     d = d.where(F.col("property").isNotNull() & (F.col("property") != ""))
     return d.groupBy("property").agg(
         F.count_distinct(CRASH).alias("crashes"), F.count(F.lit(1)).alias("rows")
@@ -275,7 +279,8 @@ WHERE property IS NOT NULL AND property <> '' GROUP BY property
 
 def injury_severity_by_gender(persons: DataFrame) -> DataFrame:
     """Distinct person rows per injury severity, pivoted into male, female and other (null gender included)."""
-    p = distinct_rows(persons, where=F.col("PRSN_INJRY_SEV_ID").isNotNull())
+    p = distinct_rows(persons, where=F.col("PRSN_INJRY_SEV_ID").isNotNull(),
+                      columns=["PRSN_INJRY_SEV_ID", "PRSN_GNDR_ID"])
     gender = trimmed_upper("PRSN_GNDR_ID")
     group = F.when(gender == "MALE", "male").when(gender == "FEMALE", "female").otherwise("other")
     pivoted = (
@@ -304,7 +309,7 @@ def casualty_rollup_state_make(units: DataFrame) -> DataFrame:
 
     ``level`` tells the rows apart ('make', 'state', 'all'), so a null label is never mistaken for a subtotal.
     """
-    u = distinct_rows(units)
+    u = distinct_rows(units, columns=["VEH_LIC_STATE_ID", "VEH_MAKE_ID", "TOT_INJRY_CNT", "DEATH_CNT"])
     rolled = u.rollup("VEH_LIC_STATE_ID", "VEH_MAKE_ID").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("units"),
@@ -329,9 +334,10 @@ def airbag_outcome_by_make(persons: DataFrame, units: DataFrame) -> DataFrame:
     airbag = F.col("PRSN_AIRBAG_ID")
     deployed = airbag.startswith("DEPLOYED")
     drivers = distinct_rows(
-        persons, VEHICLE, (F.col("PRSN_TYPE_ID") == "DRIVER") & ((airbag == "NOT DEPLOYED") | deployed)
+        persons, VEHICLE, (F.col("PRSN_TYPE_ID") == "DRIVER") & ((airbag == "NOT DEPLOYED") | deployed),
+        columns=[*VEHICLE, "PRSN_AIRBAG_ID", "DEATH_CNT"],
     ).select(*VEHICLE, deployed.alias("deployed"), F.coalesce(F.col("DEATH_CNT") > 0, F.lit(False)).alias("died"))
-    vehicles = distinct_rows(units, VEHICLE, F.col("VEH_MAKE_ID").isNotNull()).select(*VEHICLE, "VEH_MAKE_ID")
+    vehicles = distinct_rows(units, VEHICLE, F.col("VEH_MAKE_ID").isNotNull(), columns=[*VEHICLE, "VEH_MAKE_ID"])
     counts = pair_counts(
         [Side(drivers, ["deployed", "died"]), Side(vehicles, ["VEH_MAKE_ID"])],
         key=VEHICLE, by=["VEH_MAKE_ID", "deployed", "died"],
@@ -388,7 +394,8 @@ WHERE charge IS NOT NULL GROUP BY charge ORDER BY rows DESC, charge LIMIT 20
 
 def top_makes_per_body_style(units: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` most common makes of each body style by distinct vehicle rows, with their place."""
-    u = distinct_rows(units, where=F.col("VEH_MAKE_ID").isNotNull() & F.col("VEH_BODY_STYL_ID").isNotNull())
+    u = distinct_rows(units, where=F.col("VEH_MAKE_ID").isNotNull() & F.col("VEH_BODY_STYL_ID").isNotNull(),
+                      columns=["VEH_BODY_STYL_ID", "VEH_MAKE_ID"])
     counts = u.groupBy("VEH_BODY_STYL_ID", "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("units"))
     top = top_per_group(counts, "VEH_BODY_STYL_ID", "units", "VEH_MAKE_ID", n=n, position="place")
     return top.select("VEH_BODY_STYL_ID", "place", "VEH_MAKE_ID", "units")
@@ -465,7 +472,8 @@ GROUP BY e.CRASH_ID, e.UNIT_NBR
 def alcohol_positive_fatal_drivers_by_age(persons: DataFrame) -> DataFrame:
     """Drivers aged 1 to 120 per ten-year band: all, killed, and killed with a 'POSITIVE' alcohol result."""
     drivers = distinct_rows(
-        persons, where=F.col("PRSN_TYPE_ID").isin(*schema.DRIVER_TYPES) & F.col("PRSN_AGE").between(1, 120)
+        persons, where=F.col("PRSN_TYPE_ID").isin(*schema.DRIVER_TYPES) & F.col("PRSN_AGE").between(1, 120),
+        columns=["PRSN_AGE", "DEATH_CNT", "PRSN_ALC_RSLT_ID"],
     )
     killed = F.coalesce(F.col("DEATH_CNT") > 0, F.lit(False))
     band = (F.floor(F.col("PRSN_AGE") / 10) * 10).cast("bigint")
@@ -491,7 +499,7 @@ GROUP BY 1
 
 def restraint_death_rates(persons: DataFrame) -> DataFrame:
     """Per restraint label (null a value of its own): distinct persons, those killed and the death rate."""
-    p = distinct_rows(persons)
+    p = distinct_rows(persons, columns=["PRSN_REST_ID", "DEATH_CNT"])
     per_label = p.groupBy("PRSN_REST_ID").agg(
         F.count(F.lit(1)).alias("persons"), _count_if(F.col("DEATH_CNT") > 0).alias("killed")
     )
@@ -511,7 +519,9 @@ def motorcycle_helmet_outcomes(persons: DataFrame, units: DataFrame) -> DataFram
     motorcycles = units.where(
         F.col(CRASH).isNotNull() & F.col("UNIT_NBR").isNotNull() & F.lower("VEH_BODY_STYL_ID").contains("motorcycle")
     ).select(*VEHICLE).distinct()
-    riders = distinct_rows(persons, VEHICLE).join(motorcycles, on=VEHICLE, how="left_semi")
+    riders = distinct_rows(persons, VEHICLE, columns=[*VEHICLE, "PRSN_HELMET_ID", "DEATH_CNT"]).join(
+        motorcycles, on=VEHICLE, how="left_semi"
+    )
     per_label = riders.groupBy("PRSN_HELMET_ID").agg(
         F.count(F.lit(1)).alias("riders"), _count_if(F.col("DEATH_CNT") > 0).alias("killed")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens import schema
-from crashlens.operators.dedup import distinct_rows
+from crashlens.operators.dedup import distinct_rows, keys_present
 
 VEHICLE = ["CRASH_ID", "UNIT_NBR"]
 MISSING = "(missing)"
@@ -72,7 +72,8 @@ DRIVER_CATEGORICAL = [
 
 def _drivers_by_vehicle(persons: DataFrame) -> DataFrame:
     """One driver per vehicle (the lowest person number) with the attributes the model uses."""
-    drivers = distinct_rows(persons, VEHICLE, F.col("PRSN_TYPE_ID").isin(*schema.DRIVER_TYPES))
+    # A minimum is the same with or without repeated rows, so no dedup is needed.
+    drivers = persons.where(keys_present(VEHICLE) & F.col("PRSN_TYPE_ID").isin(*schema.DRIVER_TYPES))
     picked = drivers.groupBy(*VEHICLE).agg(
         F.min(F.struct("PRSN_NBR", "PRSN_AGE", *DRIVER_CATEGORICAL)).alias("d")
     )
@@ -84,7 +85,7 @@ def fatality_risk_model(units: DataFrame, persons: DataFrame, max_iter: int = 50
 
     Returns CRASH_ID, UNIT_NBR, split, died (0/1) and death_risk, the predicted probability.
     """
-    vehicles = distinct_rows(units, VEHICLE).groupBy(*VEHICLE).agg(
+    vehicles = units.where(keys_present(VEHICLE)).groupBy(*VEHICLE).agg(
         F.min(F.struct(*VEHICLE_CATEGORICAL, "VEH_MOD_YEAR")).alias("v"),
         F.max(F.coalesce(F.col("DEATH_CNT") > 0, F.lit(False))).alias("unit_death"),
     ).select(*VEHICLE, *[f"v.{c}" for c in VEHICLE_CATEGORICAL], "v.VEH_MOD_YEAR", "unit_death")
@@ -128,8 +129,9 @@ def injury_severity_model(persons: DataFrame, units: DataFrame, max_iter: int =
     people = distinct_rows(
         persons, VEHICLE,
         F.col("PRSN_INJRY_SEV_ID").isNotNull() & ~F.col("PRSN_INJRY_SEV_ID").isin(*UNKNOWN_SEVERITY),
-    ).select(*VEHICLE, "PRSN_NBR", "PRSN_INJRY_SEV_ID", "PRSN_AGE", *PERSON_CATEGORICAL)
-    vehicles = distinct_rows(units, VEHICLE).groupBy(*VEHICLE).agg(
+        columns=[*VEHICLE, "PRSN_NBR", "PRSN_INJRY_SEV_ID", "PRSN_AGE", *PERSON_CATEGORICAL],
+    )
+    vehicles = units.where(keys_present(VEHICLE)).groupBy(*VEHICLE).agg(
         F.min(F.struct(*OWN_VEHICLE_CATEGORICAL)).alias("v")
     ).select(*VEHICLE, *[f"v.{c}" for c in OWN_VEHICLE_CATEGORICAL])
     rows = (

@@ -173,24 +173,29 @@ def running_casualties_by_make(spark: SparkSession, landing: str, sink: str, che
 
 
 def running_hit_and_run_pairs(spark: SparkSession, landing: str, persons: DataFrame, sink: str, checkpoint: str,
-                              trigger: dict = AVAILABLE_NOW,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+                              staged_counts: str | None = None) -> StreamingQuery:
     """Running number of (hit-and-run vehicle, licensed person) pairs of one crash, for vehicle rows arriving
     against the stored person table.
 
-    The stored persons are reduced to one licensed-person count per crash, so each arriving vehicle row meets
-    at most one row in the stream-static join and adds that count.
+    The stored persons are reduced once, when the job starts, to one licensed-person count per crash and
+    staged as a table (a new version under ``staged_counts``, by default next to the sink). Every micro-batch
+    joins the arriving vehicle rows with that small table instead of aggregating the persons again, and each
+    vehicle row meets at most one row there.
     """
     licensed = (
         cleaned_columns(persons, ["CRASH_ID", "DRVR_LIC_TYPE_ID"], filled_row_can_match=False)
         .where(F.col("DRVR_LIC_TYPE_ID").isin(*schema.VALID_LICENCE_TYPES))
         .groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("licensed"))
     )
+    staged = versioned.write_version(licensed, staged_counts or f"{sink.rstrip('/')}_licensed_counts")
     units = arriving(spark, landing, "units", max_files_per_trigger=max_files_per_trigger)
     flagged = cleaned_columns(units, ["CRASH_ID", "VEH_HNR_FL"], filled_row_can_match=False).where(
         F.col("VEH_HNR_FL") == "Y"
     )
-    pairs = flagged.join(licensed, on="CRASH_ID", how="inner").agg(F.sum("licensed").alias("count"))
+    pairs = flagged.join(spark.read.parquet(staged), on="CRASH_ID", how="inner").agg(
+        F.sum("licensed").alias("count")
+    )
     return _log_updates(pairs, sink, checkpoint, trigger, "running_hit_and_run_pairs")
 
 

@@ -95,7 +95,10 @@ class ReportConfig:
     """Where a report run reads and writes.
 
     ``input_base`` holds ``<table>.<input_format>`` for the six tables; ``output_root`` gets one folder per
-    analysis; ``stage_root`` keeps the cleaned copies (by default ``<output_root>/_staged``).
+    analysis; ``stage_root`` keeps the cleaned copies (by default ``<output_root>/_staged``). With
+    ``reuse_staged`` the newest staged copies are used as they are when every table has one (for instance
+    after :func:`load_and_clean_tables`), which saves rewriting the whole extract; otherwise the run cleans
+    and stages every table itself.
     """
 
     input_base: str
@@ -103,6 +106,7 @@ class ReportConfig:
     input_format: str = "parquet"
     stage_root: str | None = None
     csv_options: dict[str, str] = field(default_factory=dict)
+    reuse_staged: bool = False
 
 
 def run_report(spark: SparkSession, config: ReportConfig) -> DataFrame:
@@ -113,8 +117,9 @@ def run_report(spark: SparkSession, config: ReportConfig) -> DataFrame:
     """
     run = versioned.run_name()
     stage_root = config.stage_root or f"{config.output_root.rstrip('/')}/_staged"
-    raw = read_tables(spark, config.input_base, fmt=config.input_format)
-    stage_clean_tables(raw, stage_root, run=run)
+    have_all = all(versioned.latest(spark, f"{stage_root}/{name}") for name in schema.TABLE_NAMES)
+    if not (config.reuse_staged and have_all):
+        stage_clean_tables(read_tables(spark, config.input_base, fmt=config.input_format), stage_root, run=run)
     staged = read_staged(spark, stage_root)
     options = {**CSV_WRITE_OPTIONS, **config.csv_options}
 

@@ -95,3 +95,13 @@ def test_report_from_csv_input_equals_parquet_input(spark, sf0001, tmp_path):
         a = batch.read_report_result(spark, str(tmp_path / "a"), name).collect()
         b = batch.read_report_result(spark, str(tmp_path / "b"), name).collect()
         assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr), name
+
+
+def test_report_can_reuse_staged_copies(spark, sf0001, tmp_path):
+    stage = str(tmp_path / "stage")
+    batch.load_and_clean_tables(spark, sf0001, stage)
+    before = versioned.committed_runs(spark, f"{stage}/units")
+    config = batch.ReportConfig(sf0001, str(tmp_path / "out"), stage_root=stage, reuse_staged=True)
+    counts = {r["analysis"]: r["rows"] for r in batch.run_report(spark, config).collect()}
+    assert versioned.committed_runs(spark, f"{stage}/units") == before
+    assert counts["speeding_makes"] == jobs.speeding_makes(spark, sf0001).count()

@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--output", required=True, help="folder that gets one result folder per analysis")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the input tables")
     run.add_argument("--stage", default=None, help="folder for the cleaned copies (default: <output>/_staged)")
+    run.add_argument("--reuse-staged", action="store_true", help="use existing cleaned copies instead of re-staging")
     show = commands.add_parser("show", help="print the result of one analysis")
     show.add_argument("analysis", help="name of a job in crashlens.jobs, for example speeding_makes")
     show.add_argument("--input", required=True)
@@ -35,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("crashlens").getOrCreate()
     if args.command == "report":
         config = ReportConfig(input_base=args.input, output_root=args.output, input_format=args.format,
-                              stage_root=args.stage)
+                              stage_root=args.stage, reuse_staged=args.reuse_staged)
         run_report(spark, config).orderBy("analysis").show(truncate=False)
     else:
         getattr(jobs, args.analysis)(spark, args.input).show(args.rows, truncate=False)

@@ -16,7 +16,3 @@ def write_csv(df: DataFrame, path: str, **options) -> None:
     """Write a new folder of CSV parts with a header row, keeping the spaces around values."""
     df.write.mode("errorifexists").options(**{**CSV_WRITE_OPTIONS, **options}).csv(path)
 
-
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Write a new Parquet folder."""
-    df.write.mode("errorifexists").parquet(path)

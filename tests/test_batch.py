@@ -11,7 +11,7 @@ from crashlens import jobs
 from crashlens.plans import batch, report
 from crashlens.sources import versioned
 from crashlens.sources.sinks import write_csv
-from crashlens.sources.tables import read_tables
+from crashlens.sources.tables import declared_types, read_csv_inferred, read_csv_typed, read_tables
 
 
 def _as_text(rows):
@@ -105,3 +105,13 @@ def test_report_can_reuse_staged_copies(spark, sf0001, tmp_path):
     counts = {r["analysis"]: r["rows"] for r in batch.run_report(spark, config).collect()}
     assert versioned.committed_runs(spark, f"{stage}/units") == before
     assert counts["speeding_makes"] == jobs.speeding_makes(spark, sf0001).count()
+
+
+def test_csv_read_with_inference_and_with_declared_types(spark, sf0001, tmp_path):
+    path = str(tmp_path / "persons.csv")
+    write_csv(spark.read.parquet(f"{sf0001}/primary_persons.parquet"), path)
+    inferred = read_csv_inferred(spark, path)
+    typed = read_csv_typed(spark, path, declared_types("primary_persons"))
+    assert inferred.count() == typed.count() == spark.read.parquet(f"{sf0001}/primary_persons.parquet").count()
+    assert dict(typed.dtypes)["DRVR_ZIP"] == "string" and dict(typed.dtypes)["CRASH_ID"] == "bigint"
+    assert dict(inferred.dtypes)["CRASH_ID"] in ("int", "bigint")

@@ -17,9 +17,20 @@ from crashlens.session import new_run_id
 _PREFIX = "run="
 
 
+_last_stamp = 0
+
+
+def _stamp() -> str:
+    """A time stamp that sorts as text and strictly increases within the process (nanosecond resolution)."""
+    global _last_stamp
+    _last_stamp = max(time.time_ns(), _last_stamp + 1)
+    seconds, nanos = divmod(_last_stamp, 1_000_000_000)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}.{nanos:09d}"
+
+
 def run_name(run_id: str | None = None) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{_PREFIX}{stamp}-{run_id or new_run_id()}"
+    """The folder name of a new version; names of later writes sort after earlier ones."""
+    return f"{_PREFIX}{_stamp()}-{run_id or new_run_id()}"
 
 
 def _fs(spark: SparkSession, path: str):

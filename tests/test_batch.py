@@ -115,3 +115,12 @@ def test_csv_read_with_inference_and_with_declared_types(spark, sf0001, tmp_path
     assert inferred.count() == typed.count() == spark.read.parquet(f"{sf0001}/primary_persons.parquet").count()
     assert dict(typed.dtypes)["DRVR_ZIP"] == "string" and dict(typed.dtypes)["CRASH_ID"] == "bigint"
     assert dict(inferred.dtypes)["CRASH_ID"] in ("int", "bigint")
+
+
+def test_newest_version_wins_for_writes_in_the_same_second(spark, tmp_path):
+    root = str(tmp_path / "table")
+    for value in range(3):
+        versioned.write_version(spark.range(1).selectExpr(f"{value} AS v"), root)
+    assert versioned.read_latest(spark, root).collect()[0]["v"] == 2
+    runs = versioned.committed_runs(spark, root)
+    assert runs == sorted(runs) and len(runs) == 3

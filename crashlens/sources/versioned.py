@@ -8,6 +8,7 @@ versions stay until a retention policy outside these jobs removes them.
 
 from __future__ import annotations
 
+import threading
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,16 @@ _PREFIX = "run="
 
 
 _last_stamp = 0
+_stamp_lock = threading.Lock()
 
 
 def _stamp() -> str:
     """A time stamp that sorts as text and strictly increases within the process (nanosecond resolution)."""
     global _last_stamp
-    _last_stamp = max(time.time_ns(), _last_stamp + 1)
-    seconds, nanos = divmod(_last_stamp, 1_000_000_000)
+    with _stamp_lock:
+        _last_stamp = max(time.time_ns(), _last_stamp + 1)
+        stamp = _last_stamp
+    seconds, nanos = divmod(stamp, 1_000_000_000)
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}.{nanos:09d}"
 
 

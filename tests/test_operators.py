@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import itertools
 import random
 
@@ -114,3 +115,13 @@ def test_top_values_and_keep_top_values(spark):
     assert [tuple(r) for r in top.orderBy("position").collect()] == [("a", 3, 1), ("b", 3, 2)]
     kept = sorted(r[0] for r in keep_top_values(df, "v", top).collect())
     assert kept == ["a", "a", "a", "b", "b", "b"]
+
+
+def test_fill_values_by_type(spark):
+    schema = "flag boolean, value double, label string, day date, at timestamp"
+    rows = [(None, None, None, None, None), (None, 2.0, None, None, None)]
+    cleaned = clean(spark.createDataFrame(rows, schema)).collect()
+    assert len(cleaned) == 1  # the all-null row is dropped, not filled
+    row = cleaned[0]
+    assert (row["flag"], row["value"], row["label"], row["day"]) == (False, 2.0, "", None)
+    assert row["at"] == datetime.datetime.fromtimestamp(0)  # the epoch, returned in local time

@@ -3,6 +3,7 @@
     spark-submit crashlens/__main__.py report --input s3://bucket/extract --output s3://bucket/report
     python -m crashlens report --input /data/extract --output /data/report [--format csv]
     python -m crashlens show speeding_makes --input /data/extract
+    python -m crashlens plan speeding_makes --input /data/extract
 
 The Spark session comes from the environment (spark-submit or the defaults); on a cluster set
 spark.checkpoint.dir to a shared folder.
@@ -31,6 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     show.add_argument("analysis", help="name of a job in crashlens.jobs, for example speeding_makes")
     show.add_argument("--input", required=True)
     show.add_argument("--rows", type=int, default=50)
+    plan = commands.add_parser("plan", help="print the formatted physical plan of one analysis")
+    plan.add_argument("analysis")
+    plan.add_argument("--input", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("crashlens").getOrCreate()
@@ -38,6 +42,8 @@ def main(argv: list[str] | None = None) -> None:
         config = ReportConfig(input_base=args.input, output_root=args.output, input_format=args.format,
                               stage_root=args.stage, reuse_staged=args.reuse_staged)
         run_report(spark, config).orderBy("analysis").show(truncate=False)
+    elif args.command == "plan":
+        getattr(jobs, args.analysis)(spark, args.input).explain("formatted")
     else:
         getattr(jobs, args.analysis)(spark, args.input).show(args.rows, truncate=False)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
 # White-space characters: space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
 

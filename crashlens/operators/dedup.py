@@ -4,10 +4,10 @@ Two rows are the same when they are equal in every column, nulls equal to nulls,
 ``distinct`` groups. Filters on single rows are applied first so that they reach the scan.
 
 A plain DISTINCT shuffles whole rows. When the caller needs only a few columns afterwards, the rows are instead
-deduplicated on those columns plus a 32-byte digest of the whole row, so the shuffle carries the needed
-columns and the digest rather than every column. The digest is SHA-256 of a canonical serialisation of the
-row (named fields, nulls left out, -0.0 written as 0.0 as Spark's own grouping does), so two different rows
-share it only by a SHA-256 collision.
+deduplicated on those columns plus a 32-byte digest of the other columns, so the shuffle carries the needed
+columns and the digest rather than every column. The digest is SHA-256 of a canonical serialisation of
+those columns (named fields, nulls left out, -0.0 written as 0.0 as Spark's own grouping does), so two
+different rows share it only by a SHA-256 collision.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ def keys_present(keys: Iterable[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def row_digest(df: DataFrame) -> Column:
-    """A 32-byte digest of all columns of a row: equal rows (nulls equal) give equal digests."""
+def row_digest(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """A 32-byte digest of ``columns`` (all by default) of a row: equal values (nulls equal) give equal digests."""
+    chosen = set(df.columns if columns is None else columns)
     fields = []
-    for field in df.schema.fields:
+    for field in (f for f in df.schema.fields if f.name in chosen):
         col = F.col(field.name)
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             col = F.when(col == 0, F.lit(0).cast(field.dataType)).otherwise(col)
@@ -47,4 +48,8 @@ def distinct_rows(df: DataFrame, keys: Iterable[str] = ("CRASH_ID",), where: Col
         kept = kept.where(where)
     if columns is None:
         return kept.distinct()
-    return kept.select(*columns, row_digest(kept).alias("_row")).distinct().drop("_row")
+    rest = [c for c in kept.columns if c not in set(columns)]
+    if not rest:
+        return kept.select(*columns).distinct()
+    # The kept columns are part of the key already, so the digest covers only the others.
+    return kept.select(*columns, row_digest(kept, rest).alias("_row")).distinct().drop("_row")

@@ -120,28 +120,28 @@ def compact_updates(spark: SparkSession, sink: str, keys: Sequence[str], values:
 
 
 def ingest_clean_units(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                       trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Clean arriving vehicle rows (all-null rows dropped, nulls filled) and append them to the cleaned table."""
-    rows = clean(arriving(spark, landing, "units", max_files_per_trigger=max_files_per_trigger))
+    rows = clean(arriving(spark, landing, "units", fmt, max_files_per_trigger))
     return _append_rows(rows, sink, checkpoint, trigger, "ingest_clean_units")
 
 
 def speeding_charge_feed(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                         trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Forward arriving charge rows whose CHARGE contains upper-case SPEED, unchanged."""
-    charges = arriving(spark, landing, "charges", max_files_per_trigger=max_files_per_trigger)
+    charges = arriving(spark, landing, "charges", fmt, max_files_per_trigger)
     return _append_rows(charges.where(contains_text("CHARGE", "SPEED")), sink, checkpoint, trigger,
                         "speeding_charge_feed")
 
 
 def dedup_units(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Append the first copy of every distinct vehicle row, however far apart its copies arrive.
 
     The rows seen so far are kept in the state store, which grows with the number of distinct rows; on large
     streams run it with the RocksDB state store provider.
     """
-    units = arriving(spark, landing, "units", max_files_per_trigger=max_files_per_trigger)
+    units = arriving(spark, landing, "units", fmt, max_files_per_trigger)
     return _append_rows(units.dropDuplicates(), sink, checkpoint, trigger, "dedup_units")
 
 
@@ -150,9 +150,9 @@ def dedup_units(spark: SparkSession, landing: str, sink: str, checkpoint: str,
 
 def running_two_wheeler_count(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                               trigger: dict = AVAILABLE_NOW,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
     """A running count of cleaned vehicle rows whose body style mentions a motorcycle."""
-    units = arriving(spark, landing, "units", max_files_per_trigger=max_files_per_trigger)
+    units = arriving(spark, landing, "units", fmt, max_files_per_trigger)
     # A filled row has style '' and never matches, so no all-null test is needed.
     styles = cleaned_columns(units, ["VEH_BODY_STYL_ID"], filled_row_can_match=False)
     count = styles.where(contains_any_case("VEH_BODY_STYL_ID", "MOTORCYCLE")).agg(
@@ -163,9 +163,9 @@ def running_two_wheeler_count(spark: SparkSession, landing: str, sink: str, chec
 
 def running_casualties_by_make(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                                trigger: dict = AVAILABLE_NOW,
-                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Running injury and death totals per cleaned make ('' and 'NA' included)."""
-    units = clean(arriving(spark, landing, "units", max_files_per_trigger=max_files_per_trigger))
+    units = clean(arriving(spark, landing, "units", fmt, max_files_per_trigger))
     totals = units.groupBy("VEH_MAKE_ID").agg(
         F.sum("TOT_INJRY_CNT").alias("total_injuries"), F.sum("DEATH_CNT").alias("total_deaths")
     )
@@ -174,7 +174,7 @@ def running_casualties_by_make(spark: SparkSession, landing: str, sink: str, che
 
 def running_hit_and_run_pairs(spark: SparkSession, landing: str, persons: DataFrame, sink: str, checkpoint: str,
                               trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
-                              staged_counts: str | None = None) -> StreamingQuery:
+                              staged_counts: str | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Running number of (hit-and-run vehicle, licensed person) pairs of one crash, for vehicle rows arriving
     against the stored person table.
 
@@ -189,7 +189,7 @@ def running_hit_and_run_pairs(spark: SparkSession, landing: str, persons: DataFr
         .groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("licensed"))
     )
     staged = versioned.write_version(licensed, staged_counts or f"{sink.rstrip('/')}_licensed_counts")
-    units = arriving(spark, landing, "units", max_files_per_trigger=max_files_per_trigger)
+    units = arriving(spark, landing, "units", fmt, max_files_per_trigger)
     flagged = cleaned_columns(units, ["CRASH_ID", "VEH_HNR_FL"], filled_row_can_match=False).where(
         F.col("VEH_HNR_FL") == "Y"
     )
@@ -200,9 +200,9 @@ def running_hit_and_run_pairs(spark: SparkSession, landing: str, persons: DataFr
 
 
 def running_male_deaths(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                        trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Running DEATH_CNT sums per crash over cleaned person rows with gender exactly 'MALE'."""
-    persons = arriving(spark, landing, "primary_persons", max_files_per_trigger=max_files_per_trigger)
+    persons = arriving(spark, landing, "primary_persons", fmt, max_files_per_trigger)
     males = cleaned_columns(persons, ["CRASH_ID", "PRSN_GNDR_ID", "DEATH_CNT"], filled_row_can_match=False)
     sums = males.where(F.col("PRSN_GNDR_ID") == "MALE").groupBy("CRASH_ID").agg(
         F.sum("DEATH_CNT").alias("male_deaths")

@@ -100,3 +100,13 @@ def test_hit_and_run_pairs_against_stored_persons(spark, tmp_path):
     jobs.running_hit_and_run_pairs(spark, landing, persons, sink, ckpt).awaitTermination()
     # Crash 1 has two licensed persons and two flagged vehicles; crash 2 one of each ('y' is not a flag).
     assert jobs.current_hit_and_run_pairs(spark, sink).collect()[0][0] == 5
+
+
+def test_speed_feed_reads_csv_arrivals(spark, tmp_path):
+    landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    # Charge texts made up for the test.
+    rows = [(1, 1, 1, "SPEEDING 74/60", "A123456789"), (2, 1, 1, "speeding", None), (3, 1, 1, "UNSAFE SPEED", None)]
+    spark.createDataFrame(rows, schema.struct_of("charges")).coalesce(1).write.option("header", True).csv(landing)
+    jobs.speeding_charge_feed(spark, landing, sink, ckpt, fmt="csv").awaitTermination()
+    got = sorted((r["CRASH_ID"], r["CHARGE"]) for r in jobs.read_appended(spark, sink).collect())
+    assert got == [(1, "SPEEDING 74/60"), (3, "UNSAFE SPEED")]

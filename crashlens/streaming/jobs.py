@@ -1,7 +1,7 @@
 """Structured Streaming jobs over crash-table files arriving in a landing folder.
 
-Files may arrive in any order and split in any way; every job's final result is the same as the batch
-analysis over all rows. Progress and aggregation state live in the query's checkpoint location, so a job that
+Files (Parquet by default, or headered CSV with ``fmt="csv"``) may arrive in any order and split in any way;
+every job's final result is the same as the batch analysis over all rows. Progress and aggregation state live in the query's checkpoint location, so a job that
 is stopped and started again resumes where it left off, without losing or repeating rows.
 
 Two kinds of output:

@@ -1,8 +1,9 @@
 """Structured Streaming jobs over crash-table files arriving in a landing folder.
 
 Files (Parquet by default, or headered CSV with ``fmt="csv"``) may arrive in any order and split in any way;
-every job's final result is the same as the batch analysis over all rows. Progress and aggregation state live in the query's checkpoint location, so a job that
-is stopped and started again resumes where it left off, without losing or repeating rows.
+every job's final result is the same as the batch analysis over all rows. Progress and aggregation state live
+in the query's checkpoint location, so a job that is stopped and started again resumes where it left off,
+without losing or repeating rows.
 
 Two kinds of output:
 
@@ -120,14 +121,16 @@ def compact_updates(spark: SparkSession, sink: str, keys: Sequence[str], values:
 
 
 def ingest_clean_units(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                       trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
+                       trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+                       fmt: str = "parquet") -> StreamingQuery:
     """Clean arriving vehicle rows (all-null rows dropped, nulls filled) and append them to the cleaned table."""
     rows = clean(arriving(spark, landing, "units", fmt, max_files_per_trigger))
     return _append_rows(rows, sink, checkpoint, trigger, "ingest_clean_units")
 
 
 def speeding_charge_feed(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                         trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
+                         trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+                         fmt: str = "parquet") -> StreamingQuery:
     """Forward arriving charge rows whose CHARGE contains upper-case SPEED, unchanged."""
     charges = arriving(spark, landing, "charges", fmt, max_files_per_trigger)
     return _append_rows(charges.where(contains_text("CHARGE", "SPEED")), sink, checkpoint, trigger,
@@ -135,7 +138,8 @@ def speeding_charge_feed(spark: SparkSession, landing: str, sink: str, checkpoin
 
 
 def dedup_units(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
+                trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+                fmt: str = "parquet") -> StreamingQuery:
     """Append the first copy of every distinct vehicle row, however far apart its copies arrive.
 
     The rows seen so far are kept in the state store, which grows with the number of distinct rows; on large
@@ -200,7 +204,8 @@ def running_hit_and_run_pairs(spark: SparkSession, landing: str, persons: DataFr
 
 
 def running_male_deaths(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                        trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
+                        trigger: dict = AVAILABLE_NOW, max_files_per_trigger: int | None = None,
+                        fmt: str = "parquet") -> StreamingQuery:
     """Running DEATH_CNT sums per crash over cleaned person rows with gender exactly 'MALE'."""
     persons = arriving(spark, landing, "primary_persons", fmt, max_files_per_trigger)
     males = cleaned_columns(persons, ["CRASH_ID", "PRSN_GNDR_ID", "DEATH_CNT"], filled_row_can_match=False)

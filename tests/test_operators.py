@@ -50,7 +50,7 @@ def test_pair_counts_empty_is_zero(spark):
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d", "e", "f"]), st.integers(0, 4)), max_size=25))
 def test_top_k_and_rank_slice_match_sorted_python(spark, rows):
-    df = spark.createDataFrame(rows, "label string, n bigint") if rows else spark.createDataFrame([], "label string, n bigint")
+    df = spark.createDataFrame(rows or [], "label string, n bigint")
     counts = df.groupBy("label").agg(F.sum("n").alias("total"))
     ordered = sorted(((r["label"], r["total"]) for r in counts.collect()), key=lambda t: (-t[1], t[0]))
     assert [tuple(r) for r in top_k(counts, "total", 3, "label").collect()] == ordered[:3]
@@ -58,7 +58,8 @@ def test_top_k_and_rank_slice_match_sorted_python(spark, rows):
 
 
 def test_top_per_group_keeps_exactly_n_on_ties(spark):
-    df = spark.createDataFrame([("g", "b", 2), ("g", "a", 2), ("g", "c", 2), ("h", "z", 1)], "g string, x string, n bigint")
+    rows = [("g", "b", 2), ("g", "a", 2), ("g", "c", 2), ("h", "z", 1)]
+    df = spark.createDataFrame(rows, "g string, x string, n bigint")
     got = sorted(tuple(r) for r in top_per_group(df, "g", "n", "x", n=2, position="place").collect())
     assert got == [("g", "a", 2, 1), ("g", "b", 2, 2), ("h", "z", 1, 1)]
 

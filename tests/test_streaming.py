@@ -91,8 +91,8 @@ def test_compaction_keeps_current_values_and_later_updates_win(spark, tmp_path):
 def test_hit_and_run_pairs_against_stored_persons(spark, tmp_path):
     landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "checkpoint")
     names = schema.column_names("primary_persons")
-    people = [dict(zip(names, [None] * len(names)), CRASH_ID=c, DRVR_LIC_TYPE_ID=t)
-              for c, t in [(1, "DRIVER LICENSE"), (1, "COMMERCIAL DRIVER LIC."), (1, "UNLICENSED"), (2, "DRIVER LICENSE")]]
+    licences = [(1, "DRIVER LICENSE"), (1, "COMMERCIAL DRIVER LIC."), (1, "UNLICENSED"), (2, "DRIVER LICENSE")]
+    people = [dict(zip(names, [None] * len(names)), CRASH_ID=c, DRVR_LIC_TYPE_ID=t) for c, t in licences]
     persons = spark.createDataFrame([tuple(p[n] for n in names) for p in people], schema.struct_of("primary_persons"))
     _land(_units(spark, [{"CRASH_ID": 1, "VEH_HNR_FL": "Y"}, {"CRASH_ID": 2, "VEH_HNR_FL": "y"}]), landing)
     jobs.running_hit_and_run_pairs(spark, landing, persons, sink, ckpt).awaitTermination()

@@ -1,13 +1,13 @@
-"""Connected components of a bipartite graph, by iterated minimum-label propagation.
+"""Connected components of a bipartite graph, by merging clusters.
 
-Nodes are linked through shared items (crashes through shared VINs). Every node starts with its own id as
-label; each round gives every item the smallest label of its nodes and every node the smallest label of its
-items, then lets each node jump to the label of its label (pointer jumping), which roughly halves the
-remaining distance. Labels only decrease and the smallest id of a component spreads over all of it, so when a
-round changes nothing each node carries the smallest id of its component.
+Nodes are linked through shared items (crashes through shared VINs). Every node starts as a cluster of its own, labelled
+with its id. In each round every cluster takes the smallest label that it shares an item with, then the label which that
+one takes, and so on for a few steps. The links are then rewritten between the merged clusters, and items that lie within
+one cluster are dropped. Clusters merge whole, so the rounds grow with the logarithm of the longest chain, whatever the
+order of ids along it. When no link is left, each node carries the smallest id of its component.
 
-Every round is a few joins and aggregations; partial aggregation combines hot items and nodes before the
-shuffle. The labels are checkpointed each round, which cuts the lineage and keeps the plans small.
+Partial aggregation combines hot items and clusters before each shuffle. What a round keeps is checkpointed, which cuts
+the lineage and keeps the plans small.
 """
 
 from __future__ import annotations
@@ -17,29 +17,26 @@ from pyspark.sql import functions as F
 
 from crashlens.session import checkpoint_dir
 
+JUMPS = 2
 
-def min_label_components(edges: DataFrame, node: str, item: str, max_rounds: int = 100) -> DataFrame:
-    """Label every node of ``edges`` (distinct node-item pairs) with the smallest node id of its component.
+
+def min_label_components(edges: DataFrame, node: str, item: str) -> DataFrame:
+    """Label every node of ``edges`` (node-item pairs) with the smallest node id of its component.
 
     Returns columns ``node`` and ``component``.
     """
     checkpoint_dir(edges.sparkSession)
-    edges = edges.select(node, item).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        item_min = edges.join(labels, on=node).groupBy(item).agg(F.min("label").alias("item_label"))
-        node_min = edges.join(item_min, on=item).groupBy(node).agg(F.min("item_label").alias("hop"))
-        parents = labels.select(F.col(node).alias("_parent"), F.col("label").alias("parent_label"))
-        jumped = (
-            node_min.join(parents, node_min["hop"] == parents["_parent"], "left")
-            .select(node, F.least("hop", F.coalesce("parent_label", "hop")).alias("new_label"))
-        )
-        merged = labels.join(jumped, on=node).select(node, F.least("label", "new_label").alias("label"))
-        merged = merged.checkpoint()
-        changed = merged.join(labels.withColumnRenamed("label", "old"), on=node).where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = merged
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge within {max_rounds} rounds")
+    links = edges.select(F.col(node).alias("label"), F.col(item).alias("item")).distinct().checkpoint()
+    labels = links.select(F.col("label").alias("node"), "label").distinct()
+    while True:
+        lowest = links.groupBy("item").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        links = links.join(lowest.select("item", "low"), "item").checkpoint()
+        if links.isEmpty():
+            return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+        step = links.groupBy("label").agg(F.min("low").alias("next")).checkpoint()
+        for _ in range(JUMPS):
+            onward = step.toDF("next", "after")
+            step = step.join(onward, "next", "left").select("label", F.coalesce("after", "next").alias("next"))
+        step = step.checkpoint()
+        labels = labels.join(step, "label", "left").select("node", F.coalesce("next", "label").alias("label")).checkpoint()
+        links = links.join(step, "label").select(F.col("next").alias("label"), "item").distinct()

@@ -27,7 +27,7 @@ from crashlens.operators.components import min_label_components
 SHINGLE = 5
 SLOTS, PARTS = 1 << 18, 16  # rarity is counted by hashed shingle, so the table never grows
 BANDS, PICKS = 12, 3
-HUBS = (1, 4, 16)
+HUBS = (2, 16)
 
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True

@@ -4,9 +4,10 @@ A text is its five-word shingles, each with a weight: how often it occurs times
 that two texts agree on a pick with a probability equal to their weighted Jaccard similarity. A few picks together form a
 band, and texts that agree on a whole band are compared exactly.
 
-Texts that agree on a band are not all compared with each other. Some are compared with all the rest first; links that
-verify merge texts into classes, and only texts still in different classes are compared further. The last step compares
-all that are left, so no link between classes is missed, however large a group is.
+Texts that agree on a band are not all compared with each other. The most central ones are compared with the rest first;
+links that verify merge texts into classes, and only texts still in different classes are compared further. The last step
+compares all that are left, block by block, so that no link between classes is missed. Its work grows with the square of
+the number of texts that resemble a large group without being linked to it.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from crashlens.llm.common import SpanHasher, byte_hasher, mix, slices, stored
 from crashlens.llm.exact import filter_of, mark_possible, without
@@ -26,8 +27,9 @@ from crashlens.operators.components import min_label_components
 
 SHINGLE = 5
 SLOTS, PARTS = 1 << 18, 16  # rarity is counted by hashed shingle, so the table never grows
-BANDS, PICKS = 12, 3
-HUBS = (2, 16)
+PICKS, BANDS, PICKS_A_BAND = 36, 32, 6  # texts of similarity 0.8 agree on a band in 99 of 100 cases, of 0.5 in 1 of 3
+HUBS = (1, 2)
+BLOCK_TEXTS = 1000
 
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -36,6 +38,7 @@ _rng = np.random.default_rng(11)
 _STEP = _rng.gamma(2, 1, 1 << 16).astype(np.float32)
 _LOG_C = np.log(_rng.gamma(2, 1, 1 << 16)).astype(np.float32)
 _SHIFT = _rng.random(1 << 16).astype(np.float32)
+_OF_BAND = np.argsort(_rng.random((BANDS, PICKS)), axis=1)[:, :PICKS_A_BAND]  # bands share picks, which saves drawing more
 
 
 def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,8 +108,8 @@ def bands(texts: list[str], weights: np.ndarray) -> list[np.ndarray]:
             continue
         log_weight = np.log(weights)[slots % SLOTS]
         first = (np.cumsum(counts) - counts)[counts > 0]
-        band = np.zeros((len(first), BANDS), np.uint64)
-        for k in range(BANDS * PICKS):
+        picks = np.zeros((len(first), PICKS), np.uint64)
+        for k in range(PICKS):
             at = (keys * np.uint64(2 * (k * 0x5851F42D4C957F2D % (1 << 62)) + 1) >> np.uint64(48)).astype(np.int64)
             step, shift = _STEP[at], _SHIFT[at]
             level = np.floor(log_weight / step + shift)
@@ -115,8 +118,10 @@ def bands(texts: list[str], weights: np.ndarray) -> list[np.ndarray]:
             bits = value.view(np.int32).astype(np.int64)
             bits ^= (bits >> 63) & 0x7FFFFFFF
             name = (keys + level.astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) & np.uint64(0xFFFFFFFF)
-            pick = np.minimum.reduceat((bits << 32) | name.astype(np.int64), first) & 0xFFFFFFFF
-            band[:, k // PICKS] = mix(band[:, k // PICKS] + pick.astype(np.uint64) + np.uint64(k + 1))
+            picks[:, k] = np.minimum.reduceat((bits << 32) | name.astype(np.int64), first) & 0xFFFFFFFF
+        band = np.tile(np.arange(BANDS, dtype=np.uint64), (len(first), 1))
+        for k in range(PICKS_A_BAND):
+            band = mix(band + mix(picks[:, _OF_BAND[:, k]] + np.uint64(k)))
         for i, row in zip(np.flatnonzero(counts).tolist(), band.view(np.int64)):
             out[a + i] = row
     return out
@@ -163,15 +168,14 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     # Equal texts count once from here on.
     members = signs.select("content", F.explode("bands").alias("band")).distinct()
     full = members.groupBy("band").count().where("count > 1").select("band")
-    members = stored(members.join(full, "band"), "near-copies")
+    members = members.join(full, "band")
+    # Texts that share many bands lie in the middle of their group and come first.
+    weight = members.join(members.groupBy("band").count(), "band").groupBy("content").agg(F.sum("count").alias("weight"))
+    members = stored(members.join(weight, "content"), "near-copies")
     wanted = stored(filter_of(members.select(F.col("content").alias("digest")).distinct()), "near-copies")
     compared = mark_possible(texts.select(content.alias("content"), "text"), "content", wanted, "possible")
     compared = stored(compared.where("possible").groupBy("content").agg(F.first("text").alias("text")), "near-copies")
 
-    @F.pandas_udf("double")
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(similarities(a.tolist(), b.tolist(), shared.value))
-
     classes = links = tested = None
     for hubs in (*HUBS, None):
         pairs = _pairs(members, classes, hubs)
@@ -181,8 +185,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
         if pairs.isEmpty():
             continue
         tested = pairs if tested is None else tested.unionByName(pairs)
-        found = pairs.join(compared.toDF("a", "text_a"), "a").join(compared.toDF("b", "text_b"), "b")
-        found = stored(found.where(alike("text_a", "text_b") >= similarity).select("a", "b"), "near-copies")
+        found = stored(_linked(pairs, compared, shared, similarity, in_blocks=hubs is None), "near-copies")
         links = found if links is None else links.unionByName(found)
         both = links.select(F.explode(F.array("a", "b")).alias("content"), F.col("a").alias("through"))
         classes = min_label_components(both, "content", "through")
@@ -194,17 +197,43 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
         F.col("id").alias(id_col), "class_id", "class_size", F.col("id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
+def _linked(pairs: DataFrame, texts: DataFrame, weights: Broadcast, least: float, in_blocks: bool) -> DataFrame:
+    """The pairs (a, b) whose texts are similar enough.
+
+    In blocks, a text travels once to each block of pairs that needs it instead of once a pair.
+    """
+    if not in_blocks:
+        @F.pandas_udf("double")
+        def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+            return pd.Series(similarities(a.tolist(), b.tolist(), weights.value))
+
+        both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        return both.where(alike("text_a", "text_b") >= least).select("a", "b")
+
+    def compared(table: pa.Table, own: pa.Table) -> pa.Table:
+        text = dict(zip(own.column("content").to_pylist(), own.column("text").to_pylist()))
+        a, b = ([text[x] for x in table.column(c).to_pylist()] for c in "ab")
+        return table.select(["a", "b"]).filter(pa.array(similarities(a, b, weights.value) >= least))
+
+    n = max(1, texts.count() // BLOCK_TEXTS)
+    block = lambda c: F.pmod(F.xxhash64(c), F.lit(n))
+    pairs = pairs.select(block("a").alias("i"), block("b").alias("j"), "a", "b")
+    needed = pairs.select("i", "j", F.explode(F.array("a", "b")).alias("content")).distinct().join(texts, "content")
+    needed = needed.toDF("content", "own_i", "own_j", "text")
+    return pairs.groupBy("i", "j").cogroup(needed.groupBy("own_i", "own_j")).applyInArrow(compared, "a binary, b binary")
+
+
 def _pairs(members: DataFrame, classes: DataFrame | None, hubs: int | None) -> DataFrame:
     """Pairs (a, b) of texts that share a band but no class: those with one of the band's first ``hubs`` texts, or all."""
     if classes is None:
         members = members.withColumn("class", F.col("content"))
     else:
-        members = members.join(classes, "content", "left").select("band", "content", F.coalesce("component", "content").alias("class"))
+        members = members.join(classes, "content", "left").select("band", "content", "weight", F.coalesce("component", "content").alias("class"))
     span = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     members = members.join(span.select("band"), "band")
     first = members
     if hubs:
-        order = Window.partitionBy("band").orderBy("content")
+        order = Window.partitionBy("band").orderBy(F.desc("weight"), "content")
         first = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs)
     first = first.select("band", F.col("content").alias("hub"), F.col("class").alias("hub_class"))
     pairs = members.join(first, "band").where("class != hub_class")

@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the input tables")
     run.add_argument("--stage", default=None, help="folder for the cleaned copies (default: <output>/_staged)")
     run.add_argument("--reuse-staged", action="store_true", help="use existing cleaned copies instead of re-staging")
+    run.add_argument("--file", action="append", default=[], metavar="TABLE=NAME", help="file name of a table called otherwise")
     show = commands.add_parser("show", help="print the result of one analysis")
     show.add_argument("analysis", help="name of a job in crashlens.jobs, for example speeding_makes")
     show.add_argument("--input", required=True)
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("crashlens").getOrCreate()
     if args.command == "report":
         config = ReportConfig(input_base=args.input, output_root=args.output, input_format=args.format,
-                              stage_root=args.stage, reuse_staged=args.reuse_staged)
+                              stage_root=args.stage, reuse_staged=args.reuse_staged, files=dict(x.split("=", 1) for x in args.file))
         run_report(spark, config).orderBy("analysis").show(truncate=False)
     elif args.command == "plan":
         getattr(jobs, args.analysis)(spark, args.input).explain("formatted")

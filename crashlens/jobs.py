@@ -227,8 +227,8 @@ def _validate_and_quarantine(spark: SparkSession, checked: DataFrame, table: str
     """Write the validated rows (clean and quarantined partitions) and return what was written, valid rows with
     empty reasons."""
     path = quality.write_validated(checked, out or work_dir(spark, f"validated/{table}"))
-    clean = quality.read_validated(spark, path, "clean").withColumn("reasons", F.array().cast("array<string>"))
-    return clean.unionByName(quality.read_validated(spark, path, "quarantine"))
+    clean = quality.read_validated(checked, path, "clean").withColumn("reasons", F.array().cast("array<string>"))
+    return clean.unionByName(quality.read_validated(checked, path, "quarantine"))
 
 
 def validate_and_quarantine_persons(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

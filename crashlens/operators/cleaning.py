@@ -13,7 +13,7 @@ reads only the selected columns.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -67,9 +67,8 @@ def clean(df: DataFrame) -> DataFrame:
     return fill_missing(drop_empty_rows(df))
 
 
-def clean_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Clean every table of a catalog; the input mapping is left unchanged."""
-    return {name: clean(df) for name, df in tables.items()}
+#: Filled in nearly every row of the tables that have it, so that looking at it first leaves few rows undecided.
+DENSE_COLUMN = "UNIT_NBR"
 
 
 def cleaned_columns(df: DataFrame, columns: Iterable[str], filled_row_can_match: bool = True) -> DataFrame:
@@ -83,12 +82,13 @@ def cleaned_columns(df: DataFrame, columns: Iterable[str], filled_row_can_match:
     columns = list(columns)
     if not filled_row_can_match:
         return fill_missing(df, columns)
-    others = [c for c in df.columns if c not in set(columns)]
+    tested = [*columns, *({DENSE_COLUMN} & set(df.columns) - set(columns))]
+    others = [c for c in df.columns if c not in set(tested)]
     if not others:
         return fill_missing(drop_empty_rows(df), columns)
-    # A row is all-null only if its selected columns are all null, so rows with a value there are kept on
-    # the selected columns alone; the other columns are read just for rows whose selected columns are all
-    # null, which the pushed-down IsNull filters let Parquet skip wherever a selected column has no nulls.
-    with_value = df.where(not_all_null(columns)).select(*columns)
-    only_elsewhere = df.where(all_null(columns) & not_all_null(others)).select(*columns)
+    # A row is all-null only if its tested columns are all null, so rows with a value there are kept on those
+    # alone; the other columns are read just for rows whose tested columns are all null, which the pushed-down
+    # IsNull filters let Parquet skip wherever a tested column has no nulls.
+    with_value = df.where(not_all_null(tested)).select(*columns)
+    only_elsewhere = df.where(all_null(tested) & not_all_null(others)).select(*columns)
     return fill_missing(with_value.unionByName(only_elsewhere))

@@ -3,8 +3,8 @@
 Cleaning needs every column of a row (the all-null test), so a report that cleaned inside each analysis
 would read every table in full ten times over. The run instead cleans each table once, stages the cleaned
 copy as Parquet and runs all ten analyses on the staged copies, where column pruning and filter pushdown
-work again. Every write is a new version (:mod:`crashlens.sources.versioned`), so a run stopped halfway
-leaves the previous results readable and a rerun rewrites all outputs.
+work again. Staged copies are new versions (:mod:`crashlens.sources.versioned`), and each run reads exactly
+those it staged. Results replace what their folders held before.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from crashlens import schema
 from crashlens.operators.cleaning import clean, not_all_null
 from crashlens.plans import report
 from crashlens.sources import versioned
-from crashlens.sources.sinks import CSV_WRITE_OPTIONS
+from crashlens.sources.sinks import write_csv
 from crashlens.sources.tables import read_tables
 
 
@@ -65,6 +65,13 @@ def read_staged(spark: SparkSession, root: str, names=schema.TABLE_NAMES) -> dic
     return {name: versioned.read_latest(spark, f"{root}/{name}") for name in names}
 
 
+def staged_together(spark: SparkSession, root: str, names=schema.TABLE_NAMES) -> dict[str, str] | None:
+    """The paths of the newest staged copies that one run made of all tables, or None."""
+    runs = [{path.rpartition("/")[2] for path in versioned.committed_runs(spark, f"{root}/{name}")} for name in names]
+    common = set.intersection(*runs)
+    return {name: f"{root}/{name}/{max(common)}" for name in names} if common else None
+
+
 def load_and_clean_tables(spark: SparkSession, base: str, stage_root: str, fmt: str = "parquet") -> DataFrame:
     """Load the six tables, stage their cleaned copies under ``stage_root`` and return the cleaning figures."""
     tables = read_tables(spark, base, fmt=fmt)
@@ -94,9 +101,9 @@ ANALYSES: dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]] = {
 class ReportConfig:
     """Where a report run reads and writes.
 
-    ``input_base`` holds ``<table>.<input_format>`` for the six tables; ``output_root`` gets one folder per
+    ``input_base`` holds ``<table>.<input_format>`` for the six tables, or the file that ``files`` names; ``output_root`` gets one folder per
     analysis; ``stage_root`` keeps the cleaned copies (by default ``<output_root>/_staged``). With
-    ``reuse_staged`` the newest staged copies are used as they are when every table has one (for instance
+    ``reuse_staged`` the newest copies that one run staged of all tables are used as they are (for instance
     after :func:`load_and_clean_tables`), which saves rewriting the whole extract; otherwise the run cleans
     and stages every table itself.
     """
@@ -107,6 +114,7 @@ class ReportConfig:
     stage_root: str | None = None
     csv_options: dict[str, str] = field(default_factory=dict)
     reuse_staged: bool = False
+    files: dict[str, str] = field(default_factory=dict)
 
 
 def run_report(spark: SparkSession, config: ReportConfig) -> DataFrame:
@@ -117,29 +125,30 @@ def run_report(spark: SparkSession, config: ReportConfig) -> DataFrame:
     """
     run = versioned.run_name()
     stage_root = config.stage_root or f"{config.output_root.rstrip('/')}/_staged"
-    have_all = all(versioned.latest(spark, f"{stage_root}/{name}") for name in schema.TABLE_NAMES)
-    if not (config.reuse_staged and have_all):
-        stage_clean_tables(read_tables(spark, config.input_base, fmt=config.input_format), stage_root, run=run)
-    staged = read_staged(spark, stage_root)
-    options = {**CSV_WRITE_OPTIONS, **config.csv_options}
+    paths = staged_together(spark, stage_root) if config.reuse_staged else None
+    if paths is None:
+        tables = read_tables(spark, config.input_base, fmt=config.input_format, files=config.files)
+        paths = stage_clean_tables(tables, stage_root, run=run)
+    staged = {name: spark.read.parquet(path) for name, path in paths.items()}
 
     def write(name: str) -> str:
         target = f"{config.output_root.rstrip('/')}/{name}"
-        return versioned.write_version(ANALYSES[name](staged), target, fmt="csv", run=run, **options)
+        write_csv(ANALYSES[name](staged), target, **config.csv_options)
+        return target
 
     names = list(ANALYSES)
-    paths = _run_all([lambda name=name: write(name) for name in names])
+    written = _run_all([lambda name=name: write(name) for name in names])
     counts = [
         spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("analysis"), "rows")
-        for name, path in zip(names, paths)
+        for name, path in zip(names, written)
     ]
     return reduce(DataFrame.unionByName, counts)
 
 
 def read_report_result(spark: SparkSession, output_root: str, name: str) -> DataFrame:
-    """The newest written result of one analysis, as text columns."""
-    return versioned.read_latest(spark, f"{output_root.rstrip('/')}/{name}", fmt="csv", header="true")
+    """The written result of one analysis, as text columns."""
+    return spark.read.option("header", True).csv(f"{output_root.rstrip('/')}/{name}")
 
 
 def _clean_stats_sql() -> str:

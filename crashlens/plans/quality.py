@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +17,7 @@ from pyspark.sql import types as T
 from crashlens import schema
 from crashlens.functions.labels import folded, is_blank
 from crashlens.operators.components import min_label_components
-from crashlens.operators.dedup import keys_present
-from crashlens.session import checkpoint_dir
+from crashlens.operators.dedup import keys_present, row_digest
 from crashlens.sources import versioned
 
 CRASH = "CRASH_ID"
@@ -40,7 +38,7 @@ def duplicate_rows_by_table(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def one(name: str, df: DataFrame) -> DataFrame:
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        groups = df.select(row_digest(df).alias("row")).groupBy("row").agg(F.count(F.lit(1)).alias("n"))
         stats = groups.agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
@@ -109,7 +107,7 @@ GROUP BY UNIT_DESC_ID
 def persons_without_vehicle(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Distinct person rows whose (crash, unit) matches no vehicle row, or whose crash or unit is null."""
     vehicles = units.where(keys_present(VEHICLE)).select(*VEHICLE).distinct()
-    return persons.distinct().join(vehicles, on=VEHICLE, how="left_anti").select(*persons.columns)
+    return persons.join(vehicles, on=VEHICLE, how="left_anti").select(*persons.columns).distinct()
 
 
 PERSONS_WITHOUT_VEHICLE_SQL = """
@@ -230,40 +228,22 @@ def _negative_count() -> Column:
     return reduce(lambda a, b: a | b, [F.coalesce(F.col(c) < 0, F.lit(False)) for c in schema.COUNT_COLUMNS])
 
 
-def _reads_files_only(df: DataFrame) -> bool:
-    """True when ``df`` is a plain scan of files, whose split into partitions and row order are fixed."""
-    try:
-        df.select(F.col("_metadata.row_index")).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def _with_row_id(df: DataFrame) -> DataFrame:
-    """``df`` with a unique ``_row_id`` that stays the same if a task is recomputed.
-
-    The id encodes the partition and the position in it. A scan of files reproduces both exactly, so its ids
-    are stable as they are; any other DataFrame is checkpointed after its ids are drawn.
-    """
-    tagged = df.withColumn("_row_id", F.monotonically_increasing_id())
-    if _reads_files_only(df):
-        return tagged
-    checkpoint_dir(df.sparkSession)
-    return tagged.checkpoint(eager=True)
+MOST_COPIES_AT_ONCE = 10_000
 
 
 def _with_repeat_flag(df: DataFrame) -> DataFrame:
     """Mark every copy of a row but one as a repeat (``_repeat``).
 
-    The smallest id of each group of equal rows is found by a hash aggregation (partial, so a hot group of
-    copies is combined before the shuffle) and joined back on the id, which is unique: no join key can be
-    skewed, however many copies a row has.
+    Equal rows are interchangeable, so they are counted and written out again as often as they came, all but one
+    marked. Counting combines the copies before the shuffle. Many copies are written out in steps, so that no
+    array holds them all.
     """
-    cols = df.columns
-    tagged = _with_row_id(df)
-    firsts = tagged.groupBy(*cols).agg(F.min("_row_id").alias("_row_id")).select("_row_id", F.lit(False).alias("_repeat"))
-    joined = tagged.join(firsts, on="_row_id", how="left")
-    return joined.select(*cols, F.coalesce(F.col("_repeat"), F.lit(True)).alias("_repeat"))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    size = F.lit(MOST_COPIES_AT_ONCE)
+    steps = counted.withColumn("_step", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / size))))
+    last = F.least("_copies", (F.col("_step") + 1) * size) - 1
+    copies = steps.withColumn("_copy", F.explode(F.sequence(F.col("_step") * size, last)))
+    return copies.select(*df.columns, (F.col("_copy") > 0).alias("_repeat"))
 
 
 def _with_reasons(df: DataFrame, checks: list[Column]) -> DataFrame:
@@ -320,9 +300,10 @@ def write_validated(checked: DataFrame, out: str) -> str:
     return versioned.write_version(checked.select("*", status), out, partition_by=["status"])
 
 
-def read_validated(spark: SparkSession, path: str, status: str) -> DataFrame:
-    """The clean or the quarantined rows of a written validation (``status`` 'clean' or 'quarantine')."""
-    rows = spark.read.parquet(path).where(F.col("status") == status).drop("status")
+def read_validated(checked: DataFrame, path: str, status: str) -> DataFrame:
+    """The clean or the quarantined rows (``status`` 'clean' or 'quarantine') of ``checked`` as written to ``path``."""
+    known = checked.select("*", F.lit(status).alias("status")).schema  # an empty table leaves no file to tell it
+    rows = checked.sparkSession.read.schema(known).parquet(path).where(F.col("status") == status).drop("status")
     return rows.drop("reasons") if status == "clean" else rows
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.sources import versioned
+from crashlens.sources.sinks import write_folder
 
 
 def replace_crashes(stored: DataFrame, extract: DataFrame, key: str = "CRASH_ID") -> DataFrame:
@@ -21,11 +21,9 @@ def replace_crashes(stored: DataFrame, extract: DataFrame, key: str = "CRASH_ID"
     return kept.unionByName(extract.select(*stored.columns))
 
 
-def upsert_crashes(spark: SparkSession, root: str, extract: DataFrame, key: str = "CRASH_ID") -> str:
-    """Merge ``extract`` into the stored table under ``root`` and write the result as its new version.
+def upsert_crashes(spark: SparkSession, path: str, extract: DataFrame, key: str = "CRASH_ID") -> None:
+    """Merge ``extract`` into the Parquet table at ``path``, which then holds the merged rows only.
 
-    The current version is read and the merged table written next to it; until the write commits, readers
-    keep seeing the previous version, so a rerun after a stop starts again from the same stored table.
+    The merged table is written completely before it takes the stored one's place.
     """
-    stored = versioned.read_latest(spark, root)
-    return versioned.write_version(replace_crashes(stored, extract, key), root)
+    write_folder(replace_crashes(spark.read.parquet(path), extract, key), path)

@@ -1,18 +1,46 @@
-"""Writers for results and staged tables.
+"""Writers for results and tables that replace what a folder held before.
 
-Writers never replace an existing folder; tables that are rewritten use new versions
-(:mod:`crashlens.sources.versioned`).
+Nothing is deleted. The new files are written completely to a hidden folder first. Then the old ones move to another
+hidden folder beside them and the new ones take their place, so that a plain read of the folder gives the new rows only.
+Old files stay until a retention policy outside these jobs removes them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from crashlens.sources.versioned import run_name
+
 # Header row, and values written as they are: Spark trims surrounding spaces unless told not to.
 CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DONE = "_SUCCESS"
 
 
-def write_csv(df: DataFrame, path: str, **options) -> None:
-    """Write a new folder of CSV parts with a header row, keeping the spaces around values."""
-    df.write.mode("errorifexists").options(**{**CSV_WRITE_OPTIONS, **options}).csv(path)
+def write_folder(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
+    """Make ``df`` the content of the folder ``path``. ``df`` may read that folder itself.
+
+    If the job stops while files change places, the folder has no ``_SUCCESS`` marker, and all files are still in it or
+    in its hidden folders ``_new-...`` and ``_old-...``; writing again completes the replacement.
+    """
+    stamp = run_name().partition("=")[2]
+    new, old = f"{path.rstrip('/')}/_new-{stamp}", f"{path.rstrip('/')}/_old-{stamp}"
+    df.write.format(fmt).options(**options).save(new)
+    spark = df.sparkSession
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = at(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def move(source: str, target: str) -> None:
+        names = [s.getPath().getName() for s in fs.listStatus(at(source))]
+        fs.mkdirs(at(target))
+        # The marker leaves first and arrives last.
+        for name in sorted((n for n in names if n == DONE or n[0] not in "_."), key=lambda n: (n == DONE) == (target != old)):
+            if not fs.rename(at(source, name), at(target, name)):
+                raise OSError(f"can't move {source}/{name} to {target}")
 
+    move(path, old)
+    move(new, path)
+
+
+def write_csv(df: DataFrame, path: str, **options) -> None:
+    """Make ``df`` the content of a folder of CSV parts with a header row, keeping the spaces around values."""
+    write_folder(df, path, "csv", **{**CSV_WRITE_OPTIONS, **options})

@@ -19,12 +19,12 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet", file: str | None = None) -> DataFrame:
     """Read one table by name from a base location.
 
     Parquet keeps its own schema; CSV files are read with the table's declared types (no inference pass).
     """
-    path = table_path(base, name, fmt)
+    path = f"{base.rstrip('/')}/{file}" if file else table_path(base, name, fmt)
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
@@ -33,10 +33,14 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
 
 
 def read_tables(
-    spark: SparkSession, base: str, names: Iterable[str] = schema.TABLE_NAMES, fmt: str = "parquet"
+    spark: SparkSession, base: str, names: Iterable[str] = schema.TABLE_NAMES, fmt: str = "parquet",
+    files: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Load every named table under one base location, keyed by its name."""
-    return {name: read_table(spark, base, name, fmt) for name in names}
+    """Load every named table under one base location, keyed by its name.
+
+    ``files`` is a manifest: it gives the file names of tables that are not called ``<name>.<fmt>``.
+    """
+    return {name: read_table(spark, base, name, fmt, (files or {}).get(name)) for name in names}
 
 
 def declared_types(table: str) -> dict[str, T.DataType]:

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlens import schema
 from crashlens.functions.predicates import contains_any_case, contains_text
 from crashlens.operators.cleaning import clean, cleaned_columns
+from crashlens.operators.dedup import row_digest
 from crashlens.sources import versioned
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -142,11 +143,12 @@ def dedup_units(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                 fmt: str = "parquet") -> StreamingQuery:
     """Append the first copy of every distinct vehicle row, however far apart its copies arrive.
 
-    The rows seen so far are kept in the state store, which grows with the number of distinct rows; on large
-    streams run it with the RocksDB state store provider.
+    The state store keeps a 32-byte digest of every row seen and grows with their number; on large streams run it
+    with the RocksDB state store provider.
     """
     units = arriving(spark, landing, "units", fmt, max_files_per_trigger)
-    return _append_rows(units.dropDuplicates(), sink, checkpoint, trigger, "dedup_units")
+    first = units.withColumn("_row", row_digest(units)).dropDuplicates(["_row"]).drop("_row")
+    return _append_rows(first, sink, checkpoint, trigger, "dedup_units")
 
 
 # --- running aggregates -------------------------------------------------------------------------------

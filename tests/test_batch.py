@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crashlens import jobs
 from crashlens.plans import batch, report
 from crashlens.sources import versioned
-from crashlens.sources.sinks import write_csv
+from crashlens.sources.sinks import write_csv, write_folder
 from crashlens.sources.tables import declared_types, read_csv_inferred, read_csv_typed, read_tables
 
 
@@ -40,15 +40,21 @@ def test_report_writes_every_analysis_as_its_rows(spark, odd, report_run):
         assert counts[name] == direct.count()
 
 
-def test_rerun_adds_a_version_and_keeps_the_previous_one(spark, odd, report_run):
+def test_rerun_replaces_the_earlier_output(spark, odd, report_run):
     root, _ = report_run
-    before = versioned.committed_runs(spark, f"{root}/speeding_makes")
     batch.run_report(spark, batch.ReportConfig(input_base=odd, output_root=root)).collect()
-    after = versioned.committed_runs(spark, f"{root}/speeding_makes")
-    assert len(after) == len(before) + 1 and set(before) < set(after)
-    newest = batch.read_report_result(spark, root, "speeding_makes")
-    oldest = spark.read.option("header", True).csv(before[0])
-    assert sorted(map(tuple, newest.collect())) == sorted(map(tuple, oldest.collect()))
+    for name in batch.ANALYSES:
+        direct = getattr(jobs, name)(spark, odd)
+        plain = spark.read.option("header", True).csv(f"{root}/{name}")
+        assert plain.columns == direct.columns and _as_text(plain.collect()) == _as_text(direct.collect()), name
+
+
+def test_a_folder_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(10).write.parquet(path)
+    for expected in (5, 3):
+        write_folder(spark.read.parquet(path).where(f"id < {expected}"), path)
+        assert spark.read.parquet(path).count() == expected
 
 
 def test_staged_copies_are_clean(spark, odd, report_run):
@@ -87,8 +93,9 @@ def test_report_counts_match_direct_results(spark, sf0001, tmp_path):
 def test_report_from_csv_input_equals_parquet_input(spark, sf0001, tmp_path):
     csv_base = str(tmp_path / "csv")
     for name, df in read_tables(spark, sf0001).items():
-        write_csv(df, f"{csv_base}/{name}.csv")
-    from_csv = batch.run_report(spark, batch.ReportConfig(csv_base, str(tmp_path / "a"), input_format="csv"))
+        write_csv(df, f"{csv_base}/{'restrict' if name == 'restrictions' else name}.csv")
+    config = batch.ReportConfig(csv_base, str(tmp_path / "a"), input_format="csv", files={"restrictions": "restrict.csv"})
+    from_csv = batch.run_report(spark, config)
     from_parquet = batch.run_report(spark, batch.ReportConfig(sf0001, str(tmp_path / "b")))
     assert sorted(map(tuple, from_csv.collect())) == sorted(map(tuple, from_parquet.collect()))
     for name in batch.ANALYSES:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from crashlens.__main__ import main
-from crashlens.sources import versioned
 
 
 def test_show_prints_an_analysis(spark, sf0001, capsys):
@@ -16,4 +15,4 @@ def test_report_writes_every_result(spark, sf0001, tmp_path, capsys):
     main(["report", "--input", sf0001, "--output", out])
     printed = capsys.readouterr().out
     assert "speeding_makes" in printed and "male_fatality_crashes" in printed
-    assert versioned.latest(spark, f"{out}/speeding_makes") is not None
+    assert spark.read.option("header", True).csv(f"{out}/speeding_makes").count() > 0

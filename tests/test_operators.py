@@ -104,6 +104,8 @@ def test_components_match_union_find(spark):
     rng = random.Random(11)
     # A long chain (needs many propagation steps) plus random links.
     edges = [(i, f"v{i}") for i in range(1, 40)] + [(i + 1, f"v{i}") for i in range(1, 40)]
+    chain = rng.sample(range(1000, 1400), 400)  # ids in no order along the chain
+    edges += [(x, f"c{i}") for i, pair in enumerate(zip(chain, chain[1:])) for x in pair]
     edges += [(rng.randint(100, 160), f"w{rng.randint(0, 30)}") for _ in range(60)]
     df = spark.createDataFrame(edges, "node bigint, item string")
     got = {r["node"]: r["component"] for r in min_label_components(df, "node", "item").collect()}

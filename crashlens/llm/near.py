@@ -5,9 +5,10 @@ that two texts agree on a pick with a probability equal to their weighted Jaccar
 band, and texts that agree on a whole band are compared exactly.
 
 Texts that agree on a band are not all compared with each other. The most central ones are compared with the rest first;
-links that verify merge texts into classes, and only texts still in different classes are compared further. The last step
-compares all that are left, block by block, so that no link between classes is missed. Its work grows with the square of
-the number of texts that resemble a large group without being linked to it.
+links that verify merge texts into classes, and only texts still in different classes go on. A text can have no more in
+common with another than the shingles that any other text still open has too. That bounds the similarity of a pair, and
+only pairs whose bound reaches the threshold are compared, block by block. So texts that were each edited in their own
+way part without being compared, and no link between classes is missed.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.llm.chunks import KEY_ROWS, in_chunks, key_rows, member, repeated_within, shared_keys, unpack
 from crashlens.llm.common import SpanHasher, byte_hasher, mix, slices, stored
 from crashlens.llm.exact import filter_of, mark_possible, without
 from crashlens.operators.components import min_label_components
@@ -29,7 +31,8 @@ SHINGLE = 5
 SLOTS, PARTS = 1 << 18, 16  # rarity is counted by hashed shingle, so the table never grows
 PICKS, BANDS, PICKS_A_BAND = 36, 32, 6  # texts of similarity 0.8 agree on a band in 99 of 100 cases, of 0.5 in 1 of 3
 HUBS = (1, 2)
-BLOCK_TEXTS = 1000
+BLOCK_TEXTS = 500
+ROUNDING = 1e-6  # of sums of weights, relative
 
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -178,7 +181,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
 
     classes = links = tested = None
     for hubs in (*HUBS, None):
-        pairs = _pairs(members, classes, hubs)
+        open_ = _open(members, classes)
+        pairs = _with_hubs(open_, hubs) if hubs else _within_reach(open_, compared, shared, similarity)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "near-copies")
@@ -215,7 +219,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, weights: Broadcast, least: float
         a, b = ([text[x] for x in table.column(c).to_pylist()] for c in "ab")
         return table.select(["a", "b"]).filter(pa.array(similarities(a, b, weights.value) >= least))
 
-    n = max(1, texts.count() // BLOCK_TEXTS)
+    n = max(1, pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().count() // BLOCK_TEXTS)
     block = lambda c: F.pmod(F.xxhash64(c), F.lit(n))
     pairs = pairs.select(block("a").alias("i"), block("b").alias("j"), "a", "b")
     needed = pairs.select("i", "j", F.explode(F.array("a", "b")).alias("content")).distinct().join(texts, "content")
@@ -223,23 +227,61 @@ def _linked(pairs: DataFrame, texts: DataFrame, weights: Broadcast, least: float
     return pairs.groupBy("i", "j").cogroup(needed.groupBy("own_i", "own_j")).applyInArrow(compared, "a binary, b binary")
 
 
-def _pairs(members: DataFrame, classes: DataFrame | None, hubs: int | None) -> DataFrame:
-    """Pairs (a, b) of texts that share a band but no class: those with one of the band's first ``hubs`` texts, or all."""
+def _open(members: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """``members`` with their classes, without bands that lie within one class."""
     if classes is None:
         members = members.withColumn("class", F.col("content"))
     else:
         members = members.join(classes, "content", "left").select("band", "content", "weight", F.coalesce("component", "content").alias("class"))
     span = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    members = members.join(span.select("band"), "band")
-    first = members
-    if hubs:
-        order = Window.partitionBy("band").orderBy(F.desc("weight"), "content")
-        first = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs)
+    return members.join(span.select("band"), "band")
+
+
+def _with_hubs(members: DataFrame, hubs: int) -> DataFrame:
+    """Pairs (a, b) of a band's first ``hubs`` texts and its other texts of another class."""
+    order = Window.partitionBy("band").orderBy(F.desc("weight"), "content")
+    first = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs)
     first = first.select("band", F.col("content").alias("hub"), F.col("class").alias("hub_class"))
     pairs = members.join(first, "band").where("class != hub_class")
     return pairs.select(F.least("content", "hub").alias("a"), F.greatest("content", "hub").alias("b")).distinct()
 
 
+def _within_reach(members: DataFrame, texts: DataFrame, weights: Broadcast, least: float) -> DataFrame:
+    """Pairs (a, b) of texts that share a band but no class, and whose similarity may reach ``least``."""
+    own = stored(texts.join(members.select("content").distinct(), "content"), "near-copies")
+    common = stored(_common_weights(own, weights), "near-copies").where(F.col("common") >= (least - ROUNDING) * F.col("total"))
+    rows = members.join(common, "content")
+    rows = stored(rows.join(rows.groupBy("content").agg(F.collect_set("band").alias("bands")), "content"), "near-copies")
+    a, b = rows.alias("a"), rows.alias("b")
+    most = F.least("a.common", "b.common")
+    reach = most >= (least - ROUNDING) * (F.col("a.total") + F.col("b.total") - most)
+    # A pair that shares several bands is named in the first of them only.
+    first = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")
+    apart = (F.col("a.content") < F.col("b.content")) & (F.col("a.class") != F.col("b.class"))
+    return a.join(b, (F.col("a.band") == F.col("b.band")) & apart & reach & first).select(
+        F.col("a.content").alias("a"), F.col("b.content").alias("b"))
+
+
+def _common_weights(texts: DataFrame, weights: Broadcast) -> DataFrame:
+    """For each text the total weight of its shingles, and the weight of those that another of the texts has too."""
+    chunked, n = in_chunks(texts, "content", "text")
+
+    def keyed(key: tuple, table: pa.Table) -> pa.Table:
+        return key_rows(key[0].as_py(), np.unique(shingles(table.column("text").to_pylist())[0]), n)
+
+    def weighed(key: tuple, table: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        keys, slots, counts = shingles(table.column("text").to_pylist())
+        weight, text = weights.value[slots % SLOTS], np.repeat(np.arange(len(counts)), counts)
+        recurs = member(keys, unpack(elsewhere)) | member(keys, repeated_within(keys))
+        return pa.table({
+            "content": table.column("id"), "total": np.bincount(text, weight, len(counts)),
+            "common": np.bincount(text, weight * recurs, len(counts))})
+
+    groups = chunked.groupBy("chunk")
+    shared = shared_keys(groups.applyInArrow(keyed, KEY_ROWS)).groupBy("chunk")
+    return groups.cogroup(shared).applyInArrow(weighed, "content binary, total double, common double")
+
+
 def drop_near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each class of near copies, all columns unchanged.
 

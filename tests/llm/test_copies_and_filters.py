@@ -44,6 +44,29 @@ def test_near_copies(spark):
     assert near.near_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_in_a_family_of_edits(spark):
+    """Texts edited from one base to different degrees, some of them twice, against a comparison of all pairs."""
+    rng = random.Random(5)
+    base, texts = _words(7, 200), []
+    for i in range(60):
+        words = list(base)
+        for at in rng.sample(range(200), i % 20):
+            words[at] = "".join(rng.choices("xyz", k=8))
+        texts.append(" ".join(words))
+        if i % 6 == 5:
+            texts.append(texts[-1] + " end")
+    docs = _docs(spark, list(enumerate(texts)))
+    weights, n = near.rarity(docs), len(texts)
+    left, right = zip(*[(i, j) for i in range(n) for j in range(i)])
+    alike = near.similarities([texts[i] for i in left], [texts[j] for j in right], weights) >= 0.8
+    smallest = list(range(n))
+    for i, j in [(i, j) for i, j, same in zip(left, right, alike) if same]:
+        low, high = sorted((smallest[i], smallest[j]))
+        smallest = [low if x == high else x for x in smallest]
+    assert 5 < len(set(smallest)) < n - 5
+    assert {r["doc_id"]: r["class_id"] for r in near.near_copies(docs).collect()} == dict(enumerate(smallest))
+
+
 def test_benchmark_leaks(spark):
     item, noise = _words(3, 40), _words(4, 200)
     edited = [*item[:39], "changed"]

@@ -21,14 +21,15 @@ _HALF_WIDTH = "".join(chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)) + " "
 _ACCENTED = "ÁÀÂÄÃÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ–—"
 _PLAIN = "AAAAAEEEEIIIIOOOOOUUUUNC--"
 
-# Offence categories in priority order, each with a pattern over the folded text.
+# Offence categories in priority order, each with a pattern over the folded text. Two numbers tell a speed only as
+# "driven/limit": from 20 up over a limit from 15 to 85 in steps of five, which no day and month can be.
 CATEGORIES: list[tuple[str, str]] = [
     ("alcohol", r"\b(DWI|DUI|BAC)\b|INTOXICA|ALCOHOL|DRUNK|OPEN CONTAINER|EBRI|BORRACH|UNDER THE INFLUENCE"),
     ("drugs", r"MARI[JH]UANA|DRUG|CONTROLLED SUBSTANCE|NARCOTIC|DROGA"),
-    ("speed", r"SPE+DI?N?G?|SPEDING|VELOCIDAD|\bMPH\b|\b[0-9]{2,3} ?/ ?[0-9]{2,3}\b"),
+    ("speed", r"SPE+DI?N?G?|SPEDING|VELOCIDAD|\bMPH\b|\b([2-9][0-9]|1[0-9]{2}) ?/ ?(15|[2-8][05])\b"),
     ("licence", r"LI[CS]EN[CS]|LISENCE|\bDL\b|\bLIC\b|LICENCIA|PERMIT"),
     ("insurance", r"INSUR|INSURANSE|FINANCIAL RESP|FIN RESP|SEGURO|PROOF OF (LIABILITY|INS)"),
-    ("right_of_way", r"YIELD|YEILD|RIGHT ?OF ?WAY|\bROW\b|RED LIGHT|STOP SIGN|DISREGARD|CEDER|SEMAFORO|PASO"),
+    ("right_of_way", r"YIELD|YEILD|RIGHT ?OF ?WAY|\bROW\b|RED LIGHT|STOP SIGN|DISREGARD|\bFTY(ROW)?\b|CED(ER|IO)|SEMAFORO|DE PASO\b"),
     ("seat_belt", r"SEAT ?BELT|CINTURON|CHILD (SAFETY|RESTRAINT)"),
     ("leaving_scene", r"LEAV(E|ING) (THE )?SCENE|HIT AND RUN|FAIL(ED)? TO STOP AND (RENDER|GIVE)"),
     ("lane_or_following", r"FOLLOWING TOO CLOSE|CHANGED? LANE|UNSAFE LANE|WRONG WAY|WRONG SIDE|IMPROPER TURN"),

@@ -87,6 +87,11 @@ def test_vin_components_match_union_find(spark, odd):
 
 # Charge texts made up for the test, in the styles officers type.
 LABELLED_CHARGES = [
+    ("EL PASO CITY ORDINANCE - PARKING", "other"),
+    ("COLLISION ON 12/25 - NO HEADLAMPS", "other"),
+    ("FTYROW TURNING LEFT", "right_of_way"),
+    ("NO CEDIO EL PASO", "right_of_way"),
+    ("74/60", "speed"),
     ("SPEEDING 74/60", "speed"),
     ("speeding", "speed"),
     ("ＳＰＥＥＤＩＮＧ", "speed"),

@@ -283,7 +283,8 @@ def fatality_risk_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def injury_severity_model(spark: SparkSession, base: str) -> DataFrame:
-    return models.injury_severity_model(_t(spark, base, "primary_persons"), _t(spark, base, "units"))
+    return models.injury_severity_model(
+        *[_t(spark, base, name) for name in ("primary_persons", "units", "reviewed_persons", "reviewed_units")])
 
 
 def restraint_death_rates(spark: SparkSession, base: str) -> DataFrame:

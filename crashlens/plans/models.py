@@ -2,9 +2,8 @@
 
 Both models use the same recipe: coded labels are indexed and one-hot encoded (unseen or missing labels get
 their own slot), numbers are cleaned, and a logistic regression is fitted on the training split. Rows are
-split by a hash of their crash id, so all vehicles and persons of one crash fall on the same side and the
-held-out figures are honest. Every row is scored and carries its split, so the caller can measure the model
-on the held-out rows.
+split by their crash id, so all vehicles and persons of one crash fall on the same side and the held-out
+figures are honest. Every row is scored, so the caller can measure the model on the held-out rows.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,44 +111,48 @@ def fatality_risk_model(units: DataFrame, persons: DataFrame, max_iter: int = 50
 # --- injury severity per person -----------------------------------------------------------------------
 
 PERSON_CATEGORICAL = [
-    "PRSN_TYPE_ID", "PRSN_OCCPNT_POS_ID", "PRSN_GNDR_ID", "PRSN_EJCT_ID", "PRSN_REST_ID", "PRSN_AIRBAG_ID",
-    "PRSN_HELMET_ID", "PRSN_ALC_RSLT_ID",
+    "PRSN_TYPE_ID", "PRSN_GNDR_ID", "PRSN_EJCT_ID", "PRSN_REST_ID", "PRSN_AIRBAG_ID", "PRSN_HELMET_ID",
+    "PRSN_ALC_RSLT_ID",
 ]
-OWN_VEHICLE_CATEGORICAL = ["VEH_BODY_STYL_ID", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_AREA_1_ID", "CONTRIB_FACTR_1_ID"]
-# Severity labels that say nothing about the injury.
-UNKNOWN_SEVERITY = ("NA", "UNKNOWN")
-
+OWN_VEHICLE_CATEGORICAL = [
+    "VEH_BODY_STYL_ID", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_AREA_1_ID", "CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID",
+]
+SEVERITIES = ["NOT INJURED", "POSSIBLE INJURY", "NON-INCAPACITATING INJURY", "INCAPACITATING INJURY", "KILLED"]
 
-def injury_severity_model(persons: DataFrame, units: DataFrame, max_iter: int = 50) -> DataFrame:
-    """Predict each person's injury severity class from person, restraint, airbag and own-vehicle attributes.
 
-    Returns CRASH_ID, UNIT_NBR, PRSN_NBR, split, severity, predicted_severity and confidence (the predicted
-    class's probability). Persons whose severity is unknown are left out.
-    """
+def _with_own_vehicle(persons: DataFrame, units: DataFrame, source: str) -> DataFrame:
+    """Each distinct person row once, with the attributes of its vehicle where there is one."""
     people = distinct_rows(
-        persons, VEHICLE,
-        F.col("PRSN_INJRY_SEV_ID").isNotNull() & ~F.col("PRSN_INJRY_SEV_ID").isin(*UNKNOWN_SEVERITY),
-        columns=[*VEHICLE, "PRSN_NBR", "PRSN_INJRY_SEV_ID", "PRSN_AGE", *PERSON_CATEGORICAL],
-    )
+        persons, columns=[*VEHICLE, "PRSN_NBR", "PRSN_INJRY_SEV_ID", "PRSN_AGE", *PERSON_CATEGORICAL])
     vehicles = units.where(keys_present(VEHICLE)).groupBy(*VEHICLE).agg(
         F.min(F.struct(*OWN_VEHICLE_CATEGORICAL)).alias("v")
     ).select(*VEHICLE, *[f"v.{c}" for c in OWN_VEHICLE_CATEGORICAL])
+    return people.join(vehicles, on=VEHICLE, how="left").withColumn("source", F.lit(source))
+
+
+def injury_severity_model(
+    persons: DataFrame, units: DataFrame, reviewed_persons: DataFrame, reviewed_units: DataFrame, max_iter: int = 50,
+) -> DataFrame:
+    """Predict each person's injury severity class from person, restraint, airbag and own-vehicle attributes.
+
+    The model learns from the reviewed persons of known severity, whose outcomes are confirmed, except those whose
+    CRASH_ID is divisible by ``TEST_BUCKETS``. Returns source ('reviewed' or 'extract'), CRASH_ID, UNIT_NBR, PRSN_NBR,
+    PRSN_INJRY_SEV_ID and predicted for every distinct person row with a crash id, whatever else is missing.
+    """
+    rows = _with_own_vehicle(reviewed_persons, reviewed_units, "reviewed").unionByName(
+        _with_own_vehicle(persons, units, "extract"))
+    classes = F.array(*[F.lit(c) for c in SEVERITIES])
+    learned = (F.col("source") == "reviewed") & F.col("PRSN_INJRY_SEV_ID").isin(SEVERITIES) & (
+        F.col("CRASH_ID") % TEST_BUCKETS != 0)
     rows = (
-        people.join(vehicles, on=VEHICLE, how="left")
-        .withColumn("age", F.when(F.col("PRSN_AGE").between(1, 120), F.col("PRSN_AGE")))
-        .withColumn("split", split_of())
+        rows.withColumn("age", F.when(F.col("PRSN_AGE").between(1, 120), F.col("PRSN_AGE")))
+        .withColumn("split", F.when(learned, "train").otherwise("test"))
+        .withColumn("label", (F.array_position(classes, F.col("PRSN_INJRY_SEV_ID")) - 1).cast("double"))
     )
     filled, stages = _features(rows, PERSON_CATEGORICAL + OWN_VEHICLE_CATEGORICAL, ["age"])
-    # A severity seen only among held-out rows gets its own index instead of failing the scoring.
-    label_indexer = StringIndexer(inputCol="PRSN_INJRY_SEV_ID", outputCol="label", handleInvalid="keep")
-    stages = [label_indexer] + stages
     stages.append(LogisticRegression(maxIter=max_iter, regParam=0.001, family="multinomial", labelCol="label"))
-    model = _fit(filled, stages)
-    labels = model.stages[0].labels
-    scored = IndexToString(inputCol="prediction", outputCol="predicted_severity", labels=labels).transform(
-        model.transform(filled)
-    )
+    scored = _fit(filled, stages).transform(filled)
     return scored.select(
-        *VEHICLE, "PRSN_NBR", "split", F.col("PRSN_INJRY_SEV_ID").alias("severity"), "predicted_severity",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        "source", *VEHICLE, "PRSN_NBR", "PRSN_INJRY_SEV_ID",
+        F.get(classes, F.col("prediction").cast("int")).alias("predicted"),
     )

@@ -167,9 +167,31 @@ def test_fatality_model_learns_planted_rule(planted):
 
 def test_injury_model_beats_majority_on_planted_rule(planted):
     u, p = planted
-    scored = models.injury_severity_model(p, u).where(F.col("split") == "test")
+    scored = models.injury_severity_model(p, u, p, u).where("source = 'reviewed' AND CRASH_ID % 5 = 0")
     n = scored.count()
-    accuracy = scored.where(F.col("severity") == F.col("predicted_severity")).count() / n
-    killed = scored.where(F.col("severity") == "KILLED")
-    assert killed.where(F.col("predicted_severity") == "KILLED").count() == killed.count() > 0
+    accuracy = scored.where(F.col("PRSN_INJRY_SEV_ID") == F.col("predicted")).count() / n
+    killed = scored.where(F.col("PRSN_INJRY_SEV_ID") == "KILLED")
+    assert killed.where(F.col("predicted") == "KILLED").count() == killed.count() > 0
     assert accuracy > 0.5
+
+
+@pytest.mark.parametrize("size", ["odd", "sf0.1"])
+def test_injury_model_predicts_every_person(spark, data_root, size):
+    base = os.path.join(data_root, size)
+    scored = jobs.injury_severity_model(spark, base).cache()
+    keys = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR", "PRSN_INJRY_SEV_ID"]
+    for source, table in (("reviewed", "reviewed_persons"), ("extract", "primary_persons")):
+        wanted = spark.read.parquet(f"{base}/{table}.parquet").where("CRASH_ID IS NOT NULL").distinct().select(keys)
+        got = scored.where(F.col("source") == source).select(keys)
+        assert got.exceptAll(wanted).isEmpty() and wanted.exceptAll(got).isEmpty()
+    assert scored.where(F.col("predicted").isNull() | ~F.col("predicted").isin(models.SEVERITIES)).isEmpty()
+
+    held_out = scored.where(
+        (F.col("source") == "reviewed") & (F.col("CRASH_ID") % 5 == 0) & F.col("PRSN_INJRY_SEV_ID").isin(models.SEVERITIES))
+    pairs = {(r[0], r[1]): r[2] for r in held_out.groupBy("PRSN_INJRY_SEV_ID", "predicted").count().collect()}
+    n = sum(pairs.values())
+    if n >= 500:
+        right = [pairs.get((c, c), 0) for c in models.SEVERITIES]
+        either = [sum(k for pair, k in pairs.items() for x in pair if x == c) for c in models.SEVERITIES]
+        accuracy, macro_f1 = sum(right) / n, sum(2 * r / max(e, 1) for r, e in zip(right, either)) / len(right)
+        assert accuracy >= 0.55 and macro_f1 >= 0.42

@@ -80,6 +80,25 @@ def test_benchmark_leaks(spark):
     assert leaks.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_just_above_the_threshold(spark):
+    """Items with words inserted between two matching halves, and items whose last words are replaced, by one word or several."""
+    noise, texts, items = _words(4, 30), [], []
+    for n, ends, inserted in ((200, 8, 16), (59, 1, 2)):
+        item = _words(n, n)
+        middle = [*item[ends:n // 2], *_words(9, inserted), *item[n // 2:n - ends]]
+        items.append(item)
+        texts.append([*noise, *_words(10, ends), *middle, *_words(11, ends), *noise])
+    for i in range(400):
+        item = _words(1000 + i, 32 + i % 28)
+        changed = (len(item) - 4) // 9  # (n - 4 - changed) / (n - 4 + changed) is 0.8 or a little more
+        items.append(item)
+        texts.append([*noise, *item[:-changed], *(["same"] * changed if i % 2 else _words(5000 + i, changed)), *noise])
+    docs = _docs(spark, [(i, " ".join(x)) for i, x in enumerate(texts)])
+    rows = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in leaks.benchmark_leaks(docs, rows).collect()}
+    assert got == {(i, i) for i in range(len(items))}
+
+
 def test_quality_scores_hold_out(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     scores = queries.quality_scores(spark, base)

@@ -2,7 +2,8 @@
 
 A text is its five-word shingles, each with a weight: how often it occurs times how rare it is. Sampling picks shingles so
 that two texts agree on a pick with a probability equal to their weighted Jaccard similarity. A few picks together form a
-band, and texts that agree on a whole band are compared exactly.
+band, and texts that agree on a whole band are compared exactly. Rarity is counted over texts that are no copies of each
+other, so that a text copied often doesn't make its own shingles common and its copies' edits weigh more than what they share.
 
 Texts that agree on a band are not all compared with each other. The most central ones are compared with the rest first;
 links that verify merge texts into classes, and only texts still in different classes go on. A text can have no more in
@@ -19,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.chunks import KEY_ROWS, in_chunks, key_rows, member, repeated_within, shared_keys, unpack
@@ -67,8 +68,43 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(nth > 0, mix(hashes + nth), hashes), np.where(nth > 0, slots + SLOTS, slots), counts
 
 
+def _sign(texts: DataFrame, weights: Broadcast) -> DataFrame:
+    """``texts`` with the digest ``content`` and the ``bands`` of each text in place of the text."""
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.array(bands(batch.column("text").to_pylist(), weights.value), pa.list_(pa.int64()))
+            others = [c for c in batch.schema.names if c != "text"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), keys], names=[*others, "bands"])
+
+    kinds = "".join(f"{name} {kind}, " for name, kind in texts.dtypes if name != "text")
+    return texts.withColumn("content", _content()).mapInArrow(signed, f"{kinds}content binary, bands array<long>")
+
+
+def _content() -> Column:
+    return F.unhex(F.md5("text"))
+
+
+def _one_a_group(texts: DataFrame) -> DataFrame:
+    """Texts of ``texts`` that stand for all: each once, and none that shares an unweighted band with one of smaller digest."""
+    even = texts.sparkSession.sparkContext.broadcast(np.ones(SLOTS, np.float32))
+    signs = stored(_sign(texts.select("text"), even), "near-copies")
+    members = signs.select("content", F.explode("bands").alias("band"))
+    first = members.groupBy("band").agg(F.min("content").alias("first"), F.max("content").alias("last")).where("first < last")
+    behind = stored(members.join(first, "band").where("content > first").select("content").distinct(), "near-copies")
+    repeated = signs.groupBy("content").count().where("count > 1").select("content")
+    wanted = stored(filter_of(behind.unionByName(repeated).toDF("digest")), "near-copies")
+    rows = mark_possible(texts.select(_content().alias("content"), "text"), "content", wanted, "possible")
+    # Only texts that may have copies are shuffled.
+    once = rows.where("possible").groupBy("content").agg(F.first("text").alias("text")).join(behind, "content", "left_anti")
+    return rows.where("not possible").select("text").unionByName(once.select("text"))
+
+
 def rarity(docs: DataFrame) -> np.ndarray:
-    """The weight of each shingle slot: one plus the logarithm of the share of texts that have it, inverted."""
+    """The weight of each shingle slot: one plus the logarithm of the share of texts that have it, inverted.
+
+    Near copies count as one text. A shingle that only their edits have weighs as much as one that a single text has.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, rows = np.zeros(SLOTS, np.int64), 0
@@ -94,11 +130,12 @@ def rarity(docs: DataFrame) -> np.ndarray:
             names=["part", "counts", "n"])
 
     kind = "part int, counts binary, n long"
-    parts = docs.select("text").mapInArrow(counted, kind).groupBy("part").applyInArrow(added, kind).collect()
+    texts = _one_a_group(docs.select(F.coalesce("text", F.lit("")).alias("text")))
+    parts = texts.mapInArrow(counted, kind).groupBy("part").applyInArrow(added, kind).collect()
     weights = np.ones(SLOTS, np.float32)
     for part, counts, n in parts:
         size = SLOTS // PARTS
-        weights[part * size:(part + 1) * size] += np.log((n + 1) / (np.minimum(np.frombuffer(counts, np.int64), n) + 1))
+        weights[part * size:(part + 1) * size] += np.log((n + 1) / (np.clip(np.frombuffer(counts, np.int64), min(n, 1), n) + 1))
     return weights
 
 
@@ -159,15 +196,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     shared = spark.sparkContext.broadcast(rarity(texts))
-    content = F.unhex(F.md5("text"))
-
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.array(bands(batch.column("text").to_pylist(), shared.value), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("content"), keys], names=["id", "content", "bands"])
-
-    kind = dict(texts.dtypes)["id"]
-    signs = stored(texts.withColumn("content", content).mapInArrow(signed, f"id {kind}, content binary, bands array<long>"), "near-copies")
+    signs = stored(_sign(texts, shared), "near-copies")
     # Equal texts count once from here on.
     members = signs.select("content", F.explode("bands").alias("band")).distinct()
     full = members.groupBy("band").count().where("count > 1").select("band")
@@ -176,7 +205,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     weight = members.join(members.groupBy("band").count(), "band").groupBy("content").agg(F.sum("count").alias("weight"))
     members = stored(members.join(weight, "content"), "near-copies")
     wanted = stored(filter_of(members.select(F.col("content").alias("digest")).distinct()), "near-copies")
-    compared = mark_possible(texts.select(content.alias("content"), "text"), "content", wanted, "possible")
+    compared = mark_possible(texts.select(_content().alias("content"), "text"), "content", wanted, "possible")
     compared = stored(compared.where("possible").groupBy("content").agg(F.first("text").alias("text")), "near-copies")
 
     classes = links = tested = None

@@ -67,6 +67,15 @@ def test_near_copies_in_a_family_of_edits(spark):
     assert {r["doc_id"]: r["class_id"] for r in near.near_copies(docs).collect()} == dict(enumerate(smallest))
 
 
+def test_near_copies_in_a_large_family(spark):
+    """Half of all texts differ from one text in one word: 0.90 by plain five-word shingles, however many they are."""
+    base = _words(8, 100)
+    family = [" ".join(base)] + [" ".join([*base[:5 + i % 90], f"edit{i}", *base[6 + i % 90:]]) for i in range(1499)]
+    docs = _docs(spark, list(enumerate(family + [" ".join(_words(100 + i, 100)) for i in range(1500)])))
+    got = near.near_copies(docs).where("doc_id < 1500").groupBy("class_id").count().collect()
+    assert [tuple(r) for r in got] == [(0, 1500)]
+
+
 def test_benchmark_leaks(spark):
     item, noise = _words(3, 40), _words(4, 200)
     edited = [*item[:39], "changed"]

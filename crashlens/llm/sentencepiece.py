@@ -1,11 +1,10 @@
-"""SentencePiece encoding and decoding as shortest paths through composed transducers.
-
-Three transducers are compiled from a model file. The normaliser rewrites spaces and adds the leading one. The piece
-transducer reads characters and writes pieces, and lets a piece follow another only where the model's merges would have
-left both whole. The fallback writes the bytes of characters that no piece covers. In the tropical semiring a step costs
-0 through a piece and 1 through the fallback, and forbidden steps cost infinity, so the shortest path through the
-composition with a text is its encoding. The composition is built lazily, stretch by stretch: no piece spans the start
-of a word or a character outside the vocabulary, so paths of stretches join end to end and repeated stretches are kept.
+"""SentencePiece encoding and decoding with an automaton over pieces.
+
+The pieces and their merge order come from a model file. Spaces are written as the model's own sign, with a leading one
+added. The automaton lets a piece follow another only where the model's merges would have left both whole, so exactly one
+path leads through a text, and no costs are needed to choose it. Characters that no piece covers are written as their bytes.
+Texts are encoded stretch by stretch: no piece spans the start of a word or a character outside the vocabulary, so the
+paths of stretches join end to end, and repeated stretches are kept.
 """
 
 from __future__ import annotations

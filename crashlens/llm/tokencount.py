@@ -1,9 +1,9 @@
-"""Counting the tokens of whole texts with a compiled word tokenizer, without building the tokens.
+"""Counting the tokens of whole texts with a compiled word tokenizer.
 
-The tokenizer is a transducer that reads text and emits a count. White space always brings it back to its start state,
-so a chunk's effect is known from any state once three things are: the open text before its first space, the tokens
-between its first and last space, and the open text after. Two such maps compose into one of the same kind, in any
-grouping. Very long texts are counted chunk by chunk with bounded memory.
+Each new stretch between spaces is cut into pieces and counted once; after that only its count is kept. No stretch affects
+another, so a chunk is described by three things: the open text before its first space, the tokens between its first and
+last space, and the open text after. Two such maps compose into one of the same kind, in any grouping. Very long texts are
+counted chunk by chunk.
 """
 
 from __future__ import annotations

@@ -53,3 +53,17 @@ def distinct_rows(df: DataFrame, keys: Iterable[str] = ("CRASH_ID",), where: Col
         return kept.select(*columns).distinct()
     # The kept columns are part of the key already, so the digest covers only the others.
     return kept.select(*columns, row_digest(kept, rest).alias("_row")).distinct().drop("_row")
+
+
+MOST_COPIES_AT_ONCE = 10_000
+
+
+def repeated(df: DataFrame, copies: str, number: str | None = None) -> DataFrame:
+    """Each row as often as its column ``copies`` says; ``number``, if named, counts the copies of a row from 0.
+
+    Many copies are written out in steps, so that no array holds them all.
+    """
+    size = F.lit(MOST_COPIES_AT_ONCE)
+    steps = df.withColumn("_step", F.explode(F.sequence(F.lit(0), F.floor((F.col(copies) - 1) / size))))
+    last = F.least(copies, (F.col("_step") + 1) * size) - 1
+    return steps.withColumn(number or "_copy", F.explode(F.sequence(F.col("_step") * size, last))).drop("_step", "_copy")

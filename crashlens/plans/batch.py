@@ -13,51 +13,58 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import schema
-from crashlens.operators.cleaning import clean, not_all_null
+from crashlens.operators.cleaning import any_present, clean, is_missing
 from crashlens.plans import report
+from crashlens.plans.sqltext import missing_sql
 from crashlens.sources import versioned
 from crashlens.sources.sinks import write_csv
-from crashlens.sources.tables import read_tables
-
-
-def clean_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: rows read, rows kept by cleaning (at least one non-null column) and null cells filled in
-    the kept rows."""
-    parts = []
-    for name, df in tables.items():
-        kept = not_all_null(df.columns)
-        nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("bigint") for c in df.columns])
-        parts.append(df.agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count(F.when(kept, 1)).alias("rows_kept"),
-            F.coalesce(F.sum(F.when(kept, nulls)), F.lit(0)).cast("bigint").alias("nulls_filled"),
-        ).select(F.lit(name).alias("table"), "rows_read", "rows_kept", "nulls_filled"))
-    return reduce(DataFrame.unionByName, parts)
+from crashlens.sources.tables import read_manifest, read_tables
 
 
 # Independent write jobs submitted at once: Spark runs them side by side, which fills the slots that each
 # job's narrow final stages leave idle.
 PARALLEL_JOBS = 4
 
+T = TypeVar("T")
+
 
-def _run_all(tasks: Iterable[Callable[[], str]], workers: int = PARALLEL_JOBS) -> list[str]:
+def _run_all(tasks: Iterable[Callable[[], T]], workers: int = PARALLEL_JOBS) -> list[T]:
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return [f.result() for f in [pool.submit(task) for task in tasks]]
 
 
-def stage_clean_tables(tables: Mapping[str, DataFrame], root: str, run: str | None = None) -> dict[str, str]:
-    """Write the cleaned copy of every table as a new version under ``<root>/<table>``; returns the paths."""
+@dataclass
+class Staged:
+    """A cleaned copy of a table: where it lies and what cleaning did to the rows."""
+
+    path: str
+    rows_read: int
+    rows_kept: int
+    missing_filled: int
+
+
+def _stage(df: DataFrame, root: str, run: str) -> Staged:
+    """Write the cleaned copy of ``df``, counting rows and filled cells in the same pass."""
+    kept = any_present(df, df.columns)
+    missing = reduce(lambda a, b: a + b, [is_missing(df, c).cast("bigint") for c in df.columns])
+    figures = Observation()
+    seen = df.observe(
+        figures, F.count(F.lit(1)).alias("rows_read"), F.count(F.when(kept, 1)).alias("rows_kept"),
+        F.coalesce(F.sum(F.when(kept, missing)), F.lit(0)).alias("missing_filled"))
+    return Staged(versioned.write_version(clean(seen), root, run=run), **figures.get)
+
+
+def stage_clean_tables(tables: Mapping[str, DataFrame], root: str, run: str | None = None) -> dict[str, Staged]:
+    """Write the cleaned copy of every table as a new version under ``<root>/<table>``. Each table is read once."""
     run = run or versioned.run_name()
-    names = list(tables)
-    paths = _run_all(
-        [lambda name=name: versioned.write_version(clean(tables[name]), f"{root}/{name}", run=run) for name in names]
-    )
-    return dict(zip(names, paths))
+    staged = _run_all([lambda name=name: _stage(tables[name], f"{root}/{name}", run) for name in tables])
+    return dict(zip(tables, staged))
 
 
 def read_staged(spark: SparkSession, root: str, names=schema.TABLE_NAMES) -> dict[str, DataFrame]:
@@ -74,9 +81,23 @@ def staged_together(spark: SparkSession, root: str, names=schema.TABLE_NAMES) ->
 
 def load_and_clean_tables(spark: SparkSession, base: str, stage_root: str, fmt: str = "parquet") -> DataFrame:
     """Load the six tables, stage their cleaned copies under ``stage_root`` and return the cleaning figures."""
-    tables = read_tables(spark, base, fmt=fmt)
-    stage_clean_tables(tables, stage_root)
-    return clean_stats(tables)
+    staged = stage_clean_tables(read_tables(spark, base, fmt=fmt), stage_root)
+    return spark.createDataFrame(
+        [(name, s.rows_read, s.rows_kept, s.missing_filled) for name, s in staged.items()],
+        "table string, rows_read bigint, rows_kept bigint, nulls_filled bigint")
+
+
+def load_manifest_tables(spark: SparkSession, base: str, manifest: Mapping[str, str], stage_root: str) -> DataFrame:
+    """Load the CSV files that ``manifest`` names and stage their cleaned copies.
+
+    ``manifest`` maps the name under which later jobs find a table to its file under ``base``. The cleaned copies lie
+    under ``<stage_root>/<name>``, where :func:`read_staged` finds them. Returns a row per entry: table, file, rows_read,
+    rows_kept (those with any value) and missing_filled (cells of kept rows that were null, empty text or NaN).
+    """
+    staged = stage_clean_tables(read_manifest(spark, base, manifest), stage_root)
+    return spark.createDataFrame(
+        [(name, manifest[name], s.rows_read, s.rows_kept, s.missing_filled) for name, s in staged.items()],
+        "table string, file string, rows_read bigint, rows_kept bigint, missing_filled bigint")
 
 
 # The ten analyses of the report, by result name, over cleaned tables.
@@ -128,7 +149,7 @@ def run_report(spark: SparkSession, config: ReportConfig) -> DataFrame:
     paths = staged_together(spark, stage_root) if config.reuse_staged else None
     if paths is None:
         tables = read_tables(spark, config.input_base, fmt=config.input_format, files=config.files)
-        paths = stage_clean_tables(tables, stage_root, run=run)
+        paths = {name: s.path for name, s in stage_clean_tables(tables, stage_root, run=run).items()}
     staged = {name: spark.read.parquet(path) for name, path in paths.items()}
 
     def write(name: str) -> str:
@@ -154,9 +175,9 @@ def read_report_result(spark: SparkSession, output_root: str, name: str) -> Data
 def _clean_stats_sql() -> str:
     parts = []
     for t in schema.TABLE_NAMES:
-        names = schema.column_names(t)
-        kept = " OR ".join(f"{c} IS NOT NULL" for c in names)
-        nulls = " + ".join(f"CAST({c} IS NULL AS BIGINT)" for c in names)
+        missing = [missing_sql(name, kind) for name, kind in schema.COLUMNS[t]]
+        kept = " OR ".join(f"NOT ({m})" for m in missing)
+        nulls = " + ".join(f"CAST({m} AS BIGINT)" for m in missing)
         parts.append(f"""SELECT '{t}' AS "table", count(*) AS rows_read, count(*) FILTER (WHERE {kept}) AS rows_kept,
   CAST(coalesce(sum({nulls}) FILTER (WHERE {kept}), 0) AS BIGINT) AS nulls_filled FROM {t}""")
     return "\nUNION ALL\n".join(parts)

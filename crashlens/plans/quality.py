@@ -228,22 +228,14 @@ def _negative_count() -> Column:
     return reduce(lambda a, b: a | b, [F.coalesce(F.col(c) < 0, F.lit(False)) for c in schema.COUNT_COLUMNS])
 
 
-MOST_COPIES_AT_ONCE = 10_000
-
-
 def _with_repeat_flag(df: DataFrame) -> DataFrame:
     """Mark every copy of a row but one as a repeat (``_repeat``).
 
     Equal rows are interchangeable, so they are counted and written out again as often as they came, all but one
-    marked. Counting combines the copies before the shuffle. Many copies are written out in steps, so that no
-    array holds them all.
+    marked. Counting combines the copies before the shuffle.
     """
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    size = F.lit(MOST_COPIES_AT_ONCE)
-    steps = counted.withColumn("_step", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / size))))
-    last = F.least("_copies", (F.col("_step") + 1) * size) - 1
-    copies = steps.withColumn("_copy", F.explode(F.sequence(F.col("_step") * size, last)))
-    return copies.select(*df.columns, (F.col("_copy") > 0).alias("_repeat"))
+    return repeated(counted, "_copies", "_number").select(*df.columns, (F.col("_number") > 0).alias("_repeat"))
 
 
 def _with_reasons(df: DataFrame, checks: list[Column]) -> DataFrame:
@@ -252,9 +244,9 @@ def _with_reasons(df: DataFrame, checks: list[Column]) -> DataFrame:
     return checked.select(*df.columns, reasons.alias("reasons"))
 
 
-ZIP_PATTERN = r"^[0-9]{5}(-[0-9]{4})?$"
+ZIP_PATTERN = r"^[0-9]{5}(-[0-9]{4})?\z"
 # Seventeen characters from digits and capital letters, without I, O and Q.
-VIN_PATTERN = r"^[0-9A-HJ-NPR-Z]{17}$"
+VIN_PATTERN = r"^[0-9A-HJ-NPR-Z]{17}\z"
 
 
 def validate_persons(persons: DataFrame) -> DataFrame:

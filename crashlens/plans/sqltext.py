@@ -10,11 +10,18 @@ from __future__ import annotations
 from crashlens import schema
 
 
+def missing_sql(name: str, kind: str) -> str:
+    """Condition for a missing value: null, or NaN in a column of type double."""
+    return f"{name} IS NULL OR isnan({name})" if kind == "double" else f"{name} IS NULL"
+
+
 def clean_view(table: str) -> str:
-    """SELECT that cleans one table: all-null rows dropped, null text to '', null numbers to 0."""
+    """SELECT that cleans one table: rows without any value dropped, missing text to '', missing numbers to 0."""
     cols = schema.COLUMNS[table]
-    fills = ", ".join(f"coalesce({name}, {"''" if kind == 'string' else '0'}) AS {name}" for name, kind in cols)
-    present = " OR ".join(f"{name} IS NOT NULL" for name, _ in cols)
+    fills = ", ".join(
+        f"CASE WHEN {missing_sql(name, kind)} THEN {"''" if kind == 'string' else '0'} ELSE {name} END AS {name}"
+        for name, kind in cols)
+    present = " OR ".join(f"NOT ({missing_sql(name, kind)})" for name, kind in cols)
     return f"SELECT {fills} FROM {table} WHERE {present}"
 
 

@@ -305,19 +305,24 @@ FROM p GROUP BY PRSN_INJRY_SEV_ID
 
 
 def casualty_rollup_state_make(units: DataFrame) -> DataFrame:
-    """Injury and death totals per (plate state, make), per state and overall, as one ROLLUP.
+    """Injury and death totals per (plate state, make), per state and overall.
 
-    ``level`` tells the rows apart ('make', 'state', 'all'), so a null label is never mistaken for a subtotal.
+    ``level`` tells the rows apart ('make', 'state', 'all'), so a null label is never mistaken for a subtotal. The
+    overall row is there even if no vehicle is.
     """
     u = distinct_rows(units, columns=["VEH_LIC_STATE_ID", "VEH_MAKE_ID", "TOT_INJRY_CNT", "DEATH_CNT"])
-    rolled = u.rollup("VEH_LIC_STATE_ID", "VEH_MAKE_ID").agg(
-        F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("units"),
-        _sum0("TOT_INJRY_CNT").alias("injuries"),
-        _sum0("DEATH_CNT").alias("deaths"),
-    )
-    level = F.when(F.col("_gid") == 0, "make").when(F.col("_gid") == 1, "state").otherwise("all")
-    return rolled.select(level.alias("level"), "VEH_LIC_STATE_ID", "VEH_MAKE_ID", "units", "injuries", "deaths")
+    totals = [_sum0(c).alias(c) for c in ("units", "injuries", "deaths")]
+    makes = u.groupBy("VEH_LIC_STATE_ID", "VEH_MAKE_ID").agg(
+        F.count(F.lit(1)).alias("units"), _sum0("TOT_INJRY_CNT").alias("injuries"), _sum0("DEATH_CNT").alias("deaths"))
+    states = makes.groupBy("VEH_LIC_STATE_ID").agg(*totals)
+    none = F.lit(None).cast("string")
+    levels = [
+        makes.withColumn("level", F.lit("make")),
+        states.withColumns({"level": F.lit("state"), "VEH_MAKE_ID": none}),
+        states.agg(*totals).withColumns({"level": F.lit("all"), "VEH_LIC_STATE_ID": none, "VEH_MAKE_ID": none}),
+    ]
+    return reduce(DataFrame.unionByName, levels).select(
+        "level", "VEH_LIC_STATE_ID", "VEH_MAKE_ID", "units", "injuries", "deaths")
 
 
 CASUALTY_ROLLUP_STATE_MAKE_SQL = """

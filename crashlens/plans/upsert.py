@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.sources.sinks import write_folder
+from crashlens.sources.sinks import finish_replacement, write_folder
 
 
 def replace_crashes(stored: DataFrame, extract: DataFrame, key: str = "CRASH_ID") -> DataFrame:
@@ -24,6 +24,8 @@ def replace_crashes(stored: DataFrame, extract: DataFrame, key: str = "CRASH_ID"
 def upsert_crashes(spark: SparkSession, path: str, extract: DataFrame, key: str = "CRASH_ID") -> None:
     """Merge ``extract`` into the Parquet table at ``path``, which then holds the merged rows only.
 
-    The merged table is written completely before it takes the stored one's place.
+    The merged table is written completely before it takes the stored one's place. If a merge is stopped at any point,
+    merging the same extract again gives the table that an undisturbed run would have given.
     """
+    finish_replacement(spark, path)
     write_folder(replace_crashes(spark.read.parquet(path), extract, key), path)

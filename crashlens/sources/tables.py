@@ -15,6 +15,11 @@ from pyspark.sql import types as T
 from crashlens import schema
 
 
+# For files whose quoted text may hold line breaks and doubled quotes. Such a file is read by one task, so large
+# extracts should come as folders of many files.
+QUOTED_LINES = {"multiLine": "true", "escape": '"'}
+
+
 def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
@@ -43,6 +48,15 @@ def read_tables(
     return {name: read_table(spark, base, name, fmt, (files or {}).get(name)) for name in names}
 
 
+def read_manifest(spark: SparkSession, base: str, manifest: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Load CSV files under the names that ``manifest`` gives them: table name to file name under ``base``.
+
+    A column's type follows from its own name, so tables may have any name.
+    """
+    types = {name: kind for table in schema.COLUMNS for name, kind in declared_types(table).items()}
+    return {name: read_csv_typed(spark, f"{base.rstrip('/')}/{file}", types, **QUOTED_LINES) for name, file in manifest.items()}
+
+
 def declared_types(table: str) -> dict[str, T.DataType]:
     return {f.name: f.dataType for f in schema.struct_of(table).fields}
 
@@ -60,7 +74,7 @@ def read_csv_typed(spark: SparkSession, path: str, declared: Mapping[str, T.Data
 
     The header is read first so that columns bind by name: declared columns get their declared type and any
     unknown extra column is kept as a string. Empty fields come back as null. ZIP codes and similar text stay
-    text, so leading zeros survive.
+    text, so leading zeros survive. Pass ``**QUOTED_LINES`` for files with line breaks inside quoted text.
     """
     names = read_csv_header(spark, path)
     fields = [T.StructField(n, declared.get(n, T.StringType()), True) for n in names]

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.plans import batch, charges, estimates, models, own_vehicle, quality, report, summaries
+from crashlens.plans import (
+    batch, casefiles, charges, comparisons, estimates, models, own_vehicle, quality, release, report, sketches, store, summaries,
+    typos, weights)
 from crashlens.session import work_dir
 from crashlens.sources.tables import read_table, read_tables
 
@@ -293,3 +295,52 @@ def restraint_death_rates(spark: SparkSession, base: str) -> DataFrame:
 
 def motorcycle_helmet_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return summaries.motorcycle_helmet_outcomes(_t(spark, base, "primary_persons"), _t(spark, base, "units"))
+
+
+def public_release_persons(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return release.write_public_release(spark, _t(spark, base, "primary_persons"), out or work_dir(spark, "public-release"))
+
+
+def vehicle_case_files(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    tables = [_t(spark, base, t) for t in ("units", "primary_persons", "charges", "endorsements", "restrictions")]
+    return casefiles.write_case_files(spark, casefiles.vehicle_case_files(*tables), out or work_dir(spark, "case-files"))
+
+
+def keyed_crash_store(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return store.build_keyed_store(spark, read_tables(spark, base), out or work_dir(spark, "keyed-store"))
+
+
+def distinct_crash_sketches(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return sketches.distinct_crash_sketches(spark, _t(spark, base, "units"), out or work_dir(spark, "crash-sketches"))
+
+
+def make_typo_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return typos.make_typo_clusters(_t(spark, base, "units"))
+
+
+def adjusted_casualties_by_make(spark: SparkSession, base: str) -> DataFrame:
+    return comparisons.adjusted_casualties_by_make(_t(spark, base, "units"))
+
+
+def restraint_effect_same_vehicle(spark: SparkSession, base: str) -> DataFrame:
+    return comparisons.restraint_effect_same_vehicle(_t(spark, base, "reviewed_persons"))
+
+
+def death_rate_intervals_by_make(spark: SparkSession, base: str) -> DataFrame:
+    return comparisons.death_rate_intervals_by_make(_t(spark, base, "reviewed_units"))
+
+
+def fatal_factor_combinations(spark: SparkSession, base: str) -> DataFrame:
+    return comparisons.fatal_factor_combinations(_t(spark, base, "units"))
+
+
+def speeding_excess_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return charges.speeding_excess_outcomes(_t(spark, base, "charges"), _t(spark, base, "units"))
+
+
+def reviewed_vehicle_weights(spark: SparkSession, base: str) -> DataFrame:
+    return weights.reviewed_vehicle_weights(_t(spark, base, "reviewed_units"), _t(spark, base, "units"))
+
+
+def fatality_risk_model_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return models.fatality_risk_model_metrics(_t(spark, base, "reviewed_units"), _t(spark, base, "reviewed_persons"))

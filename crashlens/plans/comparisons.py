@@ -133,8 +133,8 @@ def fatal_factor_combinations(units: DataFrame, one_in: int = 1000) -> DataFrame
     fatal = u.where(F.col("DEATH_CNT") > 0).select("CRASH_ID").distinct().withColumn("fatal", F.lit(1))
     full = vehicles.join(fatal, "CRASH_ID", "left").groupBy("all_factors").agg(
         F.count(F.lit(1)).alias("vehicles"), F.count("fatal").alias("fatal_vehicles"))
-    picks = F.sequence(F.lit(0), F.shiftleft(F.lit(1), F.size("all_factors")) - 1)
-    subset = lambda pick: F.filter("all_factors", lambda x, i: F.shiftright(pick, i).bitwiseAND(1) == 1)
+    picks = F.sequence(F.lit(0), F.call_function("shiftleft", F.lit(1), F.size("all_factors")) - 1)
+    subset = lambda pick: F.filter("all_factors", lambda x, i: F.call_function("shiftright", pick, i).bitwiseAND(1) == 1)
     sets = full.withColumn("factors", F.explode(F.transform(F.filter(picks, lambda p: F.bit_count(p) >= 2), subset)))
     sums = [F.sum(c).alias(c) for c in ("vehicles", "fatal_vehicles")]
     every = full.agg(F.sum("vehicles").alias("n"), F.sum("fatal_vehicles").alias("fatal"))

@@ -14,11 +14,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens import schema
 from crashlens.operators.dedup import distinct_rows, keys_present
+from crashlens.session import checkpoint_dir
 
 VEHICLE = ["CRASH_ID", "UNIT_NBR"]
 MISSING = "(missing)"
@@ -108,6 +109,69 @@ def fatality_risk_model(units: DataFrame, persons: DataFrame, max_iter: int = 50
     )
 
 
+REVIEWED_CATEGORICAL = [
+    "VEH_MAKE_ID", "VEH_BODY_STYL_ID", "VEH_DMAG_AREA_1_ID", "VEH_DMAG_SCL_1_ID", "CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID",
+]
+ALL_STYLES = "ALL"
+SCORE_PARTS = 4096
+
+
+def reviewed_fatality_scores(units: DataFrame, persons: DataFrame, max_iter: int = 50, penalty: float = 0.01) -> DataFrame:
+    """Score each reviewed vehicle's chance of a death from its own and its driver's attributes.
+
+    Returns CRASH_ID, UNIT_NBR, VEH_BODY_STYL_ID ('' if missing), held_out, died (0/1) and score. Vehicles whose CRASH_ID is
+    divisible by ``TEST_BUCKETS`` are held out of training. Repeated rows count once; vehicles without a crash id or a death
+    count are ignored.
+    """
+    vehicles = distinct_rows(units, ["CRASH_ID", "DEATH_CNT"], columns=[*VEHICLE, "DEATH_CNT", "VEH_MOD_YEAR", *REVIEWED_CATEGORICAL])
+    rows = (
+        vehicles.join(_drivers_by_vehicle(persons), on=VEHICLE, how="left")
+        .withColumn("style", F.coalesce("VEH_BODY_STYL_ID", F.lit("")))
+        .withColumn("label", (F.col("DEATH_CNT") > 0).cast("double"))
+        .withColumn("model_year", F.when(F.col("VEH_MOD_YEAR").between(1900, 2030), F.col("VEH_MOD_YEAR") - 2000))
+        .withColumn("driver_age", F.when(F.col("PRSN_AGE").between(1, 120), F.col("PRSN_AGE")))
+        .withColumn("damage", F.regexp_extract(F.upper("VEH_DMAG_SCL_1_ID"), r"^DAMAGED +([0-7])\b", 1).try_cast("int"))
+        .withColumn("split", F.when(F.col("CRASH_ID") % TEST_BUCKETS == 0, "test").otherwise("train"))
+    )
+    filled, stages = _features(rows, REVIEWED_CATEGORICAL + DRIVER_CATEGORICAL, ["model_year", "driver_age", "damage"])
+    stages.append(LogisticRegression(maxIter=max_iter, regParam=penalty, labelCol="label"))
+    scored = _fit(filled, stages).transform(filled)
+    return scored.select(
+        *VEHICLE, F.col("style").alias("VEH_BODY_STYL_ID"), (F.col("split") == "test").alias("held_out"),
+        F.col("label").cast("int").alias("died"), vector_to_array("probability")[1].alias("score"))
+
+
+def fatality_risk_model_metrics(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """The :func:`score_quality` of the reviewed vehicles held out of training."""
+    checkpoint_dir(units.sparkSession)
+    return score_quality(reviewed_fatality_scores(units, persons).where("held_out").checkpoint())
+
+
+def score_quality(scores: DataFrame) -> DataFrame:
+    """Ranking, log loss and calibration of ``scores`` (VEH_BODY_STYL_ID, died, score) per body style and for 'ALL'.
+
+    ``auc`` is exact: the chance that a fatal vehicle scores above another, ties half, or null if either kind is missing. To
+    rank a group of any size, scores are cut into parts, ranked within each and shifted by the totals of the parts below.
+    """
+    group = "VEH_BODY_STYL_ID"
+    both = scores.withColumn(group, F.explode(F.array(group, F.lit(ALL_STYLES))))
+    chance = F.greatest(F.when(F.col("died") == 1, F.col("score")).otherwise(1 - F.col("score")), F.lit(1e-15))
+    tied = both.groupBy(group, F.floor(F.col("score") * SCORE_PARTS).alias("part"), "score").agg(
+        F.sum("died").alias("dead"), F.sum(1 - F.col("died")).alias("alive"), F.sum(-F.log(chance)).alias("loss"))
+    parts = tied.groupBy(group, "part").agg(F.sum("alive").alias("part_alive"))
+    below = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(group, "part", F.coalesce(F.sum("part_alive").over(below), F.lit(0)).alias("below_part"))
+    inside = Window.partitionBy(group, "part").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = tied.withColumn("below", F.coalesce(F.sum("alive").over(inside), F.lit(0))).join(parts, [group, "part"])
+    vehicles, deaths = F.sum(F.col("dead") + F.col("alive")), F.sum("dead")
+    wins = F.sum(F.col("dead") * (F.col("below_part") + F.col("below") + F.col("alive") / 2))
+    pairs = deaths * F.sum("alive")
+    return ranked.groupBy(group).agg(
+        vehicles.alias("vehicles"), deaths.alias("deaths"), (deaths / vehicles).alias("death_rate"),
+        (F.sum(F.col("score") * (F.col("dead") + F.col("alive"))) / vehicles).alias("mean_score"),
+        (F.sum("loss") / vehicles).alias("log_loss"), F.when(pairs > 0, wins / pairs).alias("auc"))
+
+
 # --- injury severity per person -----------------------------------------------------------------------
 
 PERSON_CATEGORICAL = [

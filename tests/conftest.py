@@ -49,15 +49,26 @@ def odd(data_root) -> str:
 
 
 def duck_over(base: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the six tables of ``base`` registered as views under their names."""
+    """A DuckDB connection with the crash tables of ``base`` registered as views under their names."""
     con = duckdb.connect()
-    for t in schema.TABLE_NAMES:
+    for t in (*schema.TABLE_NAMES, "reviewed_units", "reviewed_persons"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     return con
 
 
+def plain(value):
+    """Rows, structs and lists as tuples, and fractions to ten digits, since sums depend on the order of rows."""
+    if isinstance(value, dict):
+        value = value.values()
+    elif isinstance(value, float):
+        return float(f"{value:.10g}")
+    elif not isinstance(value, (tuple, list)):
+        return value
+    return tuple(plain(v) for v in value)
+
+
 def sorted_rows(rows) -> list[tuple]:
-    return sorted((tuple(r) for r in rows), key=repr)
+    return sorted(map(plain, rows), key=repr)
 
 
 def assert_same_rows(df, con, sql: str) -> None:

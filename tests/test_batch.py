@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens import jobs
-from crashlens.plans import batch, report
-from crashlens.sources import versioned
+from crashlens.plans import batch, report, upsert
+from crashlens.sources import sinks, versioned
 from crashlens.sources.sinks import write_csv, write_folder
 from crashlens.sources.tables import declared_types, read_csv_inferred, read_csv_typed, read_tables
 
@@ -57,12 +57,48 @@ def test_a_folder_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
         assert spark.read.parquet(path).count() == expected
 
 
-def test_staged_copies_are_clean(spark, odd, report_run):
+def test_staged_copies_are_clean(spark, report_run, tmp_path):
     root, _ = report_run
-    staged = batch.read_staged(spark, f"{root}/_staged")
-    stats = {r["table"]: r for r in batch.clean_stats(staged).collect()}
-    for name, row in stats.items():
-        assert row["rows_kept"] == row["rows_read"] and row["nulls_filled"] == 0, name
+    again = batch.stage_clean_tables(batch.read_staged(spark, f"{root}/_staged"), str(tmp_path))
+    for name, staged in again.items():
+        assert staged.rows_kept == staged.rows_read and staged.missing_filled == 0, name
+
+
+def test_nan_counts_as_missing_when_loading_by_manifest(spark, tmp_path):
+    """Made-up file: a row with only NaN goes, a NaN beside a value becomes 0, and quoted text may hold a line break."""
+    (tmp_path / "people.csv").write_text('CRASH_ID,PRSN_BAC_TEST_RSLT,DRVR_ZIP\n,NaN,\n7,NaN,"0 1\n2"\n7,0.1,NA\n')
+    got = batch.load_manifest_tables(spark, str(tmp_path), {"drivers": "people.csv"}, str(tmp_path / "staged")).collect()
+    assert [tuple(r) for r in got] == [("drivers", "people.csv", 3, 2, 1)]
+    rows = batch.read_staged(spark, str(tmp_path / "staged"), ["drivers"])["drivers"].collect()
+    assert sorted(map(tuple, rows)) == [(7, 0.0, "0 1\n2"), (7, 0.1, "NA")]
+
+
+class _Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("moves", range(0, 12))
+def test_a_merge_stopped_after_any_move_can_be_run_again(spark, tmp_path, monkeypatch, moves):
+    path = str(tmp_path / "t")
+    spark.range(20).selectExpr("id % 10 AS CRASH_ID", "0 AS v").repartition(3).write.parquet(path)
+    extract = spark.createDataFrame([(3, 1), (12, 1)], "CRASH_ID long, v int")
+    done, move = [], sinks._Folder.move
+
+    def stopping(self, source, target):
+        if len(done) == moves:
+            raise _Stopped
+        done.append(target)
+        move(self, source, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks._Folder, "move", stopping)
+        try:
+            upsert.upsert_crashes(spark, path, extract)
+        except _Stopped:
+            pass
+    upsert.upsert_crashes(spark, path, extract)
+    expected = sorted([(i % 10, 0) for i in range(20) if i % 10 != 3] + [(3, 1), (12, 1)])
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == expected
 
 
 def test_quoted_commas_survive_the_csv_round_trip(spark, report_run):

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from crashlens import jobs
-from crashlens.plans import batch, own_vehicle, quality, summaries
+from crashlens.plans import batch, casefiles, charges, comparisons, own_vehicle, quality, release, store, summaries, typos
 from tests.conftest import assert_same_rows, duck_over
 
 CASES = [
@@ -51,6 +51,14 @@ CASES = [
     (quality, "validate_and_quarantine_units", "VALIDATE_UNITS_SQL"),
     (batch, "load_and_clean_tables", None),
     (batch, "crash_report_batch", None),
+    (release, "public_release_persons", None),
+    (casefiles, "vehicle_case_files", None),
+    (store, "keyed_crash_store", None),
+    (typos, "make_typo_clusters", None),
+    (charges, "speeding_excess_outcomes", None),
+    (comparisons, "adjusted_casualties_by_make", None),
+    (comparisons, "restraint_effect_same_vehicle", None),
+    (comparisons, "fatal_factor_combinations", None),
 ]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from crashlens import schema
 from crashlens.functions.labels import folded, is_blank
 from crashlens.operators.components import min_label_components
-from crashlens.operators.dedup import keys_present, row_digest
+from crashlens.operators.dedup import keys_present, repeated, row_digest
 from crashlens.sources import versioned
 
 CRASH = "CRASH_ID"

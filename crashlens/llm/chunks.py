@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 4_000_000
 
 
-def in_chunks(docs: DataFrame, id_col: str, text_col: str, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
-    """``docs`` as (id, text, chunk), null texts empty, and the number of chunks, which grows with the total size."""
+def in_chunks(docs: DataFrame, id_col: str, text_col: str, chunk_bytes: int = CHUNK_BYTES, **others: str) -> tuple[DataFrame, int]:
+    """``docs`` as (id, text, chunk), null texts empty, and the number of chunks, which grows with the total size.
+
+    ``others`` are columns to keep, by their new names.
+    """
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     n = max(1, math.ceil(total / chunk_bytes))
     chunk = F.pmod(F.xxhash64(id_col, text_col), F.lit(n)).cast("int")
-    return docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), chunk.alias("chunk")), n
+    kept = [F.col(old).alias(new) for new, old in others.items()]
+    return docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), chunk.alias("chunk"), *kept), n
 
 
 def by_bucket(keys: np.ndarray, buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -73,6 +73,25 @@ def byte_hasher(data: np.ndarray) -> SpanHasher:
     return SpanHasher(_BYTE_CODES[data])
 
 
+def part_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of parts of a byte array that don't overlap; equal parts have equal hashes.
+
+    Each byte counts with a random number for its value and its place in the part, so no texts are known to collide.
+    """
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    lengths = ends - starts
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(first[-1] + lengths[-1]) - np.repeat(first, lengths)
+    codes = mix((place.astype(np.uint64) << np.uint64(8) | data[place + np.repeat(starts, lengths)]) * _STEP + _STEP)
+    sums = np.zeros(len(starts), np.uint64)
+    filled = lengths > 0
+    if filled.any():
+        sums[filled] = np.add.reduceat(codes, first[filled])
+    return mix(sums + lengths.astype(np.uint64))
+
+
+_STEP = np.uint64(0xD1342543DE82EF95)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 

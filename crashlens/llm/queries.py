@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import exact, leaks, near, passages, quality, sentencepiece, suffixes, tokencount, urls
+from crashlens.llm import exact, leaks, near, passages, perplexity, quality, sentencepiece, suffixes, tokencount, urls
 from crashlens.llm.common import read
 
 
@@ -59,3 +59,7 @@ def near_copies(spark: SparkSession, base: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     return leaks.benchmark_leaks(read(spark, base, "documents"), read(spark, base, "benchmark"))
+
+
+def quality_rules(spark: SparkSession, base: str) -> DataFrame:
+    return perplexity.quality_rules(read(spark, base, "documents"))

@@ -13,6 +13,7 @@ the square root of the table.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from copy import copy
 from functools import lru_cache
 
 import numpy as np
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 from crashlens.llm.common import stored
 
 CODES = 6
-CELLS = 1_000_000  # pairs estimated at a time
+CELLS = 100_000  # pairs estimated at a time
 PAIRS = 50_000  # pairs scored at a time
+SEEDS = 24
 WORD = 64
 
 
@@ -55,15 +57,27 @@ class Coded:
         self.norm = np.linalg.norm(turned, axis=1)
         self.coded = np.linalg.norm(turned - left, axis=1)
 
+    def of_label(self, label: int) -> Coded:
+        """Only the vectors with that label."""
+        part, own = copy(self), self.labels == label
+        for name in ("ids", "labels", "vectors", "rest", "norm", "coded"):
+            setattr(part, name, getattr(self, name)[own])
+        part.bits, part.lengths = [x[own] for x in self.bits], [x[own] for x in self.lengths]
+        return part
+
     def bounds(self, anchors: Coded, some: slice) -> tuple[np.ndarray, np.ndarray]:
         """The least and greatest inner product of each of ``some`` anchors with each vector."""
-        estimate = np.zeros((len(anchors.ids[some]), len(self.ids)))
+        shape = len(anchors.ids[some]), len(self.ids)
+        estimate = np.full(shape, self.dim, np.float32) * (sum(anchors.lengths)[some, None] * sum(self.lengths)).astype(np.float32)
         for theirs, far in zip(anchors.bits, anchors.lengths):
+            apart = np.zeros(shape, np.float32)
             for ours, near in zip(self.bits, self.lengths):
-                apart = np.bitwise_count(theirs[some, None] ^ ours[None]).sum(2, dtype=np.int64)
-                estimate += (self.dim - 2 * apart) * (far[some, None] * near)
+                for word in range(self.dim // WORD):
+                    apart += np.bitwise_count(theirs[some, None, word] ^ ours[:, word]) * near.astype(np.float32)
+            estimate -= apart * (2 * far[some, None]).astype(np.float32)
         error = anchors.coded[some, None] * self.rest + anchors.rest[some, None] * self.norm
-        error += 1e-9 * anchors.norm[some, None] * self.norm + 1e-6  # rounding
+        error += 1e-5 * anchors.norm[some, None] * self.norm + 1e-6  # rounding
+        error = error.astype(np.float32)
         return estimate - error, estimate + error
 
     def scores(self, anchors: Coded, which: np.ndarray, own: np.ndarray) -> np.ndarray:
@@ -77,51 +91,71 @@ def _nth(values: np.ndarray, n: int) -> np.ndarray:
     return -np.partition(-values, n - 1, axis=1)[:, n - 1] if values.shape[1] >= n else np.full(len(values), -np.inf)
 
 
-def _best(block: Coded, anchors: Coded, first: int, possible: np.ndarray, low: np.ndarray, high: np.ndarray, n: int) -> tuple:
-    """The ``n`` best of the ``possible`` pairs with scores from ``low`` to ``high``: anchors' places, vectors' places, scores."""
+def _bar(block: Coded, anchors: Coded, some: slice, middle: np.ndarray, low: np.ndarray, high: np.ndarray, n: int) -> np.ndarray:
+    """A score from ``low`` to ``high`` that at least ``n`` pairs of each anchor reach, from the most promising ones; else ``low``."""
+    most = min(SEEDS, middle.shape[1])
+    seeds = np.argpartition(-middle, most - 1, axis=1)[:, :most]
+    score = np.einsum("ij,ikj->ik", anchors.vectors[some], block.vectors[seeds])
+    fits = (score >= low) & (score <= high) & np.isfinite(np.take_along_axis(middle, seeds, 1))
+    return np.maximum(_nth(np.where(fits, score, -np.inf), n)[:, None], low)
+
+
+def _scored(block: Coded, anchors: Coded, first: int, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``possible`` pairs, best first for each anchor: anchors' places, vectors' places and scores."""
     which, own = np.nonzero(possible)
     score = block.scores(anchors, which + first, own)
-    fits = (score >= low[which]) & (score <= high[which])
-    which, own, score = which[fits], own[fits], score[fits]
     order = np.lexsort((block.ids[own], -score, which))
-    which, own, score = which[order], own[order], score[order]
-    place = np.arange(len(which)) - np.searchsorted(which, which)
-    return which[place < n] + first, own[place < n], score[place < n]
+    return which[order], own[order], score[order]
+
+
+def _leading(which: np.ndarray, n: int) -> np.ndarray:
+    """Which entries are among the first ``n`` of their anchor."""
+    return np.arange(len(which)) - np.searchsorted(which, which) < n
 
 
 def positives_in(block: Coded, anchors: Coded, n: int, _: list) -> pa.Table:
     """For each anchor the ``n`` best other vectors of its label within the block."""
-    out = []
-    step = max(1, CELLS // len(block.ids))
-    for a in range(0, len(anchors.ids), step):
-        some = slice(a, a + step)
-        least, most = block.bounds(anchors, some)
-        same = (anchors.labels[some, None] == block.labels) & (anchors.ids[some, None] != block.ids)
-        bar = _nth(np.where(same, least, -np.inf), n)
-        every = np.full(len(least), np.iinfo(np.int64).max)
-        which, own, score = _best(block, anchors, a, same & (most >= bar[:, None]), -every, every, n)
-        out.append(pa.table({"anchor_id": anchors.ids[which], "positive_id": block.ids[own], "positive_score": score}))
+    out = [pa.table({c: np.zeros(0, np.int64) for c in ("anchor_id", "positive_id", "positive_score")})]
+    for label in np.intersect1d(anchors.labels, block.labels):
+        own_block, own = block.of_label(label), anchors.of_label(label)
+        step = max(1, CELLS // len(own_block.ids))
+        for a in range(0, len(own.ids), step):
+            some = slice(a, a + step)
+            least, most = own_block.bounds(own, some)
+            others = own.ids[some, None] != own_block.ids
+            bar = _bar(own_block, own, some, np.where(others, least + most, -np.inf), -np.inf, np.inf, n)
+            which, found, score = _scored(own_block, own, a, others & (most >= bar))
+            first = _leading(which, n)
+            out.append(pa.table({
+                "anchor_id": own.ids[which + a][first], "positive_id": own_block.ids[found][first], "positive_score": score[first]}))
     return pa.concat_tables(out)
 
 
 def negatives_in(block: Coded, anchors: Coded, n: int, positives: list) -> pa.Table:
     """For each anchor and positive the ``n`` best vectors of other labels that score half to 0.95 times as high."""
     out = []
+    most_positives = max(map(len, positives))
     step = max(1, CELLS // len(block.ids))
     for a in range(0, len(anchors.ids), step):
         some = slice(a, a + step)
         least, most = block.bounds(anchors, some)
+        mine = positives[some]
+        scores = np.array([[p["score"] for p in own] + [-1] * (most_positives - len(own)) for own in mine], np.int64)
+        ids = np.array([[p["id"] for p in own] + [0] * (most_positives - len(own)) for own in mine], np.int64)
+        low, high = -(-scores // 2), scores * 19 // 20
+        # The positive with the lowest limits has the lowest bar, so pairs below that matter to none.
+        lowest = np.where(scores > 0, high, np.iinfo(np.int64).max).argmin(1)[:, None]
+        floor, top = np.take_along_axis(low, lowest, 1), np.take_along_axis(high, lowest, 1)
         other = anchors.labels[some, None] != block.labels
-        for slot in range(max(map(len, positives[some]), default=0)):
-            ids = np.array([p[slot]["id"] if slot < len(p) else 0 for p in positives[some]], np.int64)
-            scores = np.array([p[slot]["score"] if slot < len(p) else -1 for p in positives[some]], np.int64)
-            low, high = -(-scores // 2), scores * 19 // 20
-            sure = other & (least >= low[:, None]) & (most <= high[:, None])
-            bar = np.maximum(_nth(np.where(sure, least, -np.inf), n), low)
-            which, own, score = _best(block, anchors, a, other & (most >= bar[:, None]) & (least <= high[:, None]), low, high, n)
+        middle = least + most
+        bar = _bar(block, anchors, some, np.where(other & (middle <= 2 * top), middle, -np.inf), floor, top, n)
+        which, own, score = _scored(block, anchors, a, other & (most >= bar) & (least <= high.max(1, keepdims=True)))
+        for slot in range(most_positives):
+            fits = np.flatnonzero((score >= low[which, slot]) & (score <= high[which, slot]))
+            fits = fits[_leading(which[fits], n)]
             out.append(pa.table({
-                "anchor_id": anchors.ids[which], "positive_id": ids[which - a], "positive_score": scores[which - a],
-                "negative_id": block.ids[own], "negative_score": score}))
+                "anchor_id": anchors.ids[which[fits] + a], "positive_id": ids[which[fits], slot],
+                "positive_score": scores[which[fits], slot], "negative_id": block.ids[own[fits]], "negative_score": score[fits]}))
     return pa.concat_tables(out)
 
 

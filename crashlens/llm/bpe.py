@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable
 import ahocorasick
 
 NEVER = float("inf")
+MOST_TRANSITIONS = 300_000  # some 60 MB; beyond that they are worked out anew
 
 
 class PieceAutomaton:
@@ -82,5 +83,7 @@ class _Follows(dict):
         self._test = test
 
     def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= MOST_TRANSITIONS:
+            self.clear()
         self[pair] = self._test(*pair)
         return self[pair]

@@ -9,7 +9,11 @@ Texts that agree on a band are not all compared with each other. The most centra
 links that verify merge texts into classes, and only texts still in different classes go on. A text can have no more in
 common with another than the shingles that any other text still open has too. That bounds the similarity of a pair, and
 only pairs whose bound reaches the threshold are compared, block by block. So texts that were each edited in their own
-way part without being compared, and no link between classes is missed.
+way part without being compared.
+
+Where more than a set number of texts of one band are still open, they are not compared with each other, since their pairs
+would grow with the square of the group. They have all been compared with central texts by then. What that misses are links
+between texts that are each too far from those, and it can be turned off.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.chunks import KEY_ROWS, in_chunks, key_rows, member, repeated_within, shared_keys, unpack
-from crashlens.llm.common import SpanHasher, byte_hasher, mix, slices, stored
+from crashlens.llm.common import SpanHasher, byte_hasher, free_name, mix, slices, stored
 from crashlens.llm.exact import filter_of, mark_possible, without
 from crashlens.operators.components import min_label_components
 
@@ -32,6 +36,7 @@ SHINGLE = 5
 SLOTS, PARTS = 1 << 18, 16  # rarity is counted by hashed shingle, so the table never grows
 PICKS, BANDS, PICKS_A_BAND = 36, 32, 6  # texts of similarity 0.8 agree on a band in 99 of 100 cases, of 0.5 in 1 of 3
 HUBS = (1, 2)
+MOST_TOGETHER = 50
 BLOCK_TEXTS = 500
 ROUNDING = 1e-6  # of sums of weights, relative
 
@@ -186,12 +191,16 @@ def similarities(left: list[str], right: list[str], weights: np.ndarray) -> np.n
     return out
 
 
-def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
+                most_together: int | None = MOST_TOGETHER) -> DataFrame:
     """One row (id, class_id, class_size, kept) per row of ``docs``.
 
     Texts are linked if their similarity is at least ``similarity``, and a class is all that links connect. ``class_id`` is
     its smallest id, and the row with that id is kept. Null and wordless texts are copies only of equal texts. Null ids
     come last. Of rows equal in id and text, all are marked alike. Other columns are ignored.
+
+    ``most_together`` is the largest number of open texts of a band that are all compared with each other, after the central
+    ones were; None compares them all, however many there are.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -211,7 +220,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     classes = links = tested = None
     for hubs in (*HUBS, None):
         open_ = _open(members, classes)
-        pairs = _with_hubs(open_, hubs) if hubs else _within_reach(open_, compared, shared, similarity)
+        pairs = _with_hubs(open_, hubs) if hubs else _within_reach(_few(open_, most_together), compared, shared, similarity)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "near-copies")
@@ -224,9 +233,12 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
         classes = min_label_components(both, "content", "through")
     if classes is None:
         classes = members.select("content", F.col("content").alias("component")).limit(0)
-    rows = signs.select("id", "content").join(classes, "content", "left").select("id", F.coalesce("component", "content").alias("class"))
-    sizes = rows.groupBy("class").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return rows.join(sizes, "class").select(
+    # Rows are counted per text first, and a class is told to its texts before it is told to its rows.
+    texts = signs.groupBy("content").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("rows"))
+    texts = texts.join(classes, "content", "left").withColumn("class", F.coalesce("component", "content"))
+    sizes = texts.groupBy("class").agg(F.min("first").alias("class_id"), F.sum("rows").alias("class_size"))
+    told = texts.join(sizes, "class").select("content", "class_id", "class_size")
+    return signs.select("id", "content").join(told, "content").select(
         F.col("id").alias(id_col), "class_id", "class_size", F.col("id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
@@ -266,6 +278,11 @@ def _open(members: DataFrame, classes: DataFrame | None) -> DataFrame:
     return members.join(span.select("band"), "band")
 
 
+def _few(members: DataFrame, most: int | None) -> DataFrame:
+    """``members`` of the bands that hold at most ``most`` of them."""
+    return members if most is None else members.join(members.groupBy("band").count().where(F.col("count") <= most).select("band"), "band")
+
+
 def _with_hubs(members: DataFrame, hubs: int) -> DataFrame:
     """Pairs (a, b) of a band's first ``hubs`` texts and its other texts of another class."""
     order = Window.partitionBy("band").orderBy(F.desc("weight"), "content")
@@ -314,8 +331,10 @@ def _common_weights(texts: DataFrame, weights: Broadcast) -> DataFrame:
 def drop_near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each class of near copies, all columns unchanged.
 
-    Ids tell which rows go, so each should occur once. A row without an id goes if any such row is a copy of another.
+    Rows go by id and text together, so rows that share an id, or have none, stay unless their own text is a copy. Rows equal
+    in both go or stay together.
     """
-    marked = stored(near_copies(docs, similarity, id_col, text_col), "near-copies")
-    key = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
-    return without(docs, key, marked.where("not kept").select(key))
+    own = free_name(docs, "own")
+    keyed = docs.withColumn(own, F.struct(F.col(id_col).isNull(), F.col(id_col), F.md5(F.coalesce(text_col, F.lit("")))))
+    marked = stored(near_copies(keyed, similarity, own, text_col), "near-copies")
+    return without(keyed, F.col(own), marked.where("not kept").select(own)).select(*docs.columns)

@@ -19,6 +19,7 @@ from crashlens.llm.common import byte_hasher, mix, slices, stored
 
 WORDS, SHAPES = 1 << 15, 1 << 8  # words share hashed rows, so the vectors' size never grows
 DIM, NONZERO, HIDDEN = 32, 4, 16
+SLICE = 500_000  # bytes of text worked on at a time; the vectors of their words take some fifty times as much
 
 _KIND = np.full(256, 1, np.uint8)  # 0 white space, 1 lower case and letters beyond ASCII, 2 upper case, 3 digits, 4 signs
 _KIND[[0x20, *range(0x09, 0x0E)]] = 0
@@ -53,7 +54,7 @@ def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def context_vectors(texts: list[bytes]) -> np.ndarray:
     """Sums of the index vectors of left and right neighbours, one row for each word and shape row."""
     total = np.zeros((WORDS + SHAPES) * DIM)
-    for a, b in slices(texts):
+    for a, b in slices(texts, SLICE):
         rows, counts = features(texts[a:b])
         text = np.repeat(np.arange(b - a), counts)
         inside = text[1:] == text[:-1]
@@ -69,7 +70,7 @@ def context_vectors(texts: list[bytes]) -> np.ndarray:
 def pooled(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
     """The mean over each text's words of the two vectors of a word; zero for a text without words."""
     out = np.zeros((len(texts), vectors.shape[1]), np.float32)
-    for a, b in slices(texts):
+    for a, b in slices(texts, SLICE):
         rows, counts = features(texts[a:b])
         if len(rows):
             seen = np.flatnonzero(counts) + a

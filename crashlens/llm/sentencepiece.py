@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from crashlens.llm.bpe import PieceAutomaton
 
 SPACE = "▁"
+MOST_WORDS = 300_000  # whose pieces are kept, some 100 MB; beyond that they are encoded anew
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 
@@ -104,8 +105,8 @@ class Model(dict):
 
     def encode(self, text: str) -> np.ndarray:
         words = text.replace("\n", " \n").split(" ")
-        if "" in words or words[0][0] == "\n" or " \n" in text or not self._prefix:
-            # Runs of spaces, and spaces at an end or before a line break, don't part words one by one.
+        if "" in words or words[0][0] == "\n" or " \n" in text or SPACE in text or not self._prefix:
+            # Literal space signs, runs of spaces, and spaces at an end or before a line break, don't part words one by one.
             return np.array(self._by_stretch(self._prefix + text.replace(" ", SPACE)) if text else [], np.int32)
         return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.int32)
 
@@ -131,7 +132,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
         pieces = model(path)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                if len(pieces) > 1_000_000:  # stretches are encoded again rather than kept without bound
+                if len(pieces) > MOST_WORDS:
                     pieces.clear()
                 texts = [x or "" for x in part.column("text").to_pylist()]
                 ids = [pieces.encode(x) for x in texts]

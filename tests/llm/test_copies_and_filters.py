@@ -76,6 +76,13 @@ def test_near_copies_in_a_large_family(spark):
     assert [tuple(r) for r in got] == [(0, 1500)]
 
 
+def test_rows_without_an_id_go_by_their_own_text(spark):
+    base, other = " ".join(_words(1, 60)), " ".join(_words(2, 60))
+    docs = _docs(spark, [(None, base), (3, base + " end"), (None, other), (5, None), (5, base), (6, "")])
+    left = sorted([tuple(r)[:2] for r in near.drop_near_copies(docs).collect()], key=str)
+    assert left == sorted([(3, base + " end"), (None, other), (5, None)], key=str)
+
+
 def test_benchmark_leaks(spark):
     item, noise = _words(3, 40), _words(4, 200)
     edited = [*item[:39], "changed"]

@@ -37,6 +37,11 @@ def test_pieces_equal_the_library_and_decode_back():
     assert [model.decode(x) for x in ids] == texts
 
 
+def test_literal_space_signs_beside_spaces():
+    texts, model = ["a▁ b", "▁", " ▁ ▁x", "no▁w here\n▁ x"], pieces.Model(MODEL)
+    assert [model.encode(x).tolist() for x in texts] == sentencepiece.SentencePieceProcessor(model_file=MODEL).encode(texts)
+
+
 def test_token_queries_over_odd_rows(spark):
     rows = [(1, "Hello there", 9), (1, "Hello there", 9), (None, None, 3), (2, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids long")

@@ -40,37 +40,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n-1, modulo 2**64."""
-    out = np.full(max(n, 1), base, np.uint64)
-    out[0] = 1
-    np.multiply.accumulate(out, out=out)
-    return out[:n]
-
-
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-
-
 class SpanHasher:
     """64-bit hashes of any spans of one array of 64-bit numbers: equal spans have equal hashes.
 
-    Costs one pass over the array and then constant time a span.
+    Spans of one, two, four and more numbers get theirs from two halves. Any other is told by the two longest of these that
+    cover it. Each step mixes all bits, so unlike sums of powers there are no texts that are known to collide.
     """
 
     def __init__(self, values: np.ndarray):
-        n = len(values)
-        self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(values * powers(_BASE, n), out=self._sums[1:])
-        self._back = powers(_INVERSE, n + 1)
+        self._values = values
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._back[starts] + (ends - starts).astype(np.uint64))
-
-
-def byte_hasher(data: np.ndarray) -> SpanHasher:
-    return SpanHasher(_BYTE_CODES[data])
+        lengths = ends - starts
+        out, longest = np.zeros(len(starts), np.uint64), lengths.max(initial=0)
+        level, span = mix(self._values), 1
+        while span <= longest:
+            here = slice(None) if (lengths // span == 1).all() else np.flatnonzero(lengths // span == 1)
+            out[here] = mix(mix(level[starts[here]]) + level[ends[here] - span] + lengths[here].astype(np.uint64))
+            if 2 * span <= longest:
+                level = mix(mix(level[:-span]) + level[span:])
+            span *= 2
+        return out
 
 
 def part_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

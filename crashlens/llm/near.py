@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.chunks import KEY_ROWS, in_chunks, key_rows, member, repeated_within, shared_keys, unpack
-from crashlens.llm.common import SpanHasher, byte_hasher, free_name, mix, slices, stored
+from crashlens.llm.common import SpanHasher, free_name, mix, part_hashes, slices, stored
 from crashlens.llm.exact import filter_of, mark_possible, without
 from crashlens.operators.components import min_label_components
 
@@ -63,7 +63,7 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     counts = np.where(n_words > 0, np.maximum(n_words - SHINGLE + 1, 1), 0)
     text = np.repeat(np.arange(len(texts)), counts)
     begin = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(np.cumsum(n_words) - n_words, counts)
-    hashes = SpanHasher(byte_hasher(data)(starts, ends))(begin, begin + np.minimum(n_words, SHINGLE)[text])
+    hashes = SpanHasher(part_hashes(data, starts, ends))(begin, begin + np.minimum(n_words, SHINGLE)[text])
     own = mix(hashes + mix(text.astype(np.uint64)))
     order = np.argsort(own, kind="stable")
     new = np.diff(own[order], prepend=~own[order[:1]]) != 0

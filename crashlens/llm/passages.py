@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from crashlens.llm.chunks import (
     CHUNK_BYTES, KEY_ROWS, Texts, covered, in_chunks, key_rows, member, repeated_within, shared_keys, unpack)
-from crashlens.llm.common import SpanHasher, byte_hasher, mix, words_of
+from crashlens.llm.common import SpanHasher, mix, part_hashes, words_of
 
 ROUNDS = 5
 _TOP = np.uint64(63)
@@ -68,7 +68,7 @@ class _Windows:
     def __init__(self, table: pa.Table, size: int):
         self.texts = Texts(table, b"\n")
         self.begins, self.ends = words_of(self.texts.data)
-        self.words = byte_hasher(self.texts.data)(self.begins, self.ends)
+        self.words = part_hashes(self.texts.data, self.begins, self.ends)
         self.text = np.searchsorted(self.texts.ends, self.begins, side="right")
         start = np.arange(max(0, len(self.words) - size + 1))
         self.starts = start[self.text[start] == self.text[start + size - 1]]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import byte_hasher, mix, slices, stored
+from crashlens.llm.common import mix, part_hashes, slices, stored
 
 WORDS, SHAPES = 1 << 15, 1 << 8  # words share hashed rows, so the vectors' size never grows
 DIM, NONZERO, HIDDEN = 32, 4, 16
@@ -40,7 +40,7 @@ def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     ends = np.append(starts[1:], len(data))
     real = group[starts] > 0
     starts, ends = starts[real], ends[real]
-    words = byte_hasher(data)(starts, ends)
+    words = part_hashes(data, starts, ends)
     limits = np.cumsum([len(x) + 1 for x in texts])
     counts = np.diff(np.searchsorted(starts, limits), prepend=0)
     again = np.zeros(len(words), np.uint8)

@@ -11,17 +11,41 @@ one leader only, and part by where they leave it and the byte they leave it with
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crashlens.llm.chunks import (
     CHUNK_BYTES, KEY_ROWS, Texts, by_bucket, in_chunks, key_rows, member, repeated_within, shared_keys, unpack)
-from crashlens.llm.common import byte_hasher
+from crashlens.llm.common import mix
 
 SHALLOW = 16
 SEPARATOR = b"\xff"  # never part of UTF-8
 _LOW = np.uint64(0xFFFFFFFF)
+_BASE = 0x9E3779B97F4A7C15
+_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to n-1, modulo 2**64."""
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out, out=out)
+
+
+def _piece_codes(data: np.ndarray, piece: int) -> np.ndarray:
+    """A code for the ``piece`` bytes from each place on. Pieces that share one by chance only get sorted together."""
+    sums = np.append(np.uint64(0), np.cumsum(_BYTE_CODES[data] * _powers(_BASE, len(data))))
+    n = max(0, len(data) - piece + 1)
+    return mix((sums[piece:piece + n] - sums[:n]) * _powers(pow(_BASE, -1, 1 << 64), n))
+
+
+def _digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit digests that tell whole runs of bytes apart."""
+    view = memoryview(np.ascontiguousarray(data))
+    return np.frombuffer(b"".join([blake2b(view[a:b], digest_size=8).digest() for a, b in zip(starts.tolist(), ends.tolist())]), np.uint64)
 
 
 def _eight_bytes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -85,9 +109,8 @@ class _Strings:
     def __init__(self, table: pa.Table, size: int, n_buckets: int):
         self.texts, self.size = Texts(table, SEPARATOR), size
         data, piece = self.texts.data, max(1, size // 3)
-        self.hasher = byte_hasher(data)
-        places = np.arange(max(0, len(data) - piece + 1))
-        codes = self.hasher(places, places + piece)
+        codes = _piece_codes(data, piece)
+        places = np.arange(len(codes))
         least = _sliding_minimum((codes & ~_LOW) | places.astype(np.uint64), size - piece + 1)
         inside = ~self.texts.covered(np.maximum(self.texts.ends - size, 0), self.texts.ends)[:len(least)]
         first = np.flatnonzero(inside)
@@ -143,7 +166,7 @@ def drop_repeated_bytes(docs: DataFrame, size: int = 200, id_col: str = "doc_id"
         recur = member(strings.anchors, unpack(shared)) | member(strings.anchors, repeated_within(strings.anchors))
         begins, counts, anchors = strings.begins[recur], strings.counts[recur], strings.anchors[recur]
         ends = begins + counts + size - 1
-        _, one, which, times = np.unique(strings.hasher(begins, ends), return_index=True, return_inverse=True, return_counts=True)
+        _, one, which, times = np.unique(_digests(strings.texts.data, begins, ends), return_index=True, return_inverse=True, return_counts=True)
         settled = times[which] > 1
         rows = [(chunk, chunk % n, begins[settled], counts[settled], b"")]
         asked = np.where(settled, _NOT_ASKED, begins)
@@ -165,7 +188,7 @@ def drop_repeated_bytes(docs: DataFrame, size: int = 200, id_col: str = "doc_id"
             ends = np.cumsum(count + size - 1)
             starts = ends - count - size + 1
             # Equal runs from different chunks repeat in whole; one of them is sorted among the others.
-            _, one, which, times = np.unique(byte_hasher(data)(starts, ends), return_index=True, return_inverse=True, return_counts=True)
+            _, one, which, times = np.unique(_digests(data, starts, ends), return_index=True, return_inverse=True, return_counts=True)
             offset = np.arange(count[one].sum()) - np.repeat(np.cumsum(count[one]) - count[one], count[one])
             found = repeated_suffixes(data, np.repeat(starts[one], count[one]) + offset, size)
             first = np.cumsum(count[one]) - count[one]

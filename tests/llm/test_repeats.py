@@ -41,6 +41,15 @@ def test_repeated_bytes_match_a_plain_search(spark):
         assert got[i] == (len(own), sum(gone), spans, bytes(b for b, g in zip(own, gone) if not g)), ROWS[i]
 
 
+def test_texts_made_to_collide_are_told_apart(spark):
+    """Made up: two words of 2,048 letters whose sums of powers are equal modulo 2**64, whatever the base."""
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    texts = [" ".join([*map(str, range(34)), w]) for w in (word, other)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["n_removed"] for r in passages.drop_repeated_passages(docs).collect()} == {0}
+
+
 def test_empty_tables_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "w " * 50), (None, "w " * 50), (None, None)], "doc_id long, text string")
     for operator in (passages.drop_repeated_passages, suffixes.drop_repeated_bytes):

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable
 import ahocorasick
 
 NEVER = float("inf")
-MOST_TRANSITIONS = 300_000  # some 60 MB; beyond that they are worked out anew
+MOST_TRANSITIONS = 150_000  # some 30 MB; beyond that they are worked out anew
 
 
 class PieceAutomaton:

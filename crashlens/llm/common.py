@@ -94,7 +94,7 @@ def words_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def slices(texts: list[bytes], most: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def slices(texts: list[bytes], most: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Index ranges of consecutive texts that together hold about ``most`` bytes; a longer text stands alone."""
     at = 0
     while at < len(texts):

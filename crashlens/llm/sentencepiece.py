@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from crashlens.llm.bpe import PieceAutomaton
 
 SPACE = "▁"
-MOST_WORDS = 300_000  # whose pieces are kept, some 100 MB; beyond that they are encoded anew
+MOST_WORDS = 150_000  # whose pieces are kept, some 50 MB; beyond that they are encoded anew
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import schema
@@ -50,18 +50,20 @@ class Staged:
 
 
 def _stage(df: DataFrame, root: str, run: str) -> Staged:
-    """Write the cleaned copy of ``df``, counting rows and filled cells in the same pass."""
+    """Write the cleaned copy of ``df`` and count rows and filled cells.
+
+    The figures take a pass of their own. Observing them during the write would leave the session unable to apply models.
+    """
     kept = any_present(df, df.columns)
     missing = reduce(lambda a, b: a + b, [is_missing(df, c).cast("bigint") for c in df.columns])
-    figures = Observation()
-    seen = df.observe(
-        figures, F.count(F.lit(1)).alias("rows_read"), F.count(F.when(kept, 1)).alias("rows_kept"),
-        F.coalesce(F.sum(F.when(kept, missing)), F.lit(0)).alias("missing_filled"))
-    return Staged(versioned.write_version(clean(seen), root, run=run), **figures.get)
+    figures = df.agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count(F.when(kept, 1)).alias("rows_kept"),
+        F.coalesce(F.sum(F.when(kept, missing)), F.lit(0)).alias("missing_filled")).first()
+    return Staged(versioned.write_version(clean(df), root, run=run), **figures.asDict())
 
 
 def stage_clean_tables(tables: Mapping[str, DataFrame], root: str, run: str | None = None) -> dict[str, Staged]:
-    """Write the cleaned copy of every table as a new version under ``<root>/<table>``. Each table is read once."""
+    """Write the cleaned copy of every table as a new version under ``<root>/<table>``."""
     run = run or versioned.run_name()
     staged = _run_all([lambda name=name: _stage(tables[name], f"{root}/{name}", run) for name in tables])
     return dict(zip(tables, staged))

@@ -73,6 +73,11 @@ def test_nan_counts_as_missing_when_loading_by_manifest(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [(7, 0.0, "0 1\n2"), (7, 0.1, "NA")]
 
 
+def test_models_apply_after_tables_were_staged(spark, sf0001, tmp_path):
+    batch.load_and_clean_tables(spark, sf0001, str(tmp_path)).collect()
+    assert jobs.fatality_risk_model_metrics(spark, sf0001).count() > 0
+
+
 class _Stopped(Exception):
     pass
 

@@ -7,13 +7,10 @@ other, so that a text copied often doesn't make its own shingles common and its
 
 Texts that agree on a band are not all compared with each other. The most central ones are compared with the rest first;
 links that verify merge texts into classes, and only texts still in different classes go on. A text can have no more in
-common with another than the shingles that any other text still open has too. That bounds the similarity of a pair, and
-only pairs whose bound reaches the threshold are compared, block by block. So texts that were each edited in their own
-way part without being compared.
-
-Where more than a set number of texts of one band are still open, they are not compared with each other, since their pairs
-would grow with the square of the group. They have all been compared with central texts by then. What that misses are links
-between texts that are each too far from those, and it can be turned off.
+common with another than the shingles that any other text still open has too. Their weights are summed in buckets, and two
+texts share at most the smaller sum of each bucket. That bounds the similarity of a pair, and only pairs whose bound reaches
+the threshold are compared, block by block. So texts that were each edited in their own way part without being compared,
+and no link is lost.
 """
 
 from __future__ import annotations
@@ -36,7 +33,8 @@ SHINGLE = 5
 SLOTS, PARTS = 1 << 18, 16  # rarity is counted by hashed shingle, so the table never grows
 PICKS, BANDS, PICKS_A_BAND = 36, 32, 6  # texts of similarity 0.8 agree on a band in 99 of 100 cases, of 0.5 in 1 of 3
 HUBS = (1, 2)
-MOST_TOGETHER = 50
+BUCKETS = 64
+BAND_TEXTS = 4000
 BLOCK_TEXTS = 500
 ROUNDING = 1e-6  # of sums of weights, relative
 
@@ -191,16 +189,12 @@ def similarities(left: list[str], right: list[str], weights: np.ndarray) -> np.n
     return out
 
 
-def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
-                most_together: int | None = MOST_TOGETHER) -> DataFrame:
+def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (id, class_id, class_size, kept) per row of ``docs``.
 
     Texts are linked if their similarity is at least ``similarity``, and a class is all that links connect. ``class_id`` is
     its smallest id, and the row with that id is kept. Null and wordless texts are copies only of equal texts. Null ids
     come last. Of rows equal in id and text, all are marked alike. Other columns are ignored.
-
-    ``most_together`` is the largest number of open texts of a band that are all compared with each other, after the central
-    ones were; None compares them all, however many there are.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -220,7 +214,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     classes = links = tested = None
     for hubs in (*HUBS, None):
         open_ = _open(members, classes)
-        pairs = _with_hubs(open_, hubs) if hubs else _within_reach(_few(open_, most_together), compared, shared, similarity)
+        pairs = _with_hubs(open_, hubs) if hubs else _within_reach(open_, compared, shared, similarity)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "near-copies")
@@ -278,11 +272,6 @@ def _open(members: DataFrame, classes: DataFrame | None) -> DataFrame:
     return members.join(span.select("band"), "band")
 
 
-def _few(members: DataFrame, most: int | None) -> DataFrame:
-    """``members`` of the bands that hold at most ``most`` of them."""
-    return members if most is None else members.join(members.groupBy("band").count().where(F.col("count") <= most).select("band"), "band")
-
-
 def _with_hubs(members: DataFrame, hubs: int) -> DataFrame:
     """Pairs (a, b) of a band's first ``hubs`` texts and its other texts of another class."""
     order = Window.partitionBy("band").orderBy(F.desc("weight"), "content")
@@ -297,19 +286,37 @@ def _within_reach(members: DataFrame, texts: DataFrame, weights: Broadcast, leas
     own = stored(texts.join(members.select("content").distinct(), "content"), "near-copies")
     common = stored(_common_weights(own, weights), "near-copies").where(F.col("common") >= (least - ROUNDING) * F.col("total"))
     rows = members.join(common, "content")
-    rows = stored(rows.join(rows.groupBy("content").agg(F.collect_set("band").alias("bands")), "content"), "near-copies")
-    a, b = rows.alias("a"), rows.alias("b")
-    most = F.least("a.common", "b.common")
-    reach = most >= (least - ROUNDING) * (F.col("a.total") + F.col("b.total") - most)
-    # A pair that shares several bands is named in the first of them only.
-    first = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")
-    apart = (F.col("a.content") < F.col("b.content")) & (F.col("a.class") != F.col("b.class"))
-    return a.join(b, (F.col("a.band") == F.col("b.band")) & apart & reach & first).select(
-        F.col("a.content").alias("a"), F.col("b.content").alias("b"))
+    # Large bands are cut into parts, and every two parts meet in a group of their own.
+    span = rows.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("n"))
+    rows = rows.join(span.where("low < high").select("band", F.ceil(F.col("n") / BAND_TEXTS).alias("parts")), "band")
+    rows = stored(rows, "near-copies")
+    rows = rows.join(rows.groupBy("content").agg(F.collect_set("band").alias("bands")), "content")
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("content"), "parts")).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+
+    def reached(key: tuple, table: pa.Table) -> pa.Table:
+        kind = table.column("class").combine_chunks().dictionary_encode().indices.to_numpy()
+        # Texts of the largest class come last: they need no comparison with each other.
+        largest = kind == np.bincount(kind).argmax()
+        table = table.take(np.argsort(largest, kind="stable"))
+        kind = kind[np.argsort(largest, kind="stable")]
+        part, total = (table.column(c).to_numpy() for c in ("part", "total"))
+        buckets = table.column("buckets").combine_chunks().flatten().to_numpy().reshape(-1, BUCKETS)
+        content, bands = table.column("content").to_pylist(), [set(x) for x in table.column("bands").to_pylist()]
+        band, within, found = key[0].as_py(), key[1] == key[2], []
+        for a in range(int((~largest).sum())):
+            common = np.minimum(buckets[a], buckets[a + 1:]).sum(axis=1)
+            reach = common >= (least - ROUNDING) * (total[a] + total[a + 1:] - common)
+            reach &= (kind[a + 1:] != kind[a]) & (within | (part[a + 1:] != part[a]))
+            # A pair that shares several bands is named in the first of them only.
+            found += [sorted((content[a], content[b])) for b in np.flatnonzero(reach) + a + 1 if min(bands[a] & bands[b]) == band]
+        return pa.table({"a": pa.array([x for x, _ in found], pa.binary()), "b": pa.array([x for _, x in found], pa.binary())})
+
+    groups = rows.groupBy("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    return groups.applyInArrow(reached, "a binary, b binary")
 
 
 def _common_weights(texts: DataFrame, weights: Broadcast) -> DataFrame:
-    """For each text the total weight of its shingles, and the weight of those that another of the texts has too."""
+    """For each text the total weight of its shingles, and the weight of those that another of the texts has too, also by bucket."""
     chunked, n = in_chunks(texts, "content", "text")
 
     def keyed(key: tuple, table: pa.Table) -> pa.Table:
@@ -319,13 +326,16 @@ def _common_weights(texts: DataFrame, weights: Broadcast) -> DataFrame:
         keys, slots, counts = shingles(table.column("text").to_pylist())
         weight, text = weights.value[slots % SLOTS], np.repeat(np.arange(len(counts)), counts)
         recurs = member(keys, unpack(elsewhere)) | member(keys, repeated_within(keys))
+        bucket = text * BUCKETS + (mix(keys) % np.uint64(BUCKETS)).astype(np.int64)
+        common = np.bincount(bucket, weight * recurs, len(counts) * BUCKETS)
         return pa.table({
             "content": table.column("id"), "total": np.bincount(text, weight, len(counts)),
-            "common": np.bincount(text, weight * recurs, len(counts))})
+            "common": common.reshape(-1, BUCKETS).sum(axis=1),
+            "buckets": pa.FixedSizeListArray.from_arrays(common, BUCKETS).cast(pa.list_(pa.float64()))})
 
     groups = chunked.groupBy("chunk")
     shared = shared_keys(groups.applyInArrow(keyed, KEY_ROWS)).groupBy("chunk")
-    return groups.cogroup(shared).applyInArrow(weighed, "content binary, total double, common double")
+    return groups.cogroup(shared).applyInArrow(weighed, "content binary, total double, common double, buckets array<double>")
 
 
 def drop_near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

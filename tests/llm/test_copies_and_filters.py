@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashlens.llm import exact, leaks, near, queries, urls
@@ -44,8 +45,13 @@ def test_near_copies(spark):
     assert near.near_copies(docs.limit(0)).count() == 0
 
 
-def test_near_copies_in_a_family_of_edits(spark):
-    """Texts edited from one base to different degrees, some of them twice, against a comparison of all pairs."""
+@pytest.mark.parametrize("band_texts", [near.BAND_TEXTS, 7])
+def test_near_copies_in_a_family_of_edits(spark, monkeypatch, band_texts):
+    """Texts edited from one base to different degrees, some of them twice, against a comparison of all pairs.
+
+    Whether a band is compared at once or in parts makes no difference.
+    """
+    monkeypatch.setattr(near, "BAND_TEXTS", band_texts)
     rng = random.Random(5)
     base, texts = _words(7, 200), []
     for i in range(60):

@@ -10,14 +10,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens import schema
 
 
-# For files whose quoted text may hold line breaks and doubled quotes. Such a file is read by one task, so large
-# extracts should come as folders of many files.
+# For files whose quoted text may hold line breaks and doubled quotes. A file that does hold such line breaks is read by one
+# task, so large extracts of that kind should come as folders of many files.
 QUOTED_LINES = {"multiLine": "true", "escape": '"'}
+LARGE_FILE = 128 * 1024 * 1024  # bytes; larger ones are worth a look whether they can be read in parts
 
 
 def table_path(base: str, name: str, fmt: str = "parquet") -> str:
@@ -69,13 +71,30 @@ def read_csv_header(spark: SparkSession, path: str) -> list[str]:
     return [str(v) for v in first[0]]
 
 
+def _must_stay_whole(spark: SparkSession, path: str) -> bool:
+    """Whether CSV files can't be cut at any line end, or are too small to gain from it.
+
+    A line may be cut off if every quote in it belongs to a quoted field that the line also closes. Lines of spaces only
+    count as rows just where files are read whole.
+    """
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > LARGE_FILE).select("length").isEmpty():
+        return True
+    line = F.col("value")
+    left = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), '(^|,)"[^"]*"(?=,|$)', "$1")
+    unsafe = (line.contains('"') & left.contains('"')) | line.rlike(r"^[\x00-\x20]+$")
+    return not spark.read.text(path).where(unsafe).isEmpty()
+
+
 def read_csv_typed(spark: SparkSession, path: str, declared: Mapping[str, T.DataType], **options) -> DataFrame:
     """Read headered CSV with declared column types and no inference scan.
 
     The header is read first so that columns bind by name: declared columns get their declared type and any
     unknown extra column is kept as a string. Empty fields come back as null. ZIP codes and similar text stay
-    text, so leading zeros survive. Pass ``**QUOTED_LINES`` for files with line breaks inside quoted text.
+    text, so leading zeros survive. Pass ``**QUOTED_LINES`` for files that may have line breaks inside quoted text; large
+    files without any are still read in parts.
     """
+    if options == QUOTED_LINES and not _must_stay_whole(spark, path):
+        options["multiLine"] = "false"
     names = read_csv_header(spark, path)
     fields = [T.StructField(n, declared.get(n, T.StringType()), True) for n in names]
     reader = spark.read.option("header", True).option("enforceSchema", True).option("mode", "PERMISSIVE")

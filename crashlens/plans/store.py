@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.dedup import keys_present
@@ -25,17 +25,23 @@ OUTCOMES = ["repeats", "no_key", "conflicts", "orphans", "stored"]
 
 
 def _judged(rows: DataFrame, key: list[str], unique: bool, parents: DataFrame | None) -> DataFrame:
-    """The distinct rows with ``_copies``, how often each came, and ``_outcome``, what becomes of the first copy."""
-    judged = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    outcome: Column = F.when(~keys_present(key), "no_key")
+    """The distinct rows with ``_copies``, how often each came, and ``_outcome``, what becomes of the first copy.
+
+    Rows are dealt out once, by the key that leads to their parent. Equal rows, rows of one key and the parent then meet in the
+    same place. Rows without a key need none of that and are only counted, so that they don't gather there.
+    """
+    copies = F.count(F.lit(1)).alias("_copies")
+    no_key = rows.where(~keys_present(key)).groupBy(*rows.columns).agg(copies).withColumn("_outcome", F.lit("no_key"))
+    together = parents.columns if parents is not None else key
+    judged = rows.where(keys_present(key)).repartition(*together).groupBy(*rows.columns).agg(copies)
+    outcome: Column = F.when(F.lit(False), "")
     if unique:
-        twice = judged.where(keys_present(key)).groupBy(*key).count().where("count > 1").select(*key, F.lit(True).alias("_twice"))
-        judged = judged.join(twice, key, "left")
-        outcome = outcome.when(F.col("_twice"), "conflicts")
+        judged = judged.withColumn("_same_key", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+        outcome = outcome.when(F.col("_same_key") > 1, "conflicts")
     if parents is not None:
         judged = judged.join(parents.withColumn("_parent", F.lit(True)), parents.columns, "left")
         outcome = outcome.when(F.col("_parent").isNull(), "orphans")
-    return judged.select(*rows.columns, "_copies", outcome.otherwise("stored").alias("_outcome"))
+    return judged.select(*rows.columns, "_copies", outcome.otherwise("stored").alias("_outcome")).unionByName(no_key)
 
 
 def build_keyed_store(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:

@@ -42,6 +42,19 @@ def test_every_released_combination_is_shared(spark, odd):
         {"CRASH_ID": F.lit(99), "DRVR_ZIP": F.lit("12345\n")}))).collect()].count(None) == 5
 
 
+def test_a_store_deals_out_whole_rows_only_once(spark, odd):
+    held = read_tables(spark, odd)
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = store._judged(held["primary_persons"], store.PERSON, True, held["units"].select(*store.VEHICLE).distinct())
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    # One for rows with a key, one for copies of rows without, one for the parents' keys.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_a_stored_keyed_store_rejects_nothing(spark, odd, tmp_path):
     counts = store.build_keyed_store(spark, read_tables(spark, odd), str(tmp_path / "a")).collect()
     assert all(r["rows_read"] == sum(r[o] for o in ("repeats", *store.OUTCOMES[1:])) for r in counts)

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable
 import ahocorasick
 
 NEVER = float("inf")
-MOST_TRANSITIONS = 150_000  # some 30 MB; beyond that they are worked out anew
+MOST_TRANSITIONS = 250_000  # some 50 MB; beyond that they are worked out anew
 
 
 class PieceAutomaton:
@@ -65,14 +65,17 @@ class PieceAutomaton:
     def encode(self, text: str) -> list[str]:
         """The pieces of ``text``; characters outside the vocabulary are pieces of their own."""
         last, follows = [""] * (len(text) + 1), self._follows
+        found = -1
         for end, piece in self._matches(text):
-            if not last[end + 1] and (not (before := last[end + 1 - len(piece)]) or follows[before, piece]):
-                last[end + 1] = piece
+            if end != found and (not (before := last[end + 1 - len(piece)]) or follows[before, piece]):
+                last[end + 1], found = piece, end
         pieces, n = [], len(text)
         while n:
-            pieces.append(last[n] or text[n - 1])
-            n -= len(pieces[-1])
-        return pieces[::-1]
+            piece = last[n] or text[n - 1]
+            pieces.append(piece)
+            n -= len(piece)
+        pieces.reverse()
+        return pieces
 
 
 class _Follows(dict):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from crashlens.llm.bpe import PieceAutomaton
 
 SPACE = "▁"
-MOST_WORDS = 150_000  # whose pieces are kept, some 50 MB; beyond that they are encoded anew
+MOST_WORDS = 150_000  # whose pieces are kept, some 30 MB; beyond that they are encoded anew
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 
@@ -49,7 +50,7 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 class Model(dict):
-    """Piece ids by word, filled as words come up. Reads BPE models with byte fallback.
+    """Piece ids by word, as the bytes of 32-bit numbers, filled as words come up. Reads BPE models with byte fallback.
 
     A word is what stands between two spaces and is encoded with the space before it. One that starts a line is kept
     with the line break instead.
@@ -88,17 +89,18 @@ class Model(dict):
         self._stretches = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n").findall
 
     def _shortest_path(self, stretch: str) -> list[int]:
-        ids: list[int] = []
-        for piece in self._automaton.encode(stretch):
-            i = self._ids.get(piece)
-            ids += [self._bytes[b] for b in piece.encode()] if i is None else [i]
+        pieces = self._automaton.encode(stretch)
+        ids = list(map(self._ids.get, pieces))
+        if None in ids:
+            ids = list(chain.from_iterable([self._bytes[b] for b in p.encode()] if i is None else [i] for p, i in zip(pieces, ids)))
         return ids
 
     def _by_stretch(self, normalised: str) -> list[int]:
         return list(chain.from_iterable(map(self._shortest_path, self._stretches(normalised))))
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self._by_stretch(word if word[0] == "\n" else SPACE + word)
+    def __missing__(self, word: str) -> bytes:
+        # A word within a line is one stretch.
+        ids = array("i", self._by_stretch(word) if word[0] == "\n" else self._shortest_path(SPACE + word)).tobytes()
         if len(word) < 40:
             self[word] = ids
         return ids
@@ -108,7 +110,7 @@ class Model(dict):
         if "" in words or words[0][0] == "\n" or " \n" in text or SPACE in text or not self._prefix:
             # Literal space signs, runs of spaces, and spaces at an end or before a line break, don't part words one by one.
             return np.array(self._by_stretch(self._prefix + text.replace(" ", SPACE)) if text else [], np.int32)
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, without the leading space that encoding adds; bytes that form no character become U+FFFD."""

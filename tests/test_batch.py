@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,25 @@ def test_models_apply_after_tables_were_staged(spark, sf0001, tmp_path):
     assert jobs.fatality_risk_model_metrics(spark, sf0001).count() > 0
 
 
+def test_rows_of_very_frequent_crashes_do_not_pile_up_in_one_task(spark, monkeypatch):
+    """Made-up rows: a quarter each belongs to crash 7, to crash 8 and to none."""
+    monkeypatch.setattr(upsert, "MANY_ROWS", 1000, raising=False)
+    stored = spark.range(0, 40_000, 1, 8).selectExpr("CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN 8 WHEN 2 THEN id END AS CRASH_ID", "id AS v")
+    extract = spark.createDataFrame([(8, -1), (10, -1), (None, -1)], "CRASH_ID long, v long")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = upsert.replace_crashes(stored, extract).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    ids = [7, 8, None, None]
+    expected = [(i if i % 4 == 2 else ids[i % 4], i) for i in range(40_000) if i % 4 != 1 and i != 10]
+    assert sorted((r["CRASH_ID"] or 0, r["v"]) for r in rows) == sorted((c or 0, v) for c, v in [*expected, (8, -1), (10, -1), (None, -1)])
+    assert max(Counter(r["task"] for r in rows).values()) < 5000
+
+
 class _Stopped(Exception):
     pass
 

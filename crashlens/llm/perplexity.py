@@ -25,7 +25,10 @@ ORDER = 4
 SHARD = 250_000  # strings
 SIDE_BY_SIDE = 8  # chunks, at least, that ask one copy of a shard
 FENCE = 6.0
-SYMBOLS = b"#*$%&|<>"
+SLICE = 250_000  # bytes of text handled at once, few enough for a processor's cache
+PENDING = 1_000_000  # counted strings, at least, before counts are added up
+_IS_SYMBOL = np.zeros(256, bool)
+_IS_SYMBOL[list(b"#*$%&|<>")] = True
 ASKED = pa.schema({"chunk": pa.int32(), "shard": pa.int64(), "grams": pa.binary()})
 
 
@@ -42,23 +45,50 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return gram, text
 
 
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Which values of a sorted array differ from the one before them."""
+    new = np.ones(len(ordered), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    return new
+
+
+def _different(values: np.ndarray) -> np.ndarray:
+    """Each value once, sorted. Plain sorting is several times faster than sorting places, which ``np.unique`` may do."""
+    ordered = np.sort(values)
+    return ordered[_starts(ordered)]
+
+
+def _numbered(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different strings, sorted, and the place of each given one among them."""
+    both = np.sort(gram.astype(np.uint64) << np.uint64(32) | np.arange(len(gram), dtype=np.uint64))
+    ordered = (both >> np.uint64(32)).astype(np.uint32)
+    new = _starts(ordered)
+    which = np.empty(len(gram), np.int64)
+    which[both.astype(np.uint32)] = np.cumsum(new) - 1
+    return ordered[new], which
+
+
 def _text_counts(docs: DataFrame) -> DataFrame:
     """In how many texts each string occurs: (gram, texts)."""
 
-    def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        key, where = np.unique(np.concatenate(keys), return_inverse=True)
-        return key, np.bincount(where, np.concatenate(counts), len(key)).astype(np.int64)
+    def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        gram, which = _numbered(np.concatenate([np.zeros(0, np.uint32), *(g for g, _ in parts)]))
+        return gram, np.bincount(which, np.concatenate([np.zeros(0), *(n for _, n in parts)]), len(gram)).astype(np.int64)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        parts, pending = [], 0
         for batch in batches:
             texts = [x.encode() for x in batch.column("text").to_pylist()]
-            for a, b in slices(texts):
+            for a, b in slices(texts, SLICE):
                 gram, text = _grams(texts[a:b])
-                once = np.unique(text.astype(np.uint64) << np.uint64(32) | gram)
-                new = np.unique(once.astype(np.uint32), return_counts=True)
-                total = merged([total[0], new[0]], [total[1], new[1]])
-        yield pa.RecordBatch.from_arrays([pa.array(total[0].astype(np.int64)), pa.array(total[1])], names=["gram", "n"])
+                once = np.sort(_different(text.astype(np.uint64) << np.uint64(32) | gram).astype(np.uint32))
+                first = np.flatnonzero(_starts(once))
+                parts.append((once[first], np.diff(first, append=len(once))))
+                pending += len(first)
+                if pending > max(PENDING, len(parts[0][0])):
+                    parts, pending = [added(parts)], 0
+        gram, n = added(parts)
+        yield pa.RecordBatch.from_arrays([pa.array(gram.astype(np.int64)), pa.array(n)], names=["gram", "n"])
 
     return docs.mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("texts"))
 
@@ -124,6 +154,11 @@ def fit(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, int, int]:
 
 def base_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
     """Per text: words, their characters, symbols, repeated lines, and words in three-word windows that recur."""
+    parts = [_base_counts(texts[a:b]) for a, b in slices(texts, SLICE)]
+    return {c: np.concatenate([np.zeros(0, np.int64), *(x[c] for x in parts)]) for c in COUNTS}
+
+
+def _base_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
     data = np.frombuffer(b"".join([x + b"\n" for x in texts]), np.uint8)
     limits = np.cumsum([len(x) + 1 for x in texts])
     per_text = lambda at, weight=None: np.bincount(np.searchsorted(limits, at, side="right"), weight, len(texts)).astype(np.int64)
@@ -148,7 +183,7 @@ def base_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
     repeated = covered(len(word), again, again + 3)
     return {
         "n_words": per_text(starts), "word_chars": per_text(starts, letters[ends] - letters[starts]),
-        "n_symbols": per_text(np.flatnonzero(np.isin(data, np.frombuffer(SYMBOLS, np.uint8)))),
+        "n_symbols": per_text(np.flatnonzero(_IS_SYMBOL[data])),
         "n_dup_lines": per_text(begins[later]), "n_repeat_words": per_text(starts[repeated])}
 
 
@@ -167,11 +202,10 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     copies = -(-n // max(SIDE_BY_SIDE, size // 20_000))
     groups = chunked.groupBy("chunk")
 
-    def different(table: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    def different(table: pa.Table) -> tuple[list[bytes], np.ndarray]:
         texts = [x.encode() for x in table.column("text").to_pylist()]
-        gram, text = _grams(texts)
-        own, which = np.unique(gram, return_inverse=True)
-        return texts, own, which, text
+        parts = [_different(_grams(texts[a:b])[0]) for a, b in slices(texts, SLICE)]
+        return texts, _different(np.concatenate([np.zeros(0, np.uint32), *parts]))
 
     def asked(key: tuple, table: pa.Table) -> pa.Table:
         chunk, own = key[0].as_py(), different(table)[1]
@@ -184,12 +218,17 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
         return pa.table({"chunk": questions.column("chunk"), "shard": questions.column("shard"), "logs": pa.array(found, pa.binary())})
 
     def scored(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        texts, own, which, text = different(table)
+        texts, own = different(table)
         logs, at = np.zeros(len(own), np.float32), _shard(own, shards)
         for shard, values in zip(answers.column("shard").to_pylist(), answers.column("logs").to_pylist()):
             logs[at == shard] = np.frombuffer(values, np.float32)
-        count = np.bincount(text, minlength=len(texts))
-        surprise = np.bincount(text, logs[which], len(texts)) / np.maximum(count, 1)
+        count, surprise = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        for a, b in slices(texts, SLICE):
+            gram, text = _grams(texts[a:b])
+            some, which = _numbered(gram)
+            count[a:b] = np.bincount(text, minlength=b - a)
+            surprise[a:b] = np.bincount(text, logs[np.searchsorted(own, some)][which], b - a)
+        surprise /= np.maximum(count, 1)
         out = {"id": table.column("id"), "lang": table.column("lang"), **{k: pa.array(v) for k, v in base_counts(texts).items()}}
         return pa.table({**out, "surprise": pa.array(surprise, mask=count == 0)})
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -28,6 +29,21 @@ def test_base_counts_match_plain_ones():
     assert list(zip(*[got[c].tolist() for c in perplexity.COUNTS])) == [_plain(x) for x in texts]
 
 
+def test_strings_count_once_a_text_however_texts_are_cut(spark, monkeypatch):
+    """Cutting texts into small slices, and adding counts up often, changes neither these counts nor the plain ones."""
+    rng = random.Random(3)
+    texts = ["", "abc", "aaaaaaaa"] + ["".join(rng.choices("abé", k=rng.randint(0, 60))) for _ in range(200)]
+    raw = [x.encode() for x in texts]
+    whole = perplexity.base_counts(raw)
+    monkeypatch.setattr(perplexity, "SLICE", 100)
+    monkeypatch.setattr(perplexity, "PENDING", 50)
+    parts = perplexity.base_counts(raw)
+    assert all(parts[c].tolist() == whole[c].tolist() for c in perplexity.COUNTS)
+    counts = perplexity._text_counts(spark.createDataFrame([(x,) for x in texts], "text string")).collect()
+    expected = Counter(g for x in raw for g in {x[i:i + 4] for i in range(len(x) - 3)})
+    assert {r["gram"].to_bytes(4, "big"): r["texts"] for r in counts} == expected
+
+
 def test_chances_after_a_context_add_up_to_one(spark):
     """Over all that can follow, seen strings and what shorter ones give the rest."""
     rows = [(97 << 8 | b, n) for b, n in ((98, 5), (99, 1), (100, 2), (101, 3), (102, 4))] + [(98 << 8 | b, 1) for b in range(256)]

@@ -37,6 +37,7 @@ BUCKETS = 64
 BAND_TEXTS = 4000
 BLOCK_TEXTS = 500
 ROUNDING = 1e-6  # of sums of weights, relative
+SLICE = 250_000  # characters of text handled at once, few enough for a processor's cache
 
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -45,6 +46,7 @@ _rng = np.random.default_rng(11)
 _STEP = _rng.gamma(2, 1, 1 << 16).astype(np.float32)
 _LOG_C = np.log(_rng.gamma(2, 1, 1 << 16)).astype(np.float32)
 _SHIFT = _rng.random(1 << 16).astype(np.float32)
+_LEAST = _LOG_C - _STEP
 _OF_BAND = np.argsort(_rng.random((BANDS, PICKS)), axis=1)[:, :PICKS_A_BAND]  # bands share picks, which saves drawing more
 
 
@@ -53,6 +55,11 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Words are runs of letters and digits in lower case. A text of fewer than five words is one shingle; one without words has none.
     """
+    parts = [_shingles(texts[a:b]) for a, b in slices(texts, SLICE)] or [_shingles([])]
+    return tuple(map(np.concatenate, zip(*parts))) if len(parts) > 1 else parts[0]
+
+
+def _shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     parts = [x.lower().encode() + b"\n" for x in texts]
     data = np.frombuffer(b"".join(parts), np.uint8)
     edges = np.flatnonzero(np.diff(_IS_WORD[data], prepend=False))
@@ -62,13 +69,16 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(texts)), counts)
     begin = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(np.cumsum(n_words) - n_words, counts)
     hashes = SpanHasher(part_hashes(data, starts, ends))(begin, begin + np.minimum(n_words, SHINGLE)[text])
-    own = mix(hashes + mix(text.astype(np.uint64)))
-    order = np.argsort(own, kind="stable")
-    new = np.diff(own[order], prepend=~own[order[:1]]) != 0
-    nth = np.empty(len(own), np.uint64)
-    nth[order] = np.arange(len(own)) - np.maximum.accumulate(np.where(new, np.arange(len(own)), 0))
     slots = (hashes % np.uint64(SLOTS)).astype(np.int64)
-    return np.where(nth > 0, mix(hashes + nth), hashes), np.where(nth > 0, slots + SLOTS, slots), counts
+    own = mix(hashes + mix(text.astype(np.uint64)))
+    again = np.flatnonzero(member(own, repeated_within(own)))
+    again = again[np.argsort(own[again], kind="stable")]
+    place = np.arange(len(again))
+    nth = place - np.maximum.accumulate(np.where(np.diff(own[again], prepend=~own[again[:1]]) != 0, place, 0))
+    again, nth = again[nth > 0], nth[nth > 0]
+    hashes[again] = mix(hashes[again] + nth.astype(np.uint64))
+    slots[again] += SLOTS
+    return hashes, slots, counts
 
 
 def _sign(texts: DataFrame, weights: Broadcast) -> DataFrame:
@@ -114,7 +124,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             texts = [x or "" for x in batch.column("text").to_pylist()]
             rows += len(texts)
-            for a, b in slices(texts):
+            for a, b in slices(texts, SLICE):
                 slots = shingles(texts[a:b])[1]
                 total += np.bincount(slots[slots < SLOTS], minlength=SLOTS)
         parts = [x.tobytes() for x in total.reshape(PARTS, -1)]
@@ -142,26 +152,37 @@ def rarity(docs: DataFrame) -> np.ndarray:
     return weights
 
 
+def _drawn(at: np.ndarray, log_weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that shingles draw by the random numbers at ``at``, and their levels. The least value of a text is picked."""
+    step, shift = _STEP[at], _SHIFT[at]
+    level = np.floor(log_weight / step + shift)
+    return _LOG_C[at] - step * (level - shift + 1), level
+
+
 def bands(texts: list[str], weights: np.ndarray) -> list[np.ndarray]:
     """For each text the keys of its bands; none for a text without words."""
     out = [np.zeros(0, np.int64)] * len(texts)
-    for a, b in slices(texts, 1_000_000):
+    log_weights = np.log(weights)
+    for a, b in slices(texts, SLICE):
         keys, slots, counts = shingles(texts[a:b])
         if not len(keys):
             continue
-        log_weight = np.log(weights)[slots % SLOTS]
-        first = (np.cumsum(counts) - counts)[counts > 0]
+        log_weight, sizes = log_weights[slots % SLOTS], counts[counts > 0]
+        first = np.cumsum(sizes) - sizes
         picks = np.zeros((len(first), PICKS), np.uint64)
         for k in range(PICKS):
-            at = (keys * np.uint64(2 * (k * 0x5851F42D4C957F2D % (1 << 62)) + 1) >> np.uint64(48)).astype(np.int64)
-            step, shift = _STEP[at], _SHIFT[at]
-            level = np.floor(log_weight / step + shift)
-            value = _LOG_C[at] - step * (level - shift + 1)
+            at = (keys * np.uint64(2 * (k * 0x5851F42D4C957F2D % (1 << 62)) + 1) >> np.uint64(48)).view(np.int64)
+            # What a shingle draws is never below this bound. Only those whose bound lies below a value already drawn need to draw.
+            bound = _LEAST[at] - log_weight
+            some = np.flatnonzero(bound == np.repeat(np.minimum.reduceat(bound, first), sizes))
+            enough = np.minimum.reduceat(_drawn(at[some], log_weight[some])[0], np.searchsorted(some, first))
+            some = np.flatnonzero(bound <= np.repeat(enough + np.float32(1e-3), sizes))
+            value, level = _drawn(at[some], log_weight[some])
             # The float's bits, ordered like the number, above a name for the pick: the minimum gives both at once.
             bits = value.view(np.int32).astype(np.int64)
             bits ^= (bits >> 63) & 0x7FFFFFFF
-            name = (keys + level.astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) & np.uint64(0xFFFFFFFF)
-            picks[:, k] = np.minimum.reduceat((bits << 32) | name.astype(np.int64), first) & 0xFFFFFFFF
+            name = (keys[some] + level.astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) & np.uint64(0xFFFFFFFF)
+            picks[:, k] = np.minimum.reduceat((bits << 32) | name.astype(np.int64), np.searchsorted(some, first)) & 0xFFFFFFFF
         band = np.tile(np.arange(BANDS, dtype=np.uint64), (len(first), 1))
         for k in range(PICKS_A_BAND):
             band = mix(band + mix(picks[:, _OF_BAND[:, k]] + np.uint64(k)))
@@ -173,7 +194,7 @@ def bands(texts: list[str], weights: np.ndarray) -> list[np.ndarray]:
 def similarities(left: list[str], right: list[str], weights: np.ndarray) -> np.ndarray:
     """The weighted Jaccard similarity of each pair of texts; 0 where a text has no words."""
     out = np.zeros(len(left))
-    for a, b in slices([x + y for x, y in zip(left, right)]):
+    for a, b in slices([range(len(x) + len(y)) for x, y in zip(left, right)], SLICE):  # ranges as long as both texts
         keys, weight, pair = [], [], []
         for texts in (left[a:b], right[a:b]):
             own, slots, counts = shingles(texts)

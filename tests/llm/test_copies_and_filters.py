@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,17 @@ def test_near_copies(spark):
     assert near.near_copies(docs.limit(0)).count() == 0
 
 
+def test_bands_and_shingles_do_not_depend_on_how_texts_are_cut(monkeypatch):
+    """Nor does the pick of a text change if all its shingles draw, not only those that can win."""
+    texts = ["", "one two", "x " * 300] + [" ".join(_words(i, 5 + 7 * i)) for i in range(30)]
+    weights = np.random.default_rng(1).uniform(1, 9, near.SLOTS).astype(np.float32)
+    shingles, bands = near.shingles(texts), near.bands(texts, weights)
+    monkeypatch.setattr(near, "SLICE", 200)
+    assert all((a == b).all() for a, b in zip(near.shingles(texts), shingles))
+    monkeypatch.setattr(near, "_LEAST", near._LEAST - 1000)
+    assert [x.tolist() for x in near.bands(texts, weights)] == [x.tolist() for x in bands]
+
+
 @pytest.mark.parametrize("band_texts", [near.BAND_TEXTS, 7])
 def test_near_copies_in_a_family_of_edits(spark, monkeypatch, band_texts):
     """Texts edited from one base to different degrees, some of them twice, against a comparison of all pairs.

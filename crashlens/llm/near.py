@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.chunks import KEY_ROWS, in_chunks, key_rows, member, repeated_within, shared_keys, unpack
-from crashlens.llm.common import SpanHasher, free_name, mix, part_hashes, slices, stored
+from crashlens.llm.common import SpanHasher, free_name, in_parts, mix, part_hashes, slices, stored
 from crashlens.llm.exact import filter_of, mark_possible, without
 from crashlens.operators.components import min_label_components
 
@@ -85,7 +85,7 @@ def _sign(texts: DataFrame, weights: Broadcast) -> DataFrame:
     """``texts`` with the digest ``content`` and the ``bands`` of each text in place of the text."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             keys = pa.array(bands(batch.column("text").to_pylist(), weights.value), pa.list_(pa.int64()))
             others = [c for c in batch.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays([*map(batch.column, others), keys], names=[*others, "bands"])
@@ -121,7 +121,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, rows = np.zeros(SLOTS, np.int64), 0
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [x or "" for x in batch.column("text").to_pylist()]
             rows += len(texts)
             for a, b in slices(texts, SLICE):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import mix, part_hashes, slices, stored
+from crashlens.llm.common import in_parts, mix, part_hashes, slices, stored
 
 WORDS, SHAPES = 1 << 15, 1 << 8  # words share hashed rows, so the vectors' size never grows
 DIM, NONZERO, HIDDEN = 32, 4, 16
@@ -164,7 +164,7 @@ def score(docs: DataFrame, model: dict[str, np.ndarray], column: str = "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             scores = score_texts(_bytes(batch.column("text").to_pylist()), shared.value)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, column])
 

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crashlens.llm.bpe import PieceAutomaton
+from crashlens.llm.common import in_parts
 
 SPACE = "▁"
 MOST_WORDS = 150_000  # whose pieces are kept, some 30 MB; beyond that they are encoded anew
@@ -132,19 +133,18 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = model(path)
-        for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                if len(pieces) > MOST_WORDS:
-                    pieces.clear()
-                texts = [x or "" for x in part.column("text").to_pylist()]
-                ids = [pieces.encode(x) for x in texts]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                same = [pieces.decode(i) == x for i, x in zip(ids, texts)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(ends), pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else [], pa.int32())),
-                     pa.array(same, pa.bool_())],
-                    names=["doc_id", "n_tokens", "ids", "round_trip"])
+        for part in in_parts(batches):
+            if len(pieces) > MOST_WORDS:
+                pieces.clear()
+            texts = [x or "" for x in part.column("text").to_pylist()]
+            ids = [pieces.encode(x) for x in texts]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            same = [pieces.decode(i) == x for i, x in zip(ids, texts)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(np.diff(ends), pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else [], pa.int32())),
+                 pa.array(same, pa.bool_())],
+                names=["doc_id", "n_tokens", "ids", "round_trip"])
 
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, n_tokens long, ids array<int>, round_trip boolean")

@@ -6,10 +6,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.llm import exact, leaks, near, queries, urls
+from crashlens.llm import exact, leaks, near, quality, queries, urls
 
 SCHEMA = "doc_id long, text string, digest string, possible int, band long"
 
@@ -57,6 +58,18 @@ def test_bands_and_shingles_do_not_depend_on_how_texts_are_cut(monkeypatch):
     assert [x.tolist() for x in near.bands(texts, weights)] == [x.tolist() for x in bands]
 
 
+def test_large_batches_are_taken_in_parts(spark, monkeypatch):
+    """So a worker never holds all texts of a batch as Python strings."""
+    docs = spark.createDataFrame([], "text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, function, schema: function)
+    model = {"words": np.zeros((quality.WORDS + quality.SHAPES, 2), np.float32), "b1": np.zeros(2), "w2": np.zeros(2), "b2": np.zeros(1)}
+    sign = near._sign(docs, spark.sparkContext.broadcast(np.ones(near.SLOTS, np.float32)))
+    texts = [f"text {i}" for i in range(2100)]
+    for function in (sign, quality.score(docs, model, "score")):
+        parts = list(function(iter([pa.record_batch({"text": texts})])))
+        assert sum(x.num_rows for x in parts) == 2100 and max(x.num_rows for x in parts) <= 500
+
+
 @pytest.mark.parametrize("band_texts", [near.BAND_TEXTS, 7])
 def test_near_copies_in_a_family_of_edits(spark, monkeypatch, band_texts):
     """Texts edited from one base to different degrees, some of them twice, against a comparison of all pairs.

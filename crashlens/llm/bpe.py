@@ -23,11 +23,14 @@ class PieceAutomaton:
 
     def __init__(self, pieces: Iterable[str], rank: Callable[[str, str], float | None]):
         self._rank = rank
-        self._follows = _Follows(self._may_follow)
+        self._known = 0
         self._left: dict[str, list[tuple[str, float]]] = {}
         self._right: dict[str, list[tuple[str, float]]] = {}
         for piece in sorted(pieces, key=len):
             self._add(piece)
+        # At the start, and after a character that no piece covers, any piece may stand.
+        self._free = dict.fromkeys(self._left, True)
+        self._states = {piece: _State(piece, self._worked_out) for piece in self._left}
         matcher = ahocorasick.Automaton()
         for piece in self._left:
             matcher.add_word(piece, piece)
@@ -62,31 +65,42 @@ class PieceAutomaton:
                     return False
         return True
 
+    def _worked_out(self, a: str, b: str) -> bool:
+        if self._known >= MOST_TRANSITIONS:
+            self._known = 0
+            for state in self._states.values():
+                state.clear()
+        self._known += 1
+        return self._may_follow(a, b)
+
     def encode(self, text: str) -> list[str]:
         """The pieces of ``text``; characters outside the vocabulary are pieces of their own."""
-        last, follows = [""] * (len(text) + 1), self._follows
+        states, free = self._states, self._free
+        after = [free] * (len(text) + 1)  # the state after each character; the start state comes last, at -1
         found = -1
         for end, piece in self._matches(text):
-            if end != found and (not (before := last[end + 1 - len(piece)]) or follows[before, piece]):
-                last[end + 1], found = piece, end
-        pieces, n = [], len(text)
-        while n:
-            piece = last[n] or text[n - 1]
+            if end != found and after[end - len(piece)][piece]:
+                after[end], found = states[piece], end
+        pieces, at = [], len(text) - 1
+        while at >= 0:
+            state = after[at]
+            piece = text[at] if state is free else state.piece
             pieces.append(piece)
-            n -= len(piece)
+            at -= len(piece)
         pieces.reverse()
         return pieces
 
 
-class _Follows(dict):
-    """The transitions met so far: whether the second piece may follow the first."""
+class _State(dict):
+    """The transitions from one piece met so far: whether another may follow it."""
+
+    __slots__ = ("piece", "_test")
 
-    def __init__(self, test: Callable[[str, str], bool]):
+    def __init__(self, piece: str, test: Callable[[str, str], bool]):
         super().__init__()
-        self._test = test
+        self.piece, self._test = piece, test
 
-    def __missing__(self, pair: tuple[str, str]) -> bool:
-        if len(self) >= MOST_TRANSITIONS:
-            self.clear()
-        self[pair] = self._test(*pair)
-        return self[pair]
+    def __missing__(self, piece: str) -> bool:
+        allowed = self._test(self.piece, piece)
+        self[piece] = allowed
+        return allowed

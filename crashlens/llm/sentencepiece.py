@@ -11,10 +11,8 @@ from __future__ import annotations
 
 import re
 import struct
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +22,7 @@ from crashlens.llm.bpe import PieceAutomaton
 from crashlens.llm.common import in_parts
 
 SPACE = "▁"
-MOST_WORDS = 150_000  # whose pieces are kept, some 30 MB; beyond that they are encoded anew
+MOST_WORDS = 75_000  # since words last aged, whose pieces are kept; with as many older ones some 30 MB
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 
@@ -50,15 +48,31 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
         yield key >> 3, value
 
 
+class _Codes(dict):
+    """The id of each piece as the bytes of a 32-bit number; a character that is no piece has those of its own bytes."""
+
+    def __init__(self, ids: dict[str, int], of_byte: dict[int, int]):
+        super().__init__({piece: _code(i) for piece, i in ids.items()})
+        self._of_byte = {byte: _code(i) for byte, i in of_byte.items()}
+
+    def __missing__(self, character: str) -> bytes:
+        return b"".join([self._of_byte[byte] for byte in character.encode()])
+
+
+def _code(number: int) -> bytes:
+    return np.int32(number).tobytes()
+
+
 class Model(dict):
     """Piece ids by word, as the bytes of 32-bit numbers, filled as words come up. Reads BPE models with byte fallback.
 
     A word is what stands between two spaces and is encoded with the space before it. One that starts a line is kept
-    with the line break instead.
+    with the line break instead. Words that don't come up again for long are forgotten, so rare ones don't drive out common ones.
     """
 
     def __init__(self, path: str):
         super().__init__()
+        self._older: dict[str, bytes] = {}
         self.pieces: list[str] = []
         scores, kinds, normaliser = [], [], {}
         with open(path, "rb") as f:
@@ -75,42 +89,46 @@ class Model(dict):
         if normaliser.get(2) or normaliser.get(4, 1) or USER_DEFINED in kinds:
             raise ValueError(f"{path} rewrites characters, trims spaces or adds own symbols; such models are not read")
         self._prefix = SPACE if normaliser.get(3, 1) else ""
-        self._ids = {p: i for i, (p, kind) in enumerate(zip(self.pieces, kinds)) if kind == NORMAL}
-        self._bytes = {int(p[3:-1], 16): i for i, (p, kind) in enumerate(zip(self.pieces, kinds)) if kind == BYTE}
-        order = {p: -scores[i] for p, i in self._ids.items()}
-        self._automaton = PieceAutomaton(self._ids, lambda a, b: order.get(a + b))
+        ids = {p: i for i, (p, kind) in enumerate(zip(self.pieces, kinds)) if kind == NORMAL}
+        of_byte = {int(p[3:-1], 16): i for i, (p, kind) in enumerate(zip(self.pieces, kinds)) if kind == BYTE}
+        order = {p: -scores[i] for p, i in ids.items()}
+        self._automaton = PieceAutomaton(ids, lambda a, b: order.get(a + b))
         # What decoding writes for each id; control pieces stand for no text.
         self._written = [p.replace(SPACE, " ").encode() if kind != CONTROL else b"" for p, kind in zip(self.pieces, kinds)]
-        for byte, i in self._bytes.items():
+        for byte, i in of_byte.items():
             self._written[i] = bytes([byte])
-        if any(SPACE in p.lstrip(SPACE) for p in self._ids):
+        if any(SPACE in p.lstrip(SPACE) for p in ids):
             raise ValueError(f"{path} has pieces that span words")
-        if any("\n" in p for p in self._ids):
+        if any("\n" in p for p in ids):
             raise ValueError(f"{path} has pieces that span lines")
+        self._codes = _Codes(ids, of_byte)
         self._stretches = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n").findall
 
-    def _shortest_path(self, stretch: str) -> list[int]:
-        pieces = self._automaton.encode(stretch)
-        ids = list(map(self._ids.get, pieces))
-        if None in ids:
-            ids = list(chain.from_iterable([self._bytes[b] for b in p.encode()] if i is None else [i] for p, i in zip(pieces, ids)))
-        return ids
+    def _shortest_path(self, stretch: str) -> bytes:
+        return b"".join(map(self._codes.__getitem__, self._automaton.encode(stretch)))
 
-    def _by_stretch(self, normalised: str) -> list[int]:
-        return list(chain.from_iterable(map(self._shortest_path, self._stretches(normalised))))
+    def _by_stretch(self, normalised: str) -> bytes:
+        return b"".join(map(self._shortest_path, self._stretches(normalised)))
 
     def __missing__(self, word: str) -> bytes:
-        # A word within a line is one stretch.
-        ids = array("i", self._by_stretch(word) if word[0] == "\n" else self._shortest_path(SPACE + word)).tobytes()
+        ids = self._older.get(word)
+        if ids is None:
+            # A word within a line is one stretch.
+            ids = self._by_stretch(word) if word[0] == "\n" else self._shortest_path(SPACE + word)
         if len(word) < 40:
             self[word] = ids
         return ids
 
+    def age(self) -> None:
+        """Forgets the words that have not come up since the last call."""
+        self._older = dict(self)
+        self.clear()
+
     def encode(self, text: str) -> np.ndarray:
         words = text.replace("\n", " \n").split(" ")
         if "" in words or words[0][0] == "\n" or " \n" in text or SPACE in text or not self._prefix:
             # Literal space signs, runs of spaces, and spaces at an end or before a line break, don't part words one by one.
-            return np.array(self._by_stretch(self._prefix + text.replace(" ", SPACE)) if text else [], np.int32)
+            return np.frombuffer(self._by_stretch(self._prefix + text.replace(" ", SPACE)) if text else b"", np.int32)
         return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -135,7 +153,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
         pieces = model(path)
         for part in in_parts(batches):
             if len(pieces) > MOST_WORDS:
-                pieces.clear()
+                pieces.age()
             texts = [x or "" for x in part.column("text").to_pylist()]
             ids = [pieces.encode(x) for x in texts]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)

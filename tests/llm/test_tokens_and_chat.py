@@ -42,6 +42,20 @@ def test_literal_space_signs_beside_spaces():
     assert [model.encode(x).tolist() for x in texts] == sentencepiece.SentencePieceProcessor(model_file=MODEL).encode(texts)
 
 
+def test_words_in_use_are_not_cut_again_when_rare_ones_are_forgotten(monkeypatch):
+    model = pieces.Model(MODEL)
+    expected = model.encode("often seen").tolist()
+    model.encode("rarely")
+    cut = []
+    monkeypatch.setattr(model, "_shortest_path", lambda x, f=model._shortest_path: cut.append(x) or f(x))
+    for _ in range(3):
+        model.age()
+        assert model.encode("often seen").tolist() == expected
+    assert not cut
+    model.encode("rarely")
+    assert cut == ["▁rarely"]
+
+
 def test_token_queries_over_odd_rows(spark):
     rows = [(1, "Hello there", 9), (1, "Hello there", 9), (None, None, 3), (2, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids long")

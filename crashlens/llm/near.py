@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.chunks import KEY_ROWS, in_chunks, key_rows, member, repeated_within, shared_keys, unpack
-from crashlens.llm.common import SpanHasher, free_name, in_parts, mix, part_hashes, slices, stored
+from crashlens.llm.common import SpanHasher, free_name, handing_back, in_parts, mix, part_hashes, slices, stored
 from crashlens.llm.exact import filter_of, mark_possible, without
 from crashlens.operators.components import min_label_components
 
@@ -91,7 +91,7 @@ def _sign(texts: DataFrame, weights: Broadcast) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*map(batch.column, others), keys], names=[*others, "bands"])
 
     kinds = "".join(f"{name} {kind}, " for name, kind in texts.dtypes if name != "text")
-    return texts.withColumn("content", _content()).mapInArrow(signed, f"{kinds}content binary, bands array<long>")
+    return texts.withColumn("content", _content()).mapInArrow(handing_back(signed), f"{kinds}content binary, bands array<long>")
 
 
 def _content() -> Column:
@@ -144,7 +144,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
 
     kind = "part int, counts binary, n long"
     texts = _one_a_group(docs.select(F.coalesce("text", F.lit("")).alias("text")))
-    parts = texts.mapInArrow(counted, kind).groupBy("part").applyInArrow(added, kind).collect()
+    parts = texts.mapInArrow(handing_back(counted), kind).groupBy("part").applyInArrow(added, kind).collect()
     weights = np.ones(SLOTS, np.float32)
     for part, counts, n in parts:
         size = SLOTS // PARTS

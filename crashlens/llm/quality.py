@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import in_parts, mix, part_hashes, slices, stored
+from crashlens.llm.common import handing_back, in_parts, mix, part_hashes, slices, stored
 
 WORDS, SHAPES = 1 << 15, 1 << 8  # words share hashed rows, so the vectors' size never grows
 DIM, NONZERO, HIDDEN = 32, 4, 16
@@ -169,4 +169,4 @@ def score(docs: DataFrame, model: dict[str, np.ndarray], column: str = "score")
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, column])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(scored, f"{kinds}, `{column}` double")
+    return docs.mapInArrow(handing_back(scored), f"{kinds}, `{column}` double")

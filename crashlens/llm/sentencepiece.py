@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crashlens.llm.bpe import PieceAutomaton
-from crashlens.llm.common import in_parts
+from crashlens.llm.common import handing_back, in_parts
 
 SPACE = "▁"
 MOST_WORDS = 75_000  # since words last aged, whose pieces are kept; with as many older ones some 30 MB
@@ -165,7 +165,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
                 names=["doc_id", "n_tokens", "ids", "round_trip"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, n_tokens long, ids array<int>, round_trip boolean")
+    return docs.select("doc_id", "text").mapInArrow(handing_back(encoded), f"doc_id {kind}, n_tokens long, ids array<int>, round_trip boolean")
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import random
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from crashlens.llm import chat, tokencount
 from crashlens.llm import sentencepiece as pieces
+from crashlens.llm.common import handing_back, in_parts
 
 WORDS = tokencount.default_tokenizer("word_bpe_49k.json")
 MODEL = tokencount.default_tokenizer("piece_bpe_32k.model")
@@ -56,6 +59,15 @@ def test_words_in_use_are_not_cut_again_when_rare_ones_are_forgotten(monkeypatch
     assert cut == ["▁rarely"]
 
 
+def test_batches_are_freed_before_memory_is_handed_back(monkeypatch):
+    held, before = [], pa.total_allocated_bytes()
+    pool = SimpleNamespace(release_unused=lambda: held.append(pa.total_allocated_bytes()))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    batches = (pa.RecordBatch.from_pydict({"text": ["x" * 1000] * 1000}) for _ in range(2))
+    assert sum(map(len, handing_back(in_parts)(batches))) == 2000
+    assert held == [before]
+
+
 def test_token_queries_over_odd_rows(spark):
     rows = [(1, "Hello there", 9), (1, "Hello there", 9), (None, None, 3), (2, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids long")
